@@ -1,0 +1,16 @@
+"""The days and months of a reporting year."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+REPORTING_YEAR = 2016
+
+
+def arrived_in(year: int) -> str:
+    """A filter for arrivals of the year. It is a range, which a Parquet scan can skip files by."""
+    return f"arrival_date BETWEEN DATE '{year:04}-01-01' AND DATE '{year:04}-12-31'"
+
+
+def calendar(year: int, unit: str) -> Column:
+    """An array of the first date of every ``day`` or ``month`` of the year."""
+    return F.expr(f"sequence(DATE '{year:04}-01-01', DATE '{year:04}-12-31', INTERVAL 1 {unit})")
