@@ -10,8 +10,9 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Add the columns of a per-key ``summary`` to rows. Null keys match each other.
 
     A small summary is broadcast once Spark has seen its size. Otherwise both sides are shuffled and Spark splits hot
-    keys, but only if neither side arrives already grouped by the key; hence the rebalance of the summary.
+    keys. It cannot do so for a side that arrives already grouped by the join key, as a summary would in a plain
+    equi-join; a null-safe join has keys of its own and so always qualifies.
     """
     theirs = {key: f"summary_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    return rows.join(summary.withColumnsRenamed(theirs).hint("rebalance"), matches, how).drop(*theirs.values())
+    return rows.join(summary.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

@@ -7,34 +7,38 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import attach
 from landfall.operators.quantiles import histogram
+from landfall.sources.scratch import materialize
 
 _LOTS = 4096
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
-    """Exactly one in ``one_in`` of each stratum's rows, counted upward. The rows must be distinct.
+    """Exactly one in ``one_in`` of each stratum's distinct rows, counted upward.
 
     A hash of a row's values is its ticket, and the lowest tickets win, so the order of the input has no say. Sorting
-    a stratum by ticket would put all of it in one task. Instead tickets are counted in lots, lots below the quota win
-    whole, and only the lot in which the quota falls has to be cut.
+    a stratum by ticket would put all of it in one task. Instead a first pass counts tickets in lots and finds the lot
+    in which each quota falls. The second pass drops the lots above it before any shuffle.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
     # The lots cover twice the expected share of tickets. The rest form a last lot, which only small strata reach.
     lot_width = max(2**64 // (one_in * _LOTS), 1)
-    ticketed = rows.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)).withColumn(
-        "lot", F.expr(f"least(ticket DIV {lot_width}, {_LOTS})")
-    )
+
+    def with_tickets(table: DataFrame) -> DataFrame:
+        ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
+        return table.withColumn("ticket", ticket).withColumn("lot", F.expr(f"least(ticket DIV {lot_width}, {_LOTS})"))
+
     cuts = (
-        histogram(ticketed, strata, "lot")
+        histogram(with_tickets(rows.distinct()), strata, "lot")
         .withColumn("wanted", F.expr(f"(total + {one_in - 1}) DIV {one_in} - (so_far - frequency)"))
         .where("wanted BETWEEN 1 AND frequency")
         .selectExpr(*strata, "lot AS last_lot", "wanted")
     )
     place = F.row_number().over(Window.partitionBy(*strata, "lot").orderBy("ticket", *rows.columns))
     return (
-        attach(ticketed, cuts, strata)
+        attach(with_tickets(rows), materialize(cuts, "cuts"), strata)
         .where("lot <= last_lot")
+        .distinct()
         .withColumn("place", place)
         .where("lot < last_lot OR place <= wanted")
         .select(rows.columns)

@@ -29,4 +29,4 @@ def preview(rows: DataFrame, size: int = 20) -> DataFrame:
 
 def development_sample(arrivals: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample of the distinct raw records in which every month and port occurs."""
-    return stratified_sample(arrivals.distinct(), ["i94mon", "i94port"], one_in, seed)
+    return stratified_sample(arrivals, ["i94mon", "i94port"], one_in, seed)

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import names_where
+from landfall.operators.grouping import count_by
+from landfall.sources.scratch import materialize
 
 
-def duplicate_keys(facts: DataFrame, key: str = "cicid") -> DataFrame:
-    """The keys that several facts share, with the columns in which those facts disagree.
+def duplicate_keys(records: DataFrame, key: str = "cicid") -> DataFrame:
+    """The keys that several different facts share, with the columns in which those facts disagree.
 
-    A column disagrees if its extremes differ or if it is null in only some rows. Unlike a count of distinct values,
-    that takes one aggregation of fixed size per key.
+    It takes facts or cleaned records. Nearly all keys occur once, and a first pass over the key column alone rules
+    them out. Among the rest a column disagrees if its extremes differ or if it is null in only some rows, which,
+    unlike a count of distinct values, takes one aggregation of fixed size per key.
     """
-    others = [name for name in facts.columns if name != key]
+    repeated = count_by(records.dropna(subset=[key]), key, name="records").where("records > 1").select(key)
+    others = [name for name in records.columns if name != key]
     disagree = {name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in others}
     return (
-        facts.dropna(subset=[key])
+        records.join(materialize(repeated, "keys"), key, "left_semi")
+        .distinct()
         .groupBy(key)
         .agg(F.expr("count(*) AS facts"), names_where(disagree).alias("differing_columns"))
         .where("facts > 1")

@@ -37,7 +37,7 @@ def complete_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record ids that several different facts share, and where those facts disagree."""
-    return keys.duplicate_keys(Star.in_folder(spark, data_dir).facts)
+    return keys.duplicate_keys(Star.in_folder(spark, data_dir).records)
 
 
 def admission_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,13 +43,16 @@ IATA_CITIES_FILE = TextFormat(schemas.IATA_CITIES, "Code,Name,City,State")
 COUNTRY_CODES_FILE = TextFormat(schemas.COUNTRY_CODES, "I94CIT,Country")
 
 
-def read_delimited(spark: SparkSession, path: str, layout: TextFormat) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, layout: TextFormat, *, multiline: bool = False) -> DataFrame:
     """Read CSV files into the layout's columns. A file whose header names other columns fails the read.
 
-    Headers repeated further down, as in files that were concatenated, are skipped.
+    Headers repeated further down, as in files that were concatenated, are skipped. ``multiline`` allows line breaks
+    in quoted fields, at the price that a file can no longer be split over tasks.
     """
     as_headed = StructType([StructField(heading, StringType()) for heading in layout.headings])
-    rows = spark.read.csv(path, as_headed, sep=layout.separator, header=True, enforceSchema=False, escape='"')
+    rows = spark.read.csv(
+        path, as_headed, sep=layout.separator, header=True, enforceSchema=False, escape='"', multiLine=multiline
+    )
     return rows.toDF(*layout.schema.names).where(~F.col(layout.schema.names[0]).eqNullSafe(layout.headings[0]))
 
 
@@ -106,5 +109,5 @@ def header_problem(lines: DataFrame, layout: TextFormat) -> str | None:
     return None
 
 
-def _is_header(layout: TextFormat):
+def _is_header(layout: TextFormat) -> Column:
     return F.col("line").startswith(layout.headings[0] + layout.separator)

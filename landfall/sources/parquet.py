@@ -74,17 +74,16 @@ class ParquetTable:
         """Replace the partitions that ``rows`` fall in and keep the others."""
         self._write(self._cluster(rows), "overwrite", partitionOverwriteMode="dynamic")
 
-    def empty_partition(self, value: Any) -> None:
-        """Replace one partition with no rows."""
-        table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
-        if table.where(F.col(self.partition_by).eqNullSafe(value)).isEmpty():
+    def empty_partitions(self, values: DataFrame) -> None:
+        """Replace the partitions with these values by no rows. Values without a partition are passed over."""
+        if values.isEmpty():
             return
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = {{value}}) SELECT * FROM {{nothing}}",
-            table=table,
-            value=None if value is None else str(value),
-            nothing=self.spark.createDataFrame([], self.schema).drop(self.partition_by),
-        )
+        nothing = self.spark.createDataFrame([], self.schema).drop(self.partition_by).limit(0)
+        with overriding(self.spark, many_folder_settings(self.spark)):
+            table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
+            overwrite = f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value) TABLE {{nothing}}"
+            for (value,) in values.select(F.col(self.partition_by).cast("string")).collect():
+                self.spark.sql(overwrite, {"value": value}, table=table, nothing=nothing)
 
     def rewrite_partitions(self, rows: DataFrame, vacated: DataFrame | None = None) -> None:
         """Replace partitions with rows computed from the table itself, losing nothing if the run stops.
@@ -122,8 +121,7 @@ class ParquetTable:
         if (entry / "vacated").exists():
             filled = rows.select(self.partition_by)
             vacated = self.spark.read.schema(filled.schema).parquet(f"{entry.path}/vacated")
-            for (value,) in vacated.subtract(filled.distinct()).toLocalIterator():
-                self.empty_partition(value)
+            self.empty_partitions(vacated.subtract(filled.distinct()))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, for few files. A rebalance splits a hot partition over many tasks."""

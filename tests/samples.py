@@ -68,9 +68,11 @@ def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
 
 
 def deliver(folder: Path, name: str, rows: list) -> None:
-    """Add one file of rows to an input of a data folder."""
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    """Add one file of rows to an input of a data folder. It is hidden from streams until it is complete."""
+    hidden = folder / f"{name}.parquet" / f"_{uuid.uuid4().hex}.parquet"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_table(name, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
 
 
 def write_folder(folder: Path, **inputs: list) -> str:
