@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.operators.changes import count_around
 from landfall.plans import building, refreshing, revisions
 from landfall.plans.catalog import catalog_files
 from landfall.plans.landing import Landing
@@ -17,8 +19,7 @@ from landfall.session import start_session
 from landfall.sources.inputs import INPUT_SCHEMAS, Inputs
 from landfall.sources.sas import list_sas_files
 from landfall.star import Star
-from landfall.star.lake import Lake
-from landfall.star.model import TABLES
+from landfall.star.lake import TABLES, Lake
 from landfall.star.views import run_sql
 from landfall.streaming.landing import land_continuously, watch_sas_folder
 from landfall.streaming.runner import StreamRun
@@ -91,9 +92,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     land_continuously(watch_sas_folder(spark, args.folder), Landing(spark, args.landing), run).awaitTermination()
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Remove exact repeats from the landing dataset and rewrite it in few files."""
-    Landing(spark, args.landing).compact(args.months)
+    landing = Landing(spark, args.landing)
+    return count_around(lambda: landing.compact(args.months), landing.monthly_counts)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,11 +109,12 @@ def _land_and_build(spark: SparkSession, args: argparse.Namespace) -> None:
     building.land_and_publish(files, country_codes, Landing(spark, args.landing), _lake(spark, args))
 
 
-def _refresh_month(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one landed month by a delivery of raw records and bring the lake up to date."""
-    inputs, landing = _inputs(spark, args), Landing(spark, args.landing)
-    delivery, country_codes = inputs.read("arrivals"), inputs.read("country_codes")
-    refreshing.refresh_month(delivery, args.month, country_codes, landing, _lake(spark, args))
+def _refresh_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the lake up to date with one landed month, which --arrivals first replaces if it is given."""
+    inputs, landing, lake = _inputs(spark, args), Landing(spark, args.landing), _lake(spark, args)
+    delivery = inputs.read("arrivals") if args.arrivals else None
+    refresh = partial(refreshing.refresh_month, delivery, args.month, inputs.read("country_codes"), landing, lake)
+    return count_around(refresh, lake.monthly_counts).where("rows_before <> rows_after")
 
 
 def _refresh_dimension(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,10 +152,10 @@ _COMMANDS = {
     "catalog": (_catalog, "--files --save"),
     "land": (_land, "--files --landing --again --retry-unreadable"),
     "watch": (_watch, "--folder --landing --checkpoint --interval"),
-    "compact": (_compact, "--landing --months"),
+    "compact": (_compact, "--landing --months --save"),
     "build": (_build, f"--arrivals {_LOOKUPS} --country-codes --lake --tables --unpartitioned"),
     "land-and-build": (_land_and_build, "--files --country-codes --landing --lake"),
-    "refresh-month": (_refresh_month, "--month --arrivals --country-codes --landing --lake"),
+    "refresh-month": (_refresh_month, "--month --arrivals --country-codes --landing --lake --save"),
     "refresh-dimension": (_refresh_dimension, f"dimension {_LOOKUPS} --lake --unpartitioned --save"),
     "merge-revisions": (_merge_revisions, "--arrival-revisions --lake"),
     "check": (_check, "--lake --save"),

@@ -6,7 +6,8 @@ from landfall.functions import decode, sas_date, split_piece, whole_number
 from landfall.functions.user import convert_columns, date_of_day_count
 from landfall.operators.cleaning import project
 from landfall.sources.inputs import read_input
-from landfall.star.facts import VISA_PURPOSES
+from landfall.star import Star
+from landfall.star.facts import VISA_PURPOSES, with_port_records
 
 
 def converted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,10 @@ def trimmed_ports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airfield's coordinates and their first two comma-separated pieces."""
+    """Each airfield's coordinates and their first two comma-separated pieces, with the records that rely on them."""
+    star = Star.in_folder(spark, data_dir)
     pieces = {"coordinate_x": split_piece("coordinates", 0), "coordinate_y": split_piece("coordinates", 1)}
-    return project(read_input(spark, data_dir, "airports"), "ident", "coordinates", **pieces)
+    return with_port_records(project(star.inputs.read("airports"), "iata_code", "coordinates", **pieces), star.records)
 
 
 def narrowed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

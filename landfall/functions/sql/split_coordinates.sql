@@ -1,6 +1,8 @@
+-- uses: cleaned_records
 SELECT
-    ident,
+    iata_code,
     coordinates,
     string_split(coordinates, ',')[1] AS coordinate_x,
-    string_split(coordinates, ',')[2] AS coordinate_y
-FROM airports
+    string_split(coordinates, ',')[2] AS coordinate_y,
+    (SELECT count(*) FROM cleaned_records r WHERE r.iata_code = t.iata_code) AS records
+FROM airports t

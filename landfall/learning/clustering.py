@@ -27,7 +27,8 @@ def assign_clusters(
     vectors = points.withColumn("features", array_to_vector(position))
 
     def fit(seed: int, seeding_passes: int = 2) -> KMeansModel:
-        return KMeans(k=k, weightCol="weight", seed=seed, initSteps=seeding_passes, tol=tolerance, maxIter=200).fit(vectors)
+        k_means = KMeans(k=k, weightCol="weight", seed=seed, initSteps=seeding_passes, tol=tolerance, maxIter=200)
+        return k_means.fit(vectors)
 
     best = min(run_together(points.sparkSession, fit, range(restarts)), key=_badness)
     if _clusters_used(best) < k:

@@ -21,13 +21,12 @@ def train(facts: DataFrame) -> DataFrame:
     handful of arrivals cannot overrule what is known about the port.
     """
     counts = count_by(facts.where(f"State <> '{NOT_GIVEN}'"), "iata_code", "country_code", "State")
-    levels = "stack(3, 0, NULL, NULL, 1, iata_code, NULL, 2, iata_code, country_code) AS (keys, iata_code, country_code)"
-    by_arrivals = Window.partitionBy("iata_code", "country_code").orderBy(F.desc("arrivals"), "State")
+    keys = ("iata_code", "country_code")
+    by_arrivals = Window.partitionBy(*keys).orderBy(F.desc("arrivals"), "State")
     return (
-        counts.selectExpr(levels, "State", "arrivals")
-        .where("keys = int(iata_code IS NOT NULL) + int(country_code IS NOT NULL)")
-        .groupBy("iata_code", "country_code", "State")
-        .agg(F.expr("sum(arrivals) AS arrivals"))
+        counts.groupingSets([["State"], ["State", "iata_code"], ["State", *keys]], "State", *keys)
+        .agg(F.expr("sum(arrivals) AS arrivals"), F.expr("grouping(iata_code) + grouping(country_code) AS unused"))
+        .where("unused = int(iata_code IS NULL) + int(country_code IS NULL)")
         .withColumns({"place": F.row_number().over(by_arrivals), "second": F.lead("arrivals", 1, 0).over(by_arrivals)})
         .where(f"place = 1 AND (country_code IS NULL OR arrivals - second > {_CLEAR_LEAD} * sqrt(arrivals + second))")
         .selectExpr("iata_code", "country_code", "State AS state")

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 # Models learn from the arrivals before this day and are tested on the rest.
 TEST_FROM = date(2016, 10, 1)
 
-_VECTOR_SIZE = 2**14
+# The error on held-out arrivals has stopped falling after this many steps of the optimiser.
+FITTING_STEPS = 15
+
+# About ten slots per category.
+_VECTOR_SIZE = 2**12
 
 
 def categories(features: Mapping[str, str]) -> dict[str, Column]:

@@ -25,7 +25,7 @@ _YEAR_DAYS = 365.25
 def forecast_ports(
     facts: DataFrame, history_from: date = HISTORY_FROM, forecast_from: date = FORECAST_FROM, days: int = 28
 ) -> DataFrame:
-    """For each port with a history, ``days`` rows with the ``forecast`` and, for comparison, the ``actual`` arrivals."""
+    """For each port with a history, ``days`` rows with the ``forecast`` next to the ``actual`` arrivals."""
     known_days = (forecast_from - history_from).days
     last_day = forecast_from + timedelta(days - 1)
     in_span = facts.where(f"iata_code IS NOT NULL AND arrival_date BETWEEN DATE '{history_from}' AND DATE '{last_day}'")

@@ -1,5 +1,7 @@
 """Types of travellers, by origin, age, purpose, season and length of stay."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def _trait_counts(clustered: DataFrame, keys: list[str]) -> DataFrame:
     return values.groupBy(*keys, "trait", "value").agg(F.expr("sum(weight) AS arrivals"))
 
 
-def _array(names) -> str:
+def _array(names: Iterable[str]) -> str:
     return f"array({', '.join(map(repr, names))})"
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.learning.features import TEST_FROM, categories, with_vector
+from landfall.learning.features import FITTING_STEPS, TEST_FROM, categories, with_vector
 from landfall.reports.stays import finished_stays
 from landfall.sources.scratch import materialize
 from landfall.star.facts import AGE
@@ -27,7 +27,11 @@ def train(facts: DataFrame) -> LinearRegressionModel | None:
     if not total:
         return None
     regression = LinearRegression(
-        weightCol="weight", regParam=_PENALTY / total if varies else 0.0, standardization=False, solver="l-bfgs", tol=1e-4
+        solver="l-bfgs",
+        weightCol="weight",
+        regParam=_PENALTY / total if varies else 0.0,
+        standardization=False,
+        maxIter=FITTING_STEPS,
     )
     return regression.fit(with_vector(cells, FEATURES))
 

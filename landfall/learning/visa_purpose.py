@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.learning.features import TEST_FROM, categories, with_vector
+from landfall.learning.features import FITTING_STEPS, TEST_FROM, categories, with_vector
 from landfall.operators.grouping import count_by
 from landfall.sources.scratch import materialize
 from landfall.star.facts import AGE, VISA_PURPOSES
@@ -37,7 +37,11 @@ def train(facts: DataFrame) -> LogisticRegressionModel | None:
     # One featureless example of each purpose keeps a purpose possible even if training never saw it.
     prior = facts.sparkSession.range(0, len(CHANCES), 1, 1).selectExpr("double(id) AS label", "1L AS weight")
     regression = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=_PENALTY / total, standardization=False, tol=1e-4
+        family="multinomial",
+        weightCol="weight",
+        regParam=_PENALTY / total,
+        standardization=False,
+        maxIter=FITTING_STEPS,
     )
     return regression.fit(with_vector(cells.unionByName(prior, allowMissingColumns=True), FEATURES))
 

@@ -3,7 +3,8 @@
 The window operators here are meant for counts, not for raw rows: a hot key is a single row by then.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ def count_by(rows: DataFrame, *keys: Column | str, name: str = "arrivals") -> Da
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
+def side_by_side(counts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Put the count columns of several tables next to each other, with 0 where one lacks a key. Null keys meet."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*sums)
+
+
 def with_share(counts: DataFrame, *within: str, of: str = "arrivals") -> DataFrame:
     """Add ``share``: each count as a part of the total of its group."""
     return counts.withColumn("share", F.expr(f"{of} / sum({of}) OVER (PARTITION BY {', '.join(within)})"))

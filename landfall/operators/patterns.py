@@ -20,28 +20,32 @@ def frequent_patterns(rows: DataFrame, columns: Sequence[str], one_in: int) -> D
     cells = materialize(count_by(rows, *columns, name="matches"), "cells")
     total = cells.agg(F.sum("matches")).first()[0] or 1
     frequent = f"matches * {one_in} >= {total}"
-    summed = F.expr("sum(matches) AS matches")
-
-    as_text = ", ".join(f"string(`{name}`)" for name in columns)
-    singles = cells.selectExpr(f"posexplode(array({as_text})) AS (position, value)", "matches")
-    common = singles.groupBy("position", "value").agg(summed).where(frequent).collect()
-    blanked = {
-        name: F.when(is_among(f"string(`{name}`)", [row.value for row in common if row.position == position]), cells[name])
-        for position, name in enumerate(columns)
-    }
-
-    # A subset is a bit mask. Only subsets of a row's non-null columns are made, so a null always means "free".
-    filled = " + ".join(f"if(`{name}` IS NULL, 0, {1 << position})" for position, name in enumerate(columns))
-    fixed = (f"if(subset & {1 << position} > 0, `{name}`, NULL) AS `{name}`" for position, name in enumerate(columns))
+    patterns = _add_up(_subsets(_add_up(_blank_rare_values(cells, columns, frequent)), columns))
+    return patterns.where(frequent).withColumn("support", F.expr(f"matches / {total}"))
+
+
+def _add_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(cells.drop("matches").columns).agg(F.expr("sum(matches) AS matches"))
+
+
+def _blank_rare_values(cells: DataFrame, columns: Sequence[str], frequent: str) -> DataFrame:
+    as_text = [f"string(`{name}`)" for name in columns]
+    singles = cells.selectExpr(f"posexplode(array({', '.join(as_text)})) AS (position, value)", "matches")
+    common = [[] for _ in columns]
+    for position, value, _ in _add_up(singles).where(frequent).collect():
+        common[position].append(value)
+    return cells.withColumns(
+        {name: F.when(is_among(text, values), cells[name]) for name, text, values in zip(columns, as_text, common)}
+    )
+
+
+def _subsets(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell and subset of its non-null columns, so that a null always means a free column."""
+    bits = {name: 1 << position for position, name in enumerate(columns)}
+    filled = " + ".join(f"if(`{name}` IS NULL, 0, {bit})" for name, bit in bits.items())
+    fixed = (f"if(subset & {bit} > 0, `{name}`, NULL) AS `{name}`" for name, bit in bits.items())
     return (
-        cells.withColumns(blanked)
-        .groupBy(*columns)
-        .agg(summed)
-        .selectExpr("*", f"{filled} AS filled", f"explode(sequence(1, {2 ** len(columns) - 1})) AS subset")
+        cells.selectExpr("*", f"{filled} AS filled", f"explode(sequence(1, {sum(bits.values())})) AS subset")
         .where("subset & filled = subset")
         .selectExpr(*fixed, "bit_count(subset) AS pattern_size", "matches")
-        .groupBy(*columns, "pattern_size")
-        .agg(summed)
-        .where(frequent)
-        .withColumn("support", F.expr(f"matches / {total}"))
     )

@@ -12,7 +12,7 @@ from landfall.operators.joins import attach
 from landfall.sources.inputs import read_input
 from landfall.star import Star
 from landfall.star.airports import ACCEPTED_CODE
-from landfall.star.facts import DEFAULTS
+from landfall.star.facts import DEFAULTS, with_port_records
 from landfall.star.immigrants import listed_countries
 
 
@@ -68,8 +68,9 @@ def records_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cities_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities joined to airports by name alone, as the city dimension would be published."""
-    return Star.in_folder(spark, data_dir).cities
+    """Cities joined to airports by name alone, with the records that each pair would be credited with."""
+    star = Star.in_folder(spark, data_dir)
+    return with_port_records(star.cities, star.records)
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ MAX_PARTS = 100_000
 
 
 def even_cuts(rows: DataFrame, key: str, rows_per_part: int) -> list[float]:
-    """Values of a numeric key that split the rows into parts of about equal size. A hot value occurs many times."""
+    """Values of an int key that split the rows into parts of about equal size. A hot value occurs many times."""
     least = rows.sparkSession.sparkContext.defaultParallelism
     parts = min(max(math.ceil(rows.count() / rows_per_part), least, 2), MAX_PARTS)
     values = rows.select(_as_number(key).alias("value"))
@@ -25,13 +25,13 @@ def even_cuts(rows: DataFrame, key: str, rows_per_part: int) -> list[float]:
 
 
 def sort_with_positions(rows: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame:
-    """Sort by a numeric key, nulls first, and put its rank in front as ``sort_position``; equal keys share one.
+    """Sort by an int key, nulls first, and put its rank in front as ``sort_position``; equal keys share one.
 
     The ``cuts`` divide the keys into ranges: each cut value on its own, and the stretches between them. A row's
     position is the number of rows in earlier ranges plus its rank in its own. Rows on a cut value all rank alike, so
     they are dealt out over as many tasks as that value has cuts. Poor cuts cost balance but never change the result.
     """
-    cuts = sorted(cuts)[:MAX_PARTS] or [0.0]
+    cuts = sorted(cuts)[: MAX_PARTS - 1] or [0.0]
     lows = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
     parts = pa.table(
         {
@@ -43,7 +43,7 @@ def sort_with_positions(rows: DataFrame, key: str, cuts: Sequence[float]) -> Dat
     find_range = Bucketizer(splits=[*lows, math.inf], inputCol="key_value", outputCol="key_range")
     ranged = find_range.transform(rows.withColumn("key_value", _as_number(key))).drop("key_value")
 
-    # There are at most 2 * MAX_PARTS + 1 ranges, so they may be summed in one task and broadcast.
+    # There are fewer than 2 * MAX_PARTS ranges, so they may be summed in one task and broadcast.
     ranges = (
         count_by(ranged, "key_range", name="size")
         .selectExpr("key_range", "sum(size) OVER (ORDER BY key_range) - size AS earlier")

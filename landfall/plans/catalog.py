@@ -30,4 +30,5 @@ def catalog_files(files: DataFrame, piece_bytes: int = sas.PIECE_BYTES) -> DataF
     )
     verified = materialize(verified, "catalog")
     originals = verified.groupBy("digest").agg(F.expr("min(file_name) AS copy_of"))
-    return attach(verified, originals, ["digest"]).withColumn("copy_of", F.nullif("copy_of", "file_name")).drop("digest")
+    catalog = attach(verified, originals, ["digest"]).drop("digest")
+    return catalog.withColumn("copy_of", F.nullif("copy_of", "file_name"))

@@ -15,6 +15,7 @@ from landfall.sources.scratch import scratch_folder
 from landfall.star import Star
 from landfall.star.airports import build_airports
 from landfall.star.cities import build_cities
+from landfall.star.facts import with_port_records
 from landfall.star.lake import Lake
 
 
@@ -103,12 +104,13 @@ def refresh_airport_dim(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def refresh_city_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the cities, replace them from the next release of the demographics file, and report what changed."""
+    """Publish the cities, replace them from the next demographics file, and report the changes and their weight."""
     lake = Lake(spark, output or scratch_folder(spark, "lake"))
     inputs = Inputs.in_folder(spark, data_dir)
     building.build_lake(inputs, lake, ["city"])
     release = parse_lines(inputs.read("demographics_csv"), DEMOGRAPHICS_FILE)
-    return refresh_dimension("city", build_cities(release, inputs.read("iata_cities")), lake)
+    changes = refresh_dimension("city", build_cities(release, inputs.read("iata_cities")), lake)
+    return with_port_records(changes, Star(inputs).records)
 
 
 def sorted_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,44 +9,49 @@ from landfall.operators.changes import compare_rows
 from landfall.plans.building import publish_arrivals
 from landfall.plans.landing import Landing
 from landfall.sources.journal import Journal
-from landfall.sources.parquet import save_table
+from landfall.sources.parquet import missing_from, save_table
 from landfall.star.facts import clean_records
 from landfall.star.immigrants import immigrant_rows
-from landfall.star.lake import Lake
+from landfall.star.lake import ARRIVAL_TABLES, Lake
 
 log = logging.getLogger(__name__)
 
 
-def refresh_month(delivery: DataFrame, month: int, country_codes: DataFrame, landing: Landing, lake: Lake) -> None:
+def refresh_month(
+    delivery: DataFrame | None, month: int, country_codes: DataFrame, landing: Landing, lake: Lake
+) -> None:
     """Replace one month of the landing dataset by the delivery's records of it, and update the published arrivals.
 
-    The lake must have been built from this landing dataset. The result then equals a fresh build, but usually only
-    the rows that are new get appended. Both tables are rebuilt if the delivery withdraws records that the month had
-    before, or if an earlier refresh was stopped. Airports and cities are not touched.
+    Without a delivery, the month is taken as it has been landed. The lake must have been built from this landing
+    dataset. The result then equals a fresh build, but usually only the rows that are new get appended. Both tables
+    are rebuilt if the delivery withdraws records that the month had before, or if an earlier refresh was stopped.
+    Airports and cities are not touched.
     """
-    delivered = delivery.where(F.col("i94mon") == month)
-    if delivered.isEmpty():
+    delivered = None if delivery is None else delivery.where(F.col("i94mon") == month)
+    if delivered is not None and delivered.isEmpty():
         log.warning("the delivery has no records of month %s; nothing was refreshed", month)
         return
 
+    landing.recover()
     journal = Journal(lake.spark, lake.root, "refresh")
     stopped = journal.unfinished()
-    landing.recover()
-    only_adds = not stopped and lake.holds("immigration", "immigrant") and _keeps_all(landing, month, delivered)
+    rebuild = stopped or not lake.holds(*ARRIVAL_TABLES) or _withdraws(delivered, landing.read_month(month))
     with journal.entry():
-        landing.replace_months(delivered)
-        if only_adds:
+        if delivered is not None:
+            landing.replace_months(delivered)
+        if rebuild:
+            publish_arrivals(landing.records(), country_codes, lake)
+        else:
             records = clean_records(landing.read_month(month))
             lake.extend({"immigration": records, "immigrant": immigrant_rows(records, country_codes)})
-        else:
-            publish_arrivals(landing.records(), country_codes, lake)
         for entry in stopped:
             journal.settle(entry)
 
 
-def _keeps_all(landing: Landing, month: int, delivered: DataFrame) -> bool:
-    landed = landing.read_month(month)
-    return landed.isEmpty() or clean_records(landed).distinct().subtract(clean_records(delivered).distinct()).isEmpty()
+def _withdraws(delivered: DataFrame | None, landed: DataFrame) -> bool:
+    if delivered is None or landed.isEmpty():
+        return False
+    return not missing_from(clean_records(delivered).distinct(), clean_records(landed)).isEmpty()
 
 
 def refresh_dimension(name: str, rows: DataFrame, lake: Lake) -> DataFrame:

@@ -3,14 +3,12 @@
 Facts are counted per code before they meet a dimension, so every join here is between small tables.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import ascii_lower
 from landfall.operators.cleaning import project
-from landfall.operators.grouping import count_by, with_share
+from landfall.operators.grouping import count_by, side_by_side, with_share
 from landfall.operators.spelling import within_edits
 
 
@@ -30,7 +28,8 @@ def unmatched_codes(facts: DataFrame, airports: DataFrame, cities: DataFrame, co
 
 def fanout_audit(facts: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
     """The ports whose facts a join with the airports and cities would multiply, and the rows it would give."""
-    counts = _rows_per_port(facts=facts, airport_rows=airports, city_rows=cities)
+    tables = {"facts": facts, "airport_rows": airports, "city_rows": cities}
+    counts = side_by_side((count_by(rows, "iata_code", name=name) for name, rows in tables.items()), ["iata_code"])
     return counts.where("iata_code IS NOT NULL AND facts > 0 AND greatest(airport_rows, city_rows) > 1").selectExpr(
         "*", "facts * greatest(airport_rows, 1) * greatest(city_rows, 1) AS combined_rows"
     )
@@ -40,12 +39,12 @@ def reconcile(records: DataFrame, facts: DataFrame, immigrants: DataFrame, count
     """Account, per port, for the rows on their way from cleaned records over facts to the traveller dimension."""
     by_origin = count_by(facts, "iata_code", "country_code", name="facts")
     fact_counts = by_origin.join(countries.selectExpr("country_code", "true AS listed"), "country_code", "left")
-    counts = _add_up_per_port(
+    counts = (
         count_by(records, "iata_code", name="raw_rows"),
         fact_counts.selectExpr("iata_code", "facts AS fact_rows", "if(listed, 0, facts) AS facts_without_origin"),
         count_by(immigrants, F.expr("port_of_entry AS iata_code"), name="immigrant_rows"),
     )
-    return counts.selectExpr(
+    return side_by_side(counts, ["iata_code"]).selectExpr(
         "iata_code",
         "raw_rows",
         "fact_rows",
@@ -78,14 +77,3 @@ def suggest_city_names(facts: DataFrame, demographics: DataFrame, iata_cities: D
         .join(count_by(facts, "iata_code"), "iata_code", "left")
         .selectExpr(*listed.columns, "best.suggested_city", "best.distance", "coalesce(arrivals, 0) AS arrivals")
     )
-
-
-def _rows_per_port(**tables: DataFrame) -> DataFrame:
-    return _add_up_per_port(*(count_by(rows, "iata_code", name=name) for name, rows in tables.items()))
-
-
-def _add_up_per_port(*counts: DataFrame) -> DataFrame:
-    """Put counts side by side, with 0 where a table lacks the port. Unlike in a join, null ports meet."""
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns if name != "iata_code")
-    return stacked.groupBy("iata_code").agg(*sums)

@@ -51,7 +51,7 @@ def city_arrival_rates(facts: DataFrame, cities_by_state: DataFrame) -> DataFram
 def demographic_correlation(facts: DataFrame, cities_by_state: DataFrame) -> DataFrame:
     """Pearson's coefficient, over cities, between each purpose's arrivals and each demographic measure."""
     counts = {"All": "arrivals", **{purpose: purpose for purpose in VISA_PURPOSES.values()}}
-    pairs = [f"'{label}', '{measure}', {count}, double({measure})" for label, count in counts.items() for measure in MEASURES]
+    pairs = [f"'{label}', '{y}', {x}, double({y})" for label, x in counts.items() for y in MEASURES]
     # A city of nulls counts for nothing, but gives every pair its row even if there is no real city.
     cities = city_arrivals(facts, cities_by_state).unionByName(facts.sparkSession.range(1), allowMissingColumns=True)
     return (

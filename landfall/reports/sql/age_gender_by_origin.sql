@@ -1,6 +1,7 @@
 -- uses: immigrant_dim
 WITH aged AS (
-    SELECT *, CASE WHEN year(arrival_date) - birth_year BETWEEN 0 AND 120 THEN year(arrival_date) - birth_year END AS age
+    SELECT *, CASE WHEN year(arrival_date) - birth_year BETWEEN 0 AND 120 THEN year(arrival_date) - birth_year END
+        AS age
     FROM immigrant_dim
 )
 SELECT

@@ -133,7 +133,10 @@ def departure_cohorts(facts: DataFrame, months: int = 12) -> DataFrame:
 
 
 def survival_curve(facts: DataFrame, as_of: date = YEAR_END) -> DataFrame:
-    """The Kaplan-Meier estimate, per visa type, that a stay outlasts each length. Stays open on ``as_of`` are censored."""
+    """The Kaplan-Meier estimate, per visa type, that a stay outlasts each length.
+
+    A stay that is still open on ``as_of`` counts as at risk for as long as it has lasted by then.
+    """
     lengths = (
         facts.where(f"{_IS_VISIT} AND arrival_date <= DATE '{as_of}'")
         .groupBy("visa_type", F.expr(f"datediff(least(departure_date, DATE '{as_of}'), arrival_date) AS stay_days"))

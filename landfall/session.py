@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Removing repeats aggregates on nearly unique rows, for which the small first-level hash map is only overhead.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

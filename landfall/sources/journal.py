@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from landfall.sources.filesystem import Location, NewFolder
 
+# Marks an entry whose content is complete, so that it must be carried through.
+READY = "_READY"
 _SETTLED = "_SETTLED"
 
 

@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from landfall.functions.text import is_among
 from landfall.session import overriding
 from landfall.sources.filesystem import Location
-from landfall.sources.journal import Journal
+from landfall.sources.journal import READY, Journal
+from landfall.sources.scratch import saved_briefly
 
 # A longer list of values would cost more to plan than it saves in the scan.
 MAX_PRUNING_VALUES = 5000
 
+# On file: paths Hadoop writes a checksum file beside every file, although Parquet pages carry their own checksums.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def many_folder_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for tables of many small partitions, whose cost lies in opening files and not in bytes.
@@ -52,27 +56,24 @@ class ParquetTable:
         """The rows of one partition. Files of the others are not opened."""
         return self.read().where(F.col(self.partition_by).eqNullSafe(value))
 
-    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Add rows. Pass ``clustered`` to skip the shuffle when each task holds few partition values already."""
-        self._write(rows if clustered else self._cluster(rows), "append")
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, keeping what is there."""
+        self.recover()
+        self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Add the distinct rows that the table lacks, so that repeating the call, even after a stop, adds nothing.
-
-        Only stored rows with one of the new rows' values in the sort column are read and compared.
-        """
-        stored = self.read()
-        if self.sort_by:
-            stored = stored.where(among_values_of(rows, self.sort_by))
-        self.append(rows.select(self.schema.names).distinct().subtract(stored))
+        """Add the distinct rows that the table lacks, so that repeating the call, even after a stop, adds nothing."""
+        self.recover()
+        self._write(missing_from(self.read(), rows, self.sort_by), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, stale partitions included. ``rows`` must not be read from it."""
-        self._write(self._cluster(rows), "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and keep the others."""
-        self._write(self._cluster(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self.recover()
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def empty_partitions(self, values: DataFrame) -> None:
         """Replace the partitions with these values by no rows. Values without a partition are passed over."""
@@ -95,19 +96,20 @@ class ParquetTable:
             if vacated is not None:
                 vacated.select(self.partition_by).distinct().write.parquet(f"{entry.path}/vacated")
             rows.select(self.schema.names).write.parquet(f"{entry.path}/rows")
-            (entry / "_READY").touch()
+            (entry / READY).touch()
             self._apply(entry)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold changes into the partitions they fall in. ``combine`` reduces stored and new rows to those to keep."""
         self.recover()
-        stored = self.read().where(among_values_of(changes, self.partition_by))
-        self.rewrite_partitions(combine(stored.unionByName(changes)))
+        with saved_briefly(changes, "changes") as saved:
+            stored = self.read().where(among_values_of(saved, self.partition_by))
+            self.rewrite_partitions(combine(stored.unionByName(saved)))
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite_partitions` that was stopped. Call it before reading rows to rewrite."""
         for entry in self._journal.unfinished():
-            if (entry / "_READY").exists():
+            if (entry / READY).exists():
                 self._apply(entry)
             self._journal.settle(entry)
 
@@ -117,23 +119,23 @@ class ParquetTable:
 
     def _apply(self, entry: Location) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{entry.path}/rows")
-        self.replace_partitions(rows)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         if (entry / "vacated").exists():
             filled = rows.select(self.partition_by)
             vacated = self.spark.read.schema(filled.schema).parquet(f"{entry.path}/vacated")
             self.empty_partitions(vacated.subtract(filled.distinct()))
 
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, for few files. A rebalance splits a hot partition over many tasks."""
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows = rows.select(self.schema.names)
         if not self.partition_by:
-            return rows
+            rows.write.parquet(self.path, mode)
+            return
+        # A rebalance brings each partition's rows together, for few files, yet splits a hot one over many tasks.
         rows = rows.hint("rebalance", self.partition_by)
-        return rows.sortWithinPartitions(self.partition_by, self.sort_by) if self.sort_by else rows
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.select(self.schema.names).write.options(**options)
-        with overriding(rows.sparkSession, many_folder_settings(self.spark) if self.partition_by else {}):
-            writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.partition_by, self.sort_by)
+        with overriding(rows.sparkSession, many_folder_settings(self.spark)):
+            rows.write.options(**options, **_NO_CHECKSUM_FILES).parquet(self.path, mode, self.partition_by)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -143,6 +145,14 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return table.read()
 
 
+def missing_from(stored: DataFrame, rows: DataFrame, prune_by: str | None = None) -> DataFrame:
+    """The distinct rows that are not stored. Only stored rows with one of their values in ``prune_by`` are compared."""
+    rows = rows.select(stored.columns).distinct()
+    if stored.isEmpty():
+        return rows
+    return rows.subtract(stored.where(among_values_of(rows, prune_by)) if prune_by else stored)
+
+
 def among_values_of(rows: DataFrame, column: str) -> Column:
     """A filter that a scan can prune by and that keeps at least the values which ``rows`` have in ``column``.
 

@@ -1,6 +1,8 @@
 """Scratch space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = NewFolder(spark, f"{shared_folder(spark).rstrip('/')}/landfall", label)
+    folder = _new_folder(spark, label)
     folder.remove_at_exit()
     return folder.path
 
@@ -32,7 +34,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size of the
     rows, by which it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _save(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def saved_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream that runs for months leaves nothing behind."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _save(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    return NewFolder(spark, f"{shared_folder(spark).rstrip('/')}/landfall", label)
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import sas_date, whole_number
 from landfall.operators.cleaning import fill_nulls, project
+from landfall.operators.grouping import count_by
 
 NOT_GIVEN = "NA"
 
@@ -63,6 +64,12 @@ def clean_records(arrivals: DataFrame, *, keep: Sequence[str] = (), exact_ids: b
     )
 
 
+def with_port_records(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to rows with an ``iata_code`` the number of cleaned ``records`` of that port, which tells what they weigh."""
+    counted = rows.join(count_by(records, "iata_code", name="records"), "iata_code", "left")
+    return counted.selectExpr(*rows.columns, "coalesce(records, 0) AS records")
+
+
 def build_facts(arrivals: DataFrame, *, exact_ids: bool = False) -> DataFrame:
     """The fact table: one row per distinct cleaned record. Null and shared record ids stay."""
     return clean_records(arrivals, exact_ids=exact_ids).distinct()

@@ -11,7 +11,9 @@ from landfall.operators.grouping import count_by
 from landfall.session import overriding, run_together
 from landfall.sources.filesystem import Location
 from landfall.sources.parquet import ParquetTable, many_folder_settings
-from landfall.star.model import TABLES
+
+TABLES = ("immigration", "immigrant", "airport", "city")
+ARRIVAL_TABLES = TABLES[:2]
 
 # The column that each table is partitioned by.
 PARTITIONING = {"immigration": "iata_code", "immigrant": "country_of_origin", "airport": "iata_code", "city": "city"}
@@ -62,13 +64,12 @@ class Lake:
 
     def partition_counts(self, names: Iterable[str] = TABLES) -> DataFrame:
         """The published ``row_count`` per ``table_name`` and ``partition_value``."""
-        values = (
-            self.read(name).select(
-                F.lit(name).alias("table_name"), F.expr(f"string({self.partitioning[name] or 'NULL'}) AS partition_value")
-            )
-            for name in names
-        )
-        return count_by(reduce(DataFrame.union, values), "table_name", "partition_value", name="row_count")
+        values = {name: f"string({self.partitioning[name] or 'NULL'})" for name in names}
+        return self._counts(values, "partition_value")
+
+    def monthly_counts(self) -> DataFrame:
+        """The published ``row_count`` of facts and of travellers, per ``table_name`` and ``arrival_month``."""
+        return self._counts(dict.fromkeys(ARRIVAL_TABLES, "trunc(arrival_date, 'month')"), "arrival_month")
 
     def table_sizes(self, names: Iterable[str] = TABLES) -> DataFrame:
         """The rows, partitions and largest partition of each table; zeros for an empty one."""
@@ -83,3 +84,7 @@ class Lake:
                 F.expr("coalesce(max(row_count), 0) AS largest_partition"),
             )
         )
+
+    def _counts(self, values: Mapping[str, str], key: str) -> DataFrame:
+        rows = (self.read(name).selectExpr(f"'{name}'", value) for name, value in values.items())
+        return count_by(reduce(DataFrame.union, rows).toDF("table_name", key), "table_name", key, name="row_count")

@@ -1,4 +1,4 @@
-"""The tables of the star, as lazy plans over the raw inputs."""
+"""The tables of the star as lazy DataFrames, built from the raw inputs or read from where they are published."""
 
 from functools import cached_property
 
@@ -9,25 +9,36 @@ from landfall.star.airports import build_airports, locate_airports
 from landfall.star.cities import build_cities, match_cities_by_state
 from landfall.star.facts import clean_records
 from landfall.star.immigrants import build_immigrants, country_names
-
-TABLES = ("immigration", "immigrant", "airport", "city")
+from landfall.star.lake import Lake
 
 
 class Star:
-    """Wires inputs to table builders. Nothing is computed, and no input is opened, until a table is used."""
+    """Wires inputs to table builders. Nothing is computed, and no input is opened, until a table is used.
+
+    Tables that the ``published`` lake holds are read from it, which spares every report the removal of repeats.
+    """
 
-    def __init__(self, inputs: Inputs):
+    def __init__(self, inputs: Inputs, published: Lake | None = None):
         self.inputs = inputs
+        self._published = published
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star over the inputs of a data folder."""
-        return cls(Inputs.in_folder(spark, data_dir))
+        """The star of a data folder, which may hold published tables next to its inputs."""
+        return cls(Inputs.in_folder(spark, data_dir), Lake(spark, data_dir))
 
     def table(self, name: str) -> DataFrame:
-        """One of the four ``TABLES``, by the name it is published under."""
-        attributes = dict(zip(TABLES, ("facts", "immigrants", "airports", "cities")))
-        return getattr(self, attributes[name])
+        """One of the four tables, by the name it is published under."""
+        if self._published and self._published.holds(name):
+            return self._published.read(name)
+        read = self.inputs.read
+        builders = {
+            "immigration": lambda: self.records.distinct(),
+            "immigrant": lambda: build_immigrants(self.records, read("country_codes")),
+            "airport": lambda: build_airports(read("airports")),
+            "city": lambda: build_cities(read("city_demographics"), read("iata_cities")),
+        }
+        return builders[name]()
 
     @cached_property
     def records(self) -> DataFrame:
@@ -36,23 +47,23 @@ class Star:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The table ``immigration``."""
-        return self.records.distinct()
+        """One row per distinct cleaned record."""
+        return self.table("immigration")
 
     @cached_property
     def immigrants(self) -> DataFrame:
-        """The table ``immigrant``."""
-        return build_immigrants(self.records, self.inputs.read("country_codes"))
+        """The arrivals from listed countries, with origin and purpose in words."""
+        return self.table("immigrant")
 
     @cached_property
     def airports(self) -> DataFrame:
-        """The table ``airport``."""
-        return build_airports(self.inputs.read("airports"))
+        """The airfields with an accepted code."""
+        return self.table("airport")
 
     @cached_property
     def cities(self) -> DataFrame:
-        """The table ``city``."""
-        return build_cities(self.inputs.read("city_demographics"), self.inputs.read("iata_cities"))
+        """The cities with the airports listed under their name."""
+        return self.table("city")
 
     @cached_property
     def cities_by_state(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sources.inputs import read_input
+from landfall.sources.inputs import Inputs, read_input
 from landfall.sources.scratch import scratch_folder
 from landfall.star import views
 from landfall.star.facts import build_facts, stage_arrivals
@@ -13,7 +13,7 @@ from landfall.star.model import Star
 
 def _published(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
     lake = Lake(spark, output or scratch_folder(spark, "lake"))
-    lake.table(name).replace(Star.in_folder(spark, data_dir).table(name))
+    lake.table(name).replace(Star(Inputs.in_folder(spark, data_dir)).table(name))
     return lake.read(name)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.star.model import TABLES
+from landfall.star.lake import TABLES
 
 VISA_TYPES_BY_REGION = """
     SELECT region, visa_type, sum(arrivals) AS arrivals, count(*) AS ports

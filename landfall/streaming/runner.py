@@ -22,7 +22,9 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each batch and its number to ``handle``, which must be safe to repeat for the last batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/progress")

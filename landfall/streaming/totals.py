@@ -9,7 +9,7 @@ from landfall.functions import month_start, sas_date, trimmed_or_null
 from landfall.operators.cleaning import project
 from landfall.operators.grouping import count_by
 from landfall.quality.checks import count_faults
-from landfall.sources.parquet import ParquetTable
+from landfall.sources.parquet import ParquetTable, missing_from
 from landfall.star.facts import clean_records
 from landfall.star.immigrants import build_immigrants
 from landfall.streaming.runner import StreamRun
@@ -27,7 +27,7 @@ def count_origins(arrivals: DataFrame, country_codes: DataFrame, table: ParquetT
     def update(batch: DataFrame, batch_id: int) -> None:
         travellers = build_immigrants(batch, country_codes)
         seen = run.remembered("travellers", travellers, before=batch_id)
-        new = run.remember("travellers", travellers.subtract(seen), batch_id)
+        new = run.remember("travellers", missing_from(seen, travellers, "arrival_date"), batch_id)
         added = count_by(new.withColumn("arrival_month", month_start("arrival_date")), *keys)
         counts = run.remembered("counts", added, before=batch_id).union(run.remember("counts", added, batch_id))
         table.replace(counts.groupBy(*keys).agg(F.expr("sum(arrivals) AS arrivals")))

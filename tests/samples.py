@@ -59,7 +59,8 @@ def revision(revision_id: int, received_on: str, cicid: float | None, **changes)
 def as_table(name: str, rows: list) -> pa.Table:
     """Rows, as dicts or tuples, in the schema of the named input."""
     schema = to_arrow_schema(INPUT_SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
@@ -83,14 +84,16 @@ def write_folder(folder: Path, **inputs: list) -> str:
 
 
 _BAD_NUMBERS = [None, NAN, INF, -INF, 1e300]
-_BAD_DAYS = [*_BAD_NUMBERS, -1.9, 20545.9, -715000.0, -715510.0, 2936549.9, 2936550.0, 20453.0, 20819.0, 20820.0, 21001.0]
+_EDGE_DAYS = [day_count(day) for day in ("2015-12-31", "2016-12-31", "2017-01-01", "2017-07-01")]
+_BAD_DAYS = [*_BAD_NUMBERS, -1.9, 20545.9, -715000.0, -715510.0, 2936549.9, 2936550.0, *_EDGE_DAYS]
+_BLANKS = [None, "", "  "]
 _AWKWARD_VALUES = {
     "cicid": [*_BAD_NUMBERS, 0.0, -0.5, 7.9, -3.0, 2147483647.5, 2147483648.0, -2147483648.5, 2.0**63, -(2.0**63)],
     "i94yr": [None, NAN],
     "i94mon": [None, NAN, 12.5, 0.0, 13.0],
     "i94cit": [*_BAD_NUMBERS, 0.0, 7.0, 101.9, 104.0, 105.0, 106.0, 999.0, -5.0, 4294967397.0],
     "i94res": [*_BAD_NUMBERS, 0.0, 102.0, 105.0],
-    "i94port": [None, "", "  ", " AAA ", "AAA\t", "aaa", "000", " +0", "007", "0D", "?/?", "A:B=C", "É%41", "NA", "EEE"],
+    "i94port": [*_BLANKS, " AAA ", "AAA\t", "aaa", "000", " +0", "007", "0D", "?/?", "A:B=C", "É%41", "NA", "EEE"],
     "arrdate": _BAD_DAYS,
     "depdate": _BAD_DAYS,
     "i94mode": [None, NAN, 2.0, 3.0, 9.0, 1.5],
@@ -235,10 +238,11 @@ def awkward_inputs() -> dict[str, list]:
         for index, record in enumerate(awkward_arrivals(400, seed=2))
     ]
     january = sas_file_of(awkward_arrivals(60, seed=3))
+    broken = [("cut", january[:-1]), ("empty", b""), ("text", b"x" * 999)]
     return {
         "arrivals": arrivals + arrivals[:40] + sent_again + surge,
         "arrival_revisions": revisions + revisions[:20],
-        "sas_files": [("a/jan", january), ("b/jan", january), ("cut", january[:-1]), ("empty", b""), ("text", b"x" * 999)],
+        "sas_files": [("a/jan", january), ("b/jan", january), *broken],
         "airports": AIRPORTS,
         "city_demographics": DEMOGRAPHICS,
         "iata_cities": IATA_CITIES,

@@ -70,7 +70,8 @@ def test_sorted_facts_come_back_in_order(spark, small_data):
 def test_distinct_admissions_are_within_their_error(spark, data_dir):
     numbers = defaultdict(set)
     usable = "admnum >= 1 AND admnum < 2 ** 63 AND i94mon IN (FROM range(1, 13))"
-    for port, month, number in select(data_dir, f"SELECT port, i94mon, trunc(admnum) FROM dated_arrivals WHERE {usable}"):
+    admissions = select(data_dir, f"SELECT port, i94mon, trunc(admnum) FROM dated_arrivals WHERE {usable}")
+    for port, month, number in admissions:
         numbers[port, month].add(number)
 
     rows = estimates.approx_distinct_admissions(spark, data_dir).collect()

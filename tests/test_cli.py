@@ -34,7 +34,8 @@ def test_a_lake_is_landed_built_and_maintained_from_files(spark, tmp_path, capsy
     (delivered / "empty.sas7bdat").touch()
 
     run("catalog", files=delivered, save=tmp_path / "catalog")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/catalog").select("readable", "records"), [(True, 2), (False, None)])
+    catalog = spark.read.parquet(f"{tmp_path}/catalog")
+    assert_same_rows(catalog.select("readable", "records"), [(True, 2), (False, None)])
 
     run("land", files=delivered, landing=landing)
     (delivered / "feb.sas7bdat").write_bytes(sas_file_of([arrival(2, i94mon=2)]))

@@ -11,7 +11,7 @@ from landfall.quality.checks import check_facts
 from landfall.session import overriding
 from landfall.sources.parquet import save_table
 from landfall.star import Star
-from landfall.star.model import TABLES
+from landfall.star.lake import TABLES
 
 # Sizes at which a few megabytes behave as terabytes do on a cluster.
 MINIATURE = {

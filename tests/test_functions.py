@@ -90,7 +90,8 @@ def test_distance_crosses_the_date_line(spark):
 
 
 def test_defaults_that_do_not_suit_their_column_are_skipped(spark):
-    rows = spark.createDataFrame([(None, NAN, None, None), ("", 2.0, None, 3.0)], "t string, n double, d date, m double")
+    values = [(None, NAN, None, None), ("", 2.0, None, 3.0)]
+    rows = spark.createDataFrame(values, "t string, n double, d date, m double")
     filled = fill_nulls(rows, {"t": "NA", "n": 0.0, "d": "NA", "m": "NA", "absent": 1.0})
     assert filled.collect() == [("NA", 0.0, None, None), ("", 2.0, None, 3.0)]
 

@@ -11,6 +11,7 @@ from landfall.plans.landing import Landing
 from landfall.plans.refreshing import refresh_dimension, refresh_month
 from landfall.plans.revisions import merge_revisions
 from landfall.quality.checks import quarantine
+from landfall.reports.queries import visa_purpose_by_port
 from landfall.sources.inputs import Inputs
 from landfall.sources.parquet import ParquetTable
 from landfall.star import Star
@@ -91,6 +92,12 @@ def test_a_new_month_only_appends_and_a_repeat_changes_nothing(spark, landing, l
     assert_built_from(lake, EARLIER + DECEMBER, countries)
 
 
+def test_a_month_that_was_landed_already_is_refreshed_from_the_landing_dataset(spark, landing, lake, countries):
+    landing.append(frame(spark, "arrivals", DECEMBER))
+    refresh_month(None, 12, countries, landing, lake)
+    assert_built_from(lake, EARLIER + DECEMBER, countries)
+
+
 def test_records_that_a_new_delivery_withdraws_leave_the_lake(spark, landing, lake, countries):
     refresh_month(frame(spark, "arrivals", EARLIER[:1]), 1, countries, landing, lake)
     assert_built_from(lake, [EARLIER[0], EARLIER[2]], countries)
@@ -140,7 +147,7 @@ def test_revisions_move_records_and_rewrite_only_the_ports_they_touch(spark, lak
 
 def test_a_merge_stopped_in_the_middle_of_the_swap_loses_no_fact(spark, lake):
     revisions = frame(spark, "arrival_revisions", [*REVISIONS, revision(7, "2016-03-02", 1)])
-    with stopped_at(ParquetTable, "replace_partitions", damage=lambda: shutil.rmtree(f"{lake.root}/immigration/iata_code=AAA")):
+    with stopped_at(ParquetTable, "_apply", damage=lambda: shutil.rmtree(f"{lake.root}/immigration/iata_code=AAA")):
         merge_revisions(revisions, lake)
     merge_revisions(revisions, lake)
     assert_same_rows(lake.read("immigration"), build_facts(frame(spark, "arrivals", REVISED)))
@@ -150,3 +157,7 @@ def test_every_fact_is_either_accepted_or_quarantined(spark, awkward_data, tmp_p
     facts = Star.in_folder(spark, awkward_data).facts
     accepted, quarantined = quarantine(facts, str(tmp_path))
     assert_same_rows(accepted.union(quarantined.drop("reasons")), facts)
+
+
+def test_reports_on_a_folder_with_published_tables_need_no_raw_input(spark, lake):
+    assert_same_rows(visa_purpose_by_port(spark, lake.root), [("AAA", "Pleasure", 2, 1.0), ("BBB", "Pleasure", 1, 1.0)])

@@ -143,7 +143,8 @@ def test_city_fit_equals_least_squares(spark, medium_data):
     star = Star.in_folder(spark, medium_data)
     rows, coefficients = fit_city_arrivals(star.facts, star.cities_by_state)
     assert list(coefficients.values()) == pytest.approx(solution)
-    columns = cities.city, cities.state_abbr, cities.arrivals, np.log(cities.arrivals), expected, cities.arrivals / expected
+    arrivals = cities.arrivals
+    columns = cities.city, cities.state_abbr, arrivals, np.log(arrivals), expected, arrivals / expected
     assert_same_rows(rows, zip(*(column.tolist() for column in columns)))
 
 

@@ -9,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
 from landfall.operators.pagerank import pagerank
@@ -30,7 +29,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_per_task
     edges += [(chance.randrange(2000, 2150), chance.randrange(2000, 2150)) for _ in range(90)] + [(7, 7), (9999, 9999)]
 
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task).collect():
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in connected_components(graph, edges_per_task).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == brute_force.components(edges)
     assert all(component in nodes for component, nodes in found.items())
@@ -50,7 +50,7 @@ def test_neighbours_are_found_at_the_poles_and_across_the_date_line(spark, km):
     points = [(chance.uniform(-180, 180), chance.uniform(87, 90)) for _ in range(40)]
     points += [(chance.choice([-1, 1]) * chance.uniform(178, 180), chance.uniform(-2, 2)) for _ in range(40)]
     points += [(0.0, 90.0), (180.0, 0.0), (-180.0, 0.0), (5.0, -90.0)]
-    places = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "n int, longitude double, latitude double")
+    places = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], ["n", "longitude", "latitude"])
 
     pairs = itertools.product(range(len(points)), repeat=2)
     expected = [(a, b) for a, b in pairs if brute_force.distance_km(points[a], points[b]) <= km]
@@ -64,7 +64,8 @@ def test_segment_join_misses_no_near_spelling(spark, edits):
     rows = spark.createDataFrame([(1, word) for word in words] + [(2, "ab")], "key int, name string")
     found = within_edits(rows.where("key = 1"), rows.toDF("key", "candidate"), ["key"], edits)
 
-    distances = ((1, a, b, brute_force.edit_distance(a, b)) for a in words for b in words if abs(len(a) - len(b)) <= edits)
+    pairs = ((a, b) for a in words for b in words if abs(len(a) - len(b)) <= edits)
+    distances = ((1, a, b, brute_force.edit_distance(a, b)) for a, b in pairs)
     assert_same_rows(found, [pair for pair in distances if pair[3] <= edits])
 
 
@@ -84,7 +85,8 @@ def test_cosines_do_not_depend_on_the_tiling(spark, tile_side):
 
 def hot_ids(spark):
     """6,000 rows, of which a third have a null id and a third the same id."""
-    return spark.range(6000).selectExpr("int(CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN id * 7 % 1000 - 100 END) AS cicid", "id")
+    cicid = "int(CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN id * 7 % 1000 - 100 END) AS cicid"
+    return spark.range(6000).selectExpr(cicid, "id")
 
 
 def test_sorted_files_follow_their_names_and_split_hot_keys(spark, tmp_path):
@@ -105,7 +107,7 @@ def test_positions_do_not_depend_on_the_cuts(spark, cuts):
 
 
 def test_sample_is_exact_per_stratum_repeatable_and_unbiased(spark):
-    rows = spark.range(60_000).selectExpr("id", "CASE WHEN id < 40000 THEN NULL ELSE int(sqrt(id - 40000)) END AS stratum")
+    rows = spark.range(60_000).selectExpr("id", "if(id < 40000, NULL, int(sqrt(id - 40000))) AS stratum")
     sample = stratified_sample(rows, ["stratum"], 100).collect()
 
     sizes = Counter(stratum for _, stratum in rows.collect())

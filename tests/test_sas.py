@@ -19,7 +19,8 @@ ID_AND_PORT = StructType().add("cicid", DoubleType()).add("i94port", StringType(
 
 
 def numbered(count: int, **options) -> bytes:
-    return sas_file({"cicid": list(range(count)), "i94port": [f"P{n}" for n in range(count - 1)] + ["P" * 80]}, **options)
+    ports = [f"P{n}" for n in range(count - 1)] + ["P" * 80]
+    return sas_file({"cicid": list(range(count)), "i94port": ports}, **options)
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
@@ -37,7 +38,8 @@ def test_files_cut_into_pages_give_every_record_once(spark, tmp_path, stored):
     files = list_sas_files(spark, str(tmp_path)) if stored else frame(spark, "sas_files", list(contents.items()))
 
     records = read_sas(files, ID_AND_PORT, piece_bytes=2 * PAGE_BYTES)
-    found = records.selectExpr("substring_index(file_name, '/', -1)", "cicid", "i94port", "spark_partition_id()").collect()
+    base_name = "substring_index(file_name, '/', -1)"
+    found = records.selectExpr(base_name, "cicid", "i94port", "spark_partition_id()").collect()
     expected = [(name, float(n), f"P{n}" if n < 699 else "P" * 80) for name in contents for n in range(700)]
     assert_same_rows([row[:3] for row in found], expected)
     if stored:
@@ -81,7 +83,8 @@ def test_catalog_rejects_every_kind_of_broken_file(spark):
         name: (len(content), False, None, None, None, None) for name, content in broken.items()
     }
     assert catalog["sound"][2:5] == (True, 300, 2)
-    assert {name: row.copy_of for name, row in catalog.items() if row.copy_of} == {"empty too": "empty", "sound too": "sound"}
+    copies = {name: row.copy_of for name, row in catalog.items() if row.copy_of}
+    assert copies == {"empty too": "empty", "sound too": "sound"}
 
 
 def test_catalog_describes_the_delivered_files(spark, medium_data):
