@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import landfall
 from landfall.operators.changes import count_around
 from landfall.plans import building, refreshing, revisions
 from landfall.plans.catalog import catalog_files
@@ -55,10 +56,10 @@ _LOOKUPS = "--airports --city-demographics --iata-cities"
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module, by name."""
-    folders = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
+    packages = [found.name for found in pkgutil.iter_modules(landfall.__path__, "landfall.") if found.ispkg]
     return {
         name: function
-        for module in (import_module(f"landfall.{folder}.queries") for folder in folders)
+        for module in (import_module(f"{package}.queries") for package in packages)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -124,8 +125,10 @@ def _refresh_dimension(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 
 def _merge_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge corrected and late records into the published facts."""
-    revisions.merge_revisions(_inputs(spark, args).read("arrival_revisions"), _lake(spark, args))
+    """Merge corrected and late records into the published facts, and with --country-codes into the travellers too."""
+    inputs = _inputs(spark, args)
+    country_codes = inputs.read("country_codes") if args.country_codes else None
+    revisions.merge_revisions(inputs.read("arrival_revisions"), _lake(spark, args), country_codes)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -157,7 +160,7 @@ _COMMANDS = {
     "land-and-build": (_land_and_build, "--files --country-codes --landing --lake"),
     "refresh-month": (_refresh_month, "--month --arrivals --country-codes --landing --lake --save"),
     "refresh-dimension": (_refresh_dimension, f"dimension {_LOOKUPS} --lake --unpartitioned --save"),
-    "merge-revisions": (_merge_revisions, "--arrival-revisions --lake"),
+    "merge-revisions": (_merge_revisions, "--arrival-revisions --country-codes --lake"),
     "check": (_check, "--lake --save"),
     "sql": (_sql, "statement --lake --save"),
     "run": (_run, "query --data --output --save"),

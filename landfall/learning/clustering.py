@@ -1,5 +1,6 @@
 """Weighted k-means with restarts."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from landfall.session import run_together
 
+_POSITIONS_PER_TASK = 100_000
+
 
 def assign_clusters(
     points: DataFrame, coordinates: Sequence[str], k: int, restarts: int = 1, tolerance: float = 0.0
@@ -16,15 +19,21 @@ def assign_clusters(
     """Add ``cluster_id``, from 0 to ``k - 1``, to points that have a ``weight``. They should be a saved table.
 
     Of several starts, run side by side, the one that uses the most clusters wins, and then the one with the lowest
-    cost. A ``tolerance`` of 0 runs each until no point changes its cluster.
+    cost. A ``tolerance`` of 0 runs each until no point changes its cluster. The same points give the same clusters.
     """
-    position = F.array(*(F.expr(f"double({value})") for value in coordinates))
-    different = points.select(position).distinct().limit(k + 1).collect()
-    if len(different) <= k:
-        own_clusters = F.lit(sorted(values for (values,) in different)).cast("array<array<double>>")
+    position = F.expr(f"array({', '.join(f'double({value})' for value in coordinates)})")
+    positions = points.groupBy(position.alias("position")).agg(F.expr("sum(weight) AS weight"))
+    count = positions.count()
+    if count <= k:
+        own_clusters = F.lit(sorted(row.position for row in positions.collect())).cast("array<array<double>>")
         return points.withColumn("cluster_id", (F.array_position(own_clusters, position) - 1).cast("int"))
 
-    vectors = points.withColumn("features", array_to_vector(position))
+    # Seeding draws by task and by place within the task, so both are made to depend on the positions alone.
+    vectors = (
+        positions.repartition(math.ceil(count / _POSITIONS_PER_TASK), "position")
+        .sortWithinPartitions("position")
+        .select(array_to_vector(F.col("position")).alias("features"), "weight")
+    )
 
     def fit(seed: int, seeding_passes: int = 2) -> KMeansModel:
         k_means = KMeans(k=k, weightCol="weight", seed=seed, initSteps=seeding_passes, tol=tolerance, maxIter=200)
@@ -34,7 +43,8 @@ def assign_clusters(
     if _clusters_used(best) < k:
         # Seeding favours far points and can miss close ones. Given a pass per cluster, it reaches them too.
         best = min(best, fit(restarts, seeding_passes=2 * k), key=_badness)
-    return best.transform(vectors).selectExpr(*points.columns, "prediction AS cluster_id")
+    assigned = best.transform(points.withColumn("features", array_to_vector(position)))
+    return assigned.selectExpr(*points.columns, "prediction AS cluster_id")
 
 
 def _clusters_used(model: KMeansModel) -> int:

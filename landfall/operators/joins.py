@@ -10,8 +10,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Add the columns of a per-key ``summary`` to rows. Null keys match each other.
 
     A small summary is broadcast once Spark has seen its size. Otherwise both sides are shuffled and Spark splits hot
-    keys. It cannot do so for a side that arrives already grouped by the join key, as a summary would in a plain
-    equi-join; a null-safe join has keys of its own and so always qualifies.
+    keys, but not if the step before or after the join groups by the same key and so shares its shuffle. A null-safe
+    join shuffles on keys of its own, which keeps the split possible wherever the join is used.
     """
     theirs = {key: f"summary_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))

@@ -44,7 +44,7 @@ def pagerank(
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     visits = jumps = materialize(nodes.withColumn("visits", F.lit(1.0)), "jumps")
     for remaining in reversed(range(steps)):
-        arriving = flows.join(visits, "node").selectExpr("target AS node", "flow * visits AS visits")
+        arriving = attach(flows, visits, ["node"]).selectExpr("target AS node", "flow * visits AS visits")
         visits = arriving.union(jumps).groupBy("node").agg(F.expr("sum(visits) AS visits"))
         if remaining % _STEPS_PER_SAVE == 0:
             visits = materialize(visits, "visits")

@@ -16,7 +16,7 @@ from landfall.star import Star
 from landfall.star.airports import build_airports
 from landfall.star.cities import build_cities
 from landfall.star.facts import with_port_records
-from landfall.star.lake import Lake
+from landfall.star.lake import ARRIVAL_TABLES, Lake
 
 
 def land_sas_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,6 +89,21 @@ def upsert_arrival_revisions(spark: SparkSession, data_dir: str, output: str | N
     return lake.read("immigration")
 
 
+def upsert_traveller_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish facts and travellers, merge the revisions into both so that they agree, and return the travellers."""
+    lake = Lake(spark, output or scratch_folder(spark, "lake"))
+    inputs = Inputs.in_folder(spark, data_dir)
+    building.build_lake(inputs, lake, ARRIVAL_TABLES)
+    revisions.merge_revisions(inputs.read("arrival_revisions"), lake, inputs.read("country_codes"))
+    return lake.read("immigrant")
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: per month, the records that revisions would insert, leave alone or change by column."""
+    star = Star.in_folder(spark, data_dir)
+    return revisions.revision_impact(star.records, star.inputs.read("arrival_revisions"))
+
+
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dated history of how each record's departure and destination were revised."""
     history = revisions.revision_history(read_input(spark, data_dir, "arrival_revisions"))

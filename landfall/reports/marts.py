@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import month_start
 from landfall.operators.grouping import count_by
+from landfall.operators.joins import attach
 from landfall.operators.patterns import frequent_patterns
 from landfall.sources.scratch import materialize
 from landfall.star.cities import main_city_per_port
@@ -57,7 +58,7 @@ def wide_arrivals(
     )
     ports = materialize(airports.join(cities, "iata_code", "full"), "ports")
     return (
-        facts.join(countries.withColumnRenamed("country", "country_of_origin"), "country_code", "left")
+        attach(facts, countries.withColumnRenamed("country", "country_of_origin"), ["country_code"], "left")
         .join(ports, "iata_code", "left")
         .select(*facts.columns, "country_of_origin", *ports.columns[1:])
     )

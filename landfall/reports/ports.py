@@ -92,7 +92,10 @@ def onward_travel(facts: DataFrame, iata_cities: DataFrame) -> DataFrame:
 
 
 def catchment(facts: DataFrame, locations: DataFrame, km: float = 300.0) -> DataFrame:
-    """For each airport with other ports of entry within ``km``: their number, their arrivals and the nearest one."""
+    """For each airport with other ports of entry within ``km``: their number, their arrivals and the nearest one.
+
+    There are at most 26 ** 3 locations, which bounds the pairs that even the most crowded grid cell can make.
+    """
     places = locations.select("iata_code", "longitude", "latitude")
     ports = places.join(count_by(facts, "iata_code"), "iata_code")
     return (

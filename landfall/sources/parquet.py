@@ -56,10 +56,13 @@ class ParquetTable:
         """The rows of one partition. Files of the others are not opened."""
         return self.read().where(F.col(self.partition_by).eqNullSafe(value))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, keeping what is there."""
+    def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
+        """Add rows, keeping what is there.
+
+        Without the ``shuffle`` every task writes a file per partition that it meets, which suits few partitions.
+        """
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, "append", shuffle=shuffle)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, so that repeating the call, even after a stop, adds nothing."""
@@ -99,6 +102,18 @@ class ParquetTable:
             (entry / READY).touch()
             self._apply(entry)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out the stored rows that have one of these keys, whichever partitions they lie in, and add ``rows``.
+
+        Only partitions that lose or gain a row are rewritten. Repeating the call changes nothing.
+        """
+        self.recover()
+        stored, rows = self.read(), rows.select(self.schema.names)
+        affected = stored.join(keys, keys.columns, "left_semi").unionByName(rows)
+        with saved_briefly(affected.select(self.partition_by).distinct(), "touched") as touched:
+            kept = stored.where(among_values_of(touched, self.partition_by)).join(keys, keys.columns, "left_anti")
+            self.rewrite_partitions(kept.unionByName(rows), vacated=touched)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold changes into the partitions they fall in. ``combine`` reduces stored and new rows to those to keep."""
         self.recover()
@@ -125,13 +140,14 @@ class ParquetTable:
             vacated = self.spark.read.schema(filled.schema).parquet(f"{entry.path}/vacated")
             self.empty_partitions(vacated.subtract(filled.distinct()))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, *, shuffle: bool = True, **options: str) -> None:
         rows = rows.select(self.schema.names)
         if not self.partition_by:
             rows.write.parquet(self.path, mode)
             return
-        # A rebalance brings each partition's rows together, for few files, yet splits a hot one over many tasks.
-        rows = rows.hint("rebalance", self.partition_by)
+        if shuffle:
+            # A rebalance brings each partition's rows together, for few files, yet splits a hot one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.partition_by, self.sort_by)
         with overriding(rows.sparkSession, many_folder_settings(self.spark)):

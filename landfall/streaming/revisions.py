@@ -24,7 +24,7 @@ def keep_latest(revisions: DataFrame, table: ParquetTable, unkeyed_path: str, ru
     """Keep the newest version of every revised record. A batch rewrites only the blocks of ids that it touches."""
 
     def update(batch: DataFrame, _: int) -> None:
-        set_aside_unkeyed(batch.sparkSession, batch, unkeyed_path)
+        set_aside_unkeyed(batch, unkeyed_path)
         table.merge(revised_facts(batch).withColumn("id_block", F.shiftright("cicid", _ID_BLOCK_BITS)), newest_versions)
 
     return run.start(revisions, update)

@@ -2,6 +2,7 @@
 
 import math
 import struct
+from dataclasses import dataclass
 
 from pandas.io.sas.sas_constants import magic, rle_compression
 
@@ -12,32 +13,54 @@ _META_PAGE, _DATA_PAGE, _MIXED_PAGE = 0, 256, 512
 _ENCODINGS = {"utf-8": 20, "latin1": 29}
 
 
-def sas_file(columns: dict[str, list], layout: str = "plain", encoding: str = "utf-8") -> bytes:
-    """A 32-bit little-endian file. A column is text if any of its values is.
+@dataclass(frozen=True)
+class Machine:
+    """The word size and byte order that a file is written with."""
+
+    bits: int = 32
+    order: str = "little"
+
+    @property
+    def word(self) -> int:
+        return self.bits // 8
+
+    def pack(self, layout: str, *values) -> bytes:
+        """``struct.pack``, where ``w`` and ``W`` stand for a signed and an unsigned word."""
+        words = str.maketrans("wW", "iI" if self.bits == 32 else "qQ")
+        return struct.pack(("<" if self.order == "little" else ">") + layout.translate(words), *values)
+
+
+def sas_file(
+    columns: dict[str, list], layout: str = "plain", encoding: str = "utf-8", machine: Machine = Machine()
+) -> bytes:
+    """A file of these columns. A column is text if any of its values is.
 
     Records lie on pages of their own (``plain``), start on the page that describes the columns (``mixed``), or are
     run-length encoded (``compressed``).
     """
     is_text = [any(isinstance(value, str) for value in values) for values in columns.values()]
-    cells = [_cells(values, text, encoding) for values, text in zip(columns.values(), is_text)]
+    cells = [
+        _text_cells(values, encoding) if text else [machine.pack("d", math.nan if n is None else n) for n in values]
+        for values, text in zip(columns.values(), is_text)
+    ]
     widths = [len(column[0]) if column else 8 for column in cells]
     records = [b"".join(row) for row in zip(*cells)]
     on_first_page = min(len(records), 3) if layout == "mixed" else 0
 
-    described = _subheaders(list(columns), is_text, widths, len(records), on_first_page, layout == "compressed")
-    pages = [_page(_MIXED_PAGE if on_first_page else _META_PAGE, described, records[:on_first_page])]
-    per_page = (PAGE_BYTES - 24) // (sum(widths) + 12)
+    sizes = {0: 0xF7F7F7F7, 5: sum(widths), 6: len(records), 9: len(columns), 15: on_first_page}
+    described = [
+        machine.pack("120W", *(sizes.get(place, 0) for place in range(120))),
+        *_column_subheaders(machine, list(columns), is_text, widths, layout == "compressed"),
+    ]
+    pages = [_page(machine, _MIXED_PAGE if on_first_page else _META_PAGE, described, records[:on_first_page])]
+    per_page = (PAGE_BYTES - 40) // (sum(widths) + 24)
     for start in range(on_first_page, len(records), per_page):
         chunk = records[start : start + per_page]
         if layout == "compressed":
-            pages.append(_page(_META_PAGE, [_squeeze(record) for record in chunk], [], flags=(4, 1)))
+            pages.append(_page(machine, _META_PAGE, [_squeeze(record) for record in chunk], [], flags=(4, 1)))
         else:
-            pages.append(_page(_DATA_PAGE, [], chunk))
-
-    header = bytearray(magic.ljust(HEADER_BYTES, b"\0"))
-    header[37], header[70] = 1, _ENCODINGS[encoding]
-    struct.pack_into("<III", header, 196, HEADER_BYTES, PAGE_BYTES, len(pages))
-    return bytes(header) + b"".join(pages)
+            pages.append(_page(machine, _DATA_PAGE, [], chunk))
+    return _header(machine, encoding, len(pages)) + b"".join(pages)
 
 
 def sas_file_of(rows: list[dict], **options) -> bytes:
@@ -45,50 +68,44 @@ def sas_file_of(rows: list[dict], **options) -> bytes:
     return sas_file({name: [row[name] for row in rows] for name in rows[0]}, **options)
 
 
-def _cells(values: list, is_text: bool, encoding: str) -> list[bytes]:
-    if not is_text:
-        return [struct.pack("<d", math.nan if value is None else value) for value in values]
+def _header(machine: Machine, encoding: str, pages: int) -> bytes:
+    header = bytearray(magic.ljust(192 + machine.word, b"\0"))
+    header[32] = header[35] = ord("3" if machine.bits == 64 else '"')
+    header[37], header[70] = machine.order == "little", _ENCODINGS[encoding]
+    return bytes(header + machine.pack("IIW", HEADER_BYTES, PAGE_BYTES, pages)).ljust(HEADER_BYTES, b"\0")
+
+
+def _text_cells(values: list, encoding: str) -> list[bytes]:
     encoded = [(value or "").encode(encoding) for value in values]
     width = max(map(len, encoded)) + 8
     return [value.ljust(width) for value in encoded]
 
 
-def _subheaders(names, is_text, widths, record_count, on_first_page, compressed) -> list[bytes]:
-    sizes = bytearray(b"\xf7" * 4 + bytes(476))
-    for offset, value in {20: sum(widths), 24: record_count, 36: len(names), 60: on_first_page}.items():
-        struct.pack_into("<I", sizes, offset, value)
-
-    text = bytearray((bytes(12) + (rle_compression if compressed else b"")).ljust(48, b"\0"))
+def _column_subheaders(machine: Machine, names: list, is_text: list, widths: list, compressed: bool) -> list[bytes]:
+    text = (bytes(12) + (rle_compression if compressed else b"")).ljust(48, b"\0")
     pointers = attributes = b""
     for index, name in enumerate(names):
-        pointers += struct.pack("<4H", 0, len(text), len(name), 0)
-        attributes += struct.pack("<II2xBx", sum(widths[:index]), widths[index], 2 if is_text[index] else 1)
+        pointers += machine.pack("4H", 0, len(text), len(name), 0)
+        attributes += machine.pack("WI2xBx", sum(widths[:index]), widths[index], 2 if is_text[index] else 1)
         text += name.encode()
-    struct.pack_into("<H", text, 0, len(text))
     return [
-        bytes(sizes),
-        b"\xf6" * 4 + struct.pack("<I4x", len(names)),
-        b"\xfd\xff\xff\xff" + text,
-        b"\xff\xff\xff\xff" + bytes(8) + pointers + bytes(8),
-        b"\xfc\xff\xff\xff" + bytes(8) + attributes + bytes(8),
-        *[b"\xfe\xfb\xff\xff" + bytes(48)] * len(names),
+        machine.pack("3W", 0xF6F6F6F6, len(names), 0),
+        machine.pack("wH", -3, len(text)) + text[2:],
+        machine.pack("w8x", -1) + pointers + bytes(4 + machine.word),
+        machine.pack("w8x", -4) + attributes + bytes(4 + machine.word),
+        *[machine.pack("w56x", -1026)] * len(names),
     ]
 
 
-def _page(kind: int, subheaders: list[bytes], records: list[bytes], flags=(0, 0)) -> bytes:
-    page = bytearray(PAGE_BYTES)
-    struct.pack_into("<3H", page, 16, kind, len(subheaders) + len(records), len(subheaders))
-    end = PAGE_BYTES
-    for index, subheader in enumerate(subheaders):
-        end -= len(subheader)
-        page[end : end + len(subheader)] = subheader
-        struct.pack_into("<IIBB", page, 24 + 12 * index, end, len(subheader), *flags)
-    start = 24 + 12 * len(subheaders)
-    start += start % 8
-    content = b"".join(records)
-    assert start + len(content) <= end
-    page[start : start + len(content)] = content
-    return bytes(page)
+def _page(machine: Machine, kind: int, subheaders: list[bytes], records: list[bytes], flags=(0, 0)) -> bytes:
+    """Pointers and records fill a page from its start, and subheaders from its end."""
+    front = bytes(4 * machine.word) + machine.pack("3H2x", kind, len(subheaders) + len(records), len(subheaders))
+    back = b""
+    for subheader in subheaders:
+        back = subheader + back
+        front += machine.pack("WWBB", PAGE_BYTES - len(back), len(subheader), *flags) + bytes(machine.word - 2)
+    front += bytes(len(front) % 8) + b"".join(records)
+    return front + bytes(PAGE_BYTES - len(front) - len(back)) + back
 
 
 def _squeeze(record: bytes) -> bytes:

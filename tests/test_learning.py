@@ -134,6 +134,12 @@ def test_few_different_points_use_as_many_clusters_as_they_can(spark, values):
     assert {cluster for _, cluster in pairs} == set(range(min(len(values), 5)))
 
 
+def test_clusters_do_not_depend_on_the_order_of_the_points(spark):
+    points = spark.range(0, 300, 1, 3).selectExpr("id * id % 101 AS x", "id % 17 AS y", "1 AS weight")
+    shuffled = points.repartition(5).sortWithinPartitions(F.desc("y"))
+    assert_same_rows(assign_clusters(points, ["x", "y"], k=4), assign_clusters(shuffled, ["x", "y"], k=4))
+
+
 def test_city_fit_equals_least_squares(spark, medium_data):
     cities = table(medium_data, "city_arrival_rates").query("arrivals > 0").dropna()
     inputs = np.c_[np.ones(len(cities)), np.log(cities.total_population), cities.median_age, cities.foreign_born_share]

@@ -1,5 +1,6 @@
 """Reading and validating SAS files. The broken files here are made up for the tests."""
 
+import itertools
 import struct
 
 import pytest
@@ -13,7 +14,7 @@ from landfall.sources.sas import list_sas_files, read_sas
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.samples import frame
-from tests.sas_writer import HEADER_BYTES, PAGE_BYTES, sas_file
+from tests.sas_writer import HEADER_BYTES, PAGE_BYTES, Machine, sas_file
 
 ID_AND_PORT = StructType().add("cicid", DoubleType()).add("i94port", StringType())
 
@@ -31,7 +32,11 @@ def test_scan_equals_reading_each_file_whole(spark, request, data):
 
 @pytest.mark.parametrize("stored", [False, True], ids=["in a table", "in storage"])
 def test_files_cut_into_pages_give_every_record_once(spark, tmp_path, stored):
-    contents = {f"{layout} 100%.sas7bdat": numbered(700, layout=layout) for layout in ("plain", "mixed", "compressed")}
+    variants = itertools.product(("plain", "mixed", "compressed"), (32, 64), ("little", "big"))
+    contents = {
+        f"{layout} {bits} {order} 100%.sas7bdat": numbered(700, layout=layout, machine=Machine(bits, order))
+        for layout, bits, order in variants
+    }
     contents["trailing.sas7bdat"] = numbered(700) + b"after the last page"
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
@@ -43,7 +48,7 @@ def test_files_cut_into_pages_give_every_record_once(spark, tmp_path, stored):
     expected = [(name, float(n), f"P{n}" if n < 699 else "P" * 80) for name in contents for n in range(700)]
     assert_same_rows([row[:3] for row in found], expected)
     if stored:
-        assert len({task for name, _, _, task in found if name.startswith("plain")}) > 1
+        assert len({task for name, _, _, task in found if name.startswith("trailing")}) > 1
 
 
 def test_columns_are_matched_by_name_and_values_kept(spark):
