@@ -6,13 +6,13 @@ from landfall.estimates.admissions import AdmissionSketches
 from landfall.estimates.routes import heavy_routes
 from landfall.estimates.stays import stay_quantiles
 from landfall.sources.inputs import read_input
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import output_path
 from landfall.star import Star
 
 
 def approx_distinct_admissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store monthly sketches, and estimate each port's different admission numbers per month and to date."""
-    sketches = AdmissionSketches(spark, output or scratch_folder(spark, "sketches"))
+    sketches = AdmissionSketches(spark, output_path(spark, output, "admission_sketches"))
     sketches.add_months(read_input(spark, data_dir, "arrivals"))
     return sketches.estimates()
 

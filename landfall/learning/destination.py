@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landfall.learning.features import TEST_FROM
 from landfall.operators.grouping import count_by
-from landfall.sources.parquet import save_table
 from landfall.star.facts import NOT_GIVEN
 
 # A country's own favourite at a port must lead the runner-up by this many standard deviations of chance.
@@ -53,6 +52,8 @@ def impute(facts: DataFrame, model_path: str, test_from: date = TEST_FROM) -> Da
     Later facts that give a state are among those, and serve as the test.
     """
     teaches = f"arrival_date < DATE '{test_from}' AND State <> '{NOT_GIVEN}'"
-    model = save_table(train(facts.where(teaches)), model_path)
-    scored = score(facts.where(f"({teaches}) IS NOT TRUE"), model)
+    model = train(facts.where(teaches))
+    model.write.parquet(model_path)
+    saved = facts.sparkSession.read.schema(model.schema).parquet(model_path)
+    scored = score(facts.where(f"({teaches}) IS NOT TRUE"), saved)
     return scored.select("cicid", "iata_code", "arrival_date", "State", "predicted_state")

@@ -1,4 +1,7 @@
-"""The models, trained and applied on a data folder. Trained models are saved to ``output`` or to scratch space."""
+"""The models, trained and applied on a data folder.
+
+Trained models are saved under ``output``, or else in scratch space. A saved model is never replaced.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +15,26 @@ from landfall.learning import (
     stay_length,
     visa_purpose,
 )
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import output_path
 from landfall.star import Star
 
 
-def _model_path(spark: SparkSession, output: str | None) -> str:
-    return output or f"{scratch_folder(spark, 'model')}/model"
-
-
 def predict_visa_purpose(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the purpose of a trip from arrivals before October, and give its chances for the later ones."""
-    return visa_purpose.predict_later(Star.in_folder(spark, data_dir).facts, _model_path(spark, output))
+    facts = Star.in_folder(spark, data_dir).facts
+    return visa_purpose.predict_later(facts, output_path(spark, output, "visa_purpose_model"))
 
 
 def predict_stay_length(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the length of a stay from arrivals before October, and predict it for the later ones."""
-    return stay_length.predict_later(Star.in_folder(spark, data_dir).facts, _model_path(spark, output))
+    facts = Star.in_folder(spark, data_dir).facts
+    return stay_length.predict_later(facts, output_path(spark, output, "stay_length_model"))
 
 
 def impute_destination_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn destinations from arrivals before October, and predict the missing ones and the later ones."""
-    return destination.impute(Star.in_folder(spark, data_dir).facts, _model_path(spark, output))
+    facts = Star.in_folder(spark, data_dir).facts
+    return destination.impute(facts, output_path(spark, output, "destination_model"))
 
 
 def forecast_port_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def predict_later(facts: DataFrame, model_path: str, test_from: date = TEST_FROM
     model = train(facts.where(f"arrival_date < DATE '{test_from}'"))
     if model is None:
         return later.selectExpr(*shown, "double(NULL) AS predicted_days").where("false")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return score(later, model).select(*shown, "predicted_days")
 
 

@@ -11,7 +11,7 @@ from landfall.plans.refreshing import refresh_dimension
 from landfall.sources.delimited import AIRPORT_FILE, DEMOGRAPHICS_FILE, parse_lines
 from landfall.sources.inputs import Inputs, read_input
 from landfall.sources.parquet import save_table
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import output_path, scratch_folder
 from landfall.star import Star
 from landfall.star.airports import build_airports
 from landfall.star.cities import build_cities
@@ -21,14 +21,14 @@ from landfall.star.lake import ARRIVAL_TABLES, Lake
 
 def land_sas_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every readable SAS file, unchanged, in one Parquet dataset partitioned by month."""
-    landing = Landing(spark, output or scratch_folder(spark, "landing"))
+    landing = Landing(spark, output_path(spark, output, "landing"))
     landing.land(read_input(spark, data_dir, "sas_files"))
     return landing.records()
 
 
 def resume_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill a restart: stop a landing halfway, run it twice more, and count the records per file and month."""
-    path = output or scratch_folder(spark, "landing")
+    path = output_path(spark, output, "landing")
     files = read_input(spark, data_dir, "sas_files")
     first_run = Landing(spark, path).landing_batches(files, files_per_batch=max(files.count() // 2, 1))
     next(first_run, None)
@@ -45,7 +45,7 @@ def sas_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_month(spark: SparkSession, data_dir: str, output: str | None = None, month: int = 12) -> DataFrame:
     """Land the arrival records by month and read one month back without opening the others."""
-    landing = Landing(spark, output or scratch_folder(spark, "landing"))
+    landing = Landing(spark, output_path(spark, output, "landing"))
     landing.append(read_input(spark, data_dir, "arrivals"))
     return landing.read_month(month)
 
@@ -107,7 +107,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dated history of how each record's departure and destination were revised."""
     history = revisions.revision_history(read_input(spark, data_dir, "arrival_revisions"))
-    return save_table(history, output or scratch_folder(spark, "history"))
+    return save_table(history, output_path(spark, output, "revision_history"))
 
 
 def refresh_airport_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def refresh_city_dim(spark: SparkSession, data_dir: str, output: str | None = No
 def sorted_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the whole fact table in ascending order of record id."""
     star = Star.in_folder(spark, data_dir)
-    exported = exports.export_sorted(star.facts, output or scratch_folder(spark, "sorted"), sized_like=star.records)
+    exported = exports.export_sorted(star.facts, output_path(spark, output, "sorted_facts"), sized_like=star.records)
     # Spark scans files in no fixed order. The hash lets the sort split rows that share a position.
     return exported.orderBy("sort_position", F.hash(*exported.columns))
 

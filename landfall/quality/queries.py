@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.quality import checks, keys, links, profiles
 from landfall.sources.inputs import read_input
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import output_path
 from landfall.star import Star
 
 
@@ -26,7 +26,7 @@ def check_zero_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write sound and faulty facts as separate tables, and return the faulty ones with their reasons."""
     facts = Star.in_folder(spark, data_dir).facts
-    _, quarantined = checks.quarantine(facts, output or scratch_folder(spark, "validated"))
+    _, quarantined = checks.quarantine(facts, output_path(spark, output, "validated"))
     return quarantined
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.reports import cities, marts, origins, ports, stays
 from landfall.sources.inputs import read_input
 from landfall.sources.parquet import save_table
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import output_path
 from landfall.star import Star
 
 
@@ -135,14 +135,14 @@ def state_mode_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish arrival totals for every combination of origin, port, purpose and gender."""
     cube = marts.arrival_cube(Star.in_folder(spark, data_dir).immigrants)
-    return save_table(cube, output or scratch_folder(spark, "cube"))
+    return save_table(cube, output_path(spark, output, "arrival_cube"))
 
 
 def wide_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one flat table in which every arrival appears once, with its country, airport and city."""
     star = Star.in_folder(spark, data_dir)
     wide = marts.wide_arrivals(star.facts, star.countries, star.locations, star.cities_by_state)
-    return save_table(wide, output or scratch_folder(spark, "wide"))
+    return save_table(wide, output_path(spark, output, "wide_arrivals"))
 
 
 def frequent_arrival_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

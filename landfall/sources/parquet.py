@@ -80,13 +80,14 @@ class ParquetTable:
 
     def empty_partitions(self, values: DataFrame) -> None:
         """Replace the partitions with these values by no rows. Values without a partition are passed over."""
-        if values.isEmpty():
+        partitions = values.select(F.col(self.partition_by).cast("string")).collect()
+        if not partitions:
             return
         nothing = self.spark.createDataFrame([], self.schema).drop(self.partition_by).limit(0)
         with overriding(self.spark, many_folder_settings(self.spark)):
             table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
             overwrite = f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value) TABLE {{nothing}}"
-            for (value,) in values.select(F.col(self.partition_by).cast("string")).collect():
+            for (value,) in partitions:
                 self.spark.sql(overwrite, {"value": value}, table=table, nothing=nothing)
 
     def rewrite_partitions(self, rows: DataFrame, vacated: DataFrame | None = None) -> None:

@@ -28,6 +28,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job keeps the named result: in the folder ``output``, or else in scratch space.
+
+    A result always gets a folder of its own, so replacing it never touches what else ``output`` holds.
+    """
+    return f"{output or scratch_folder(spark, name)}/{name}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 

@@ -11,7 +11,7 @@ from landfall.plans.landing import Landing
 from landfall.plans.refreshing import refresh_dimension, refresh_month
 from landfall.plans.revisions import merge_revisions
 from landfall.quality.checks import quarantine
-from landfall.reports.queries import visa_purpose_by_port
+from landfall.reports.queries import arrival_cube, visa_purpose_by_port
 from landfall.sources.inputs import Inputs
 from landfall.sources.parquet import ParquetTable
 from landfall.star import Star
@@ -161,3 +161,19 @@ def test_every_fact_is_either_accepted_or_quarantined(spark, awkward_data, tmp_p
 
 def test_reports_on_a_folder_with_published_tables_need_no_raw_input(spark, lake):
     assert_same_rows(visa_purpose_by_port(spark, lake.root), [("AAA", "Pleasure", 2, 1.0), ("BBB", "Pleasure", 1, 1.0)])
+
+
+def test_a_result_replaces_only_its_own_folder(spark, lake, awkward_data):
+    published = files_below(lake.root)
+    for _ in range(2):
+        arrival_cube(spark, awkward_data, output=lake.root)
+    assert published < files_below(lake.root)
+
+
+def test_a_lookup_file_with_a_wrong_header_leaves_the_published_table_in_place(spark, lake, landing, tmp_path):
+    published = files_below(lake.root)
+    (tmp_path / "countries.csv").write_text("Country,I94CIT\nALDA,101\n")
+    inputs = Inputs(spark, {"arrivals": landing.path, "country_codes": f"{tmp_path}/countries.csv"})
+    with pytest.raises(Exception, match="header does not conform"):
+        building.build_lake(inputs, lake, ["immigrant"])
+    assert files_below(lake.root) == published
