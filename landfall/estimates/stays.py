@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.reports.stays import finished_stays
+from landfall.star.facts import finished_stays
 
 PERCENTS = (25, 50, 75, 90, 99)
 

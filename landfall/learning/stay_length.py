@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.learning.features import FITTING_STEPS, TEST_FROM, categories, with_vector
-from landfall.reports.stays import finished_stays
 from landfall.sources.scratch import materialize
-from landfall.star.facts import AGE
+from landfall.star.facts import AGE, finished_stays
 
 FEATURES = {"visa_class": "visa_type", "origin": "country_code", "mode": "i94model", "age_band": f"({AGE}) DIV 5"}
 LONGEST_STAY = 365

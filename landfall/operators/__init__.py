@@ -1,5 +1,5 @@
-"""DataFrame operators that know nothing about arrival records.
+"""General DataFrame operators. Apart from the ``queries`` module, they know nothing about arrival records.
 
 Each is written so that a key holding a large share of the rows is aggregated before the shuffle or split over many
-tasks. None forces a broadcast: Spark broadcasts a side after checking its size, and shuffles it otherwise.
+tasks. A broadcast is forced only for a table of bounded size; elsewhere Spark decides after checking the size.
 """

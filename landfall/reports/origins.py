@@ -7,7 +7,7 @@ from landfall.functions import month_start, whole_number
 from landfall.operators.cleaning import project
 from landfall.operators.grouping import count_by, fill_series, running, top_places, with_share
 from landfall.operators.similarity import cosine_pairs
-from landfall.reports.calendar import REPORTING_YEAR, arrived_in, calendar
+from landfall.reports.periods import REPORTING_YEAR, arrived_in, calendar
 from landfall.star.facts import AGE
 
 

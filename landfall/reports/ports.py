@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.grouping import count_by, fill_series, top_places, with_share
 from landfall.operators.proximity import within_distance
-from landfall.reports.calendar import REPORTING_YEAR, arrived_in, calendar
+from landfall.reports.periods import REPORTING_YEAR, arrived_in, calendar
 from landfall.star.facts import NOT_GIVEN
 
 _BY_KNOWN_AIRLINE = f"i94model = 1 AND iata_code IS NOT NULL AND airline <> '{NOT_GIVEN}'"

@@ -9,8 +9,8 @@ from landfall.functions import digits_date, month_start, sas_date, whole_number
 from landfall.operators.cleaning import project
 from landfall.operators.grouping import count_by, fill_series, running
 from landfall.operators.quantiles import histogram, nearest_rank
-from landfall.reports.calendar import REPORTING_YEAR, calendar
-from landfall.star.facts import NOT_GIVEN, STAY_DAYS
+from landfall.reports.periods import REPORTING_YEAR, calendar
+from landfall.star.facts import NOT_GIVEN, finished_stays
 
 YEAR_END = date(REPORTING_YEAR, 12, 31)
 DEPARTURES_KNOWN_UNTIL = date(REPORTING_YEAR + 1, 6, 30)
@@ -19,11 +19,6 @@ DEPARTURES_KNOWN_UNTIL = date(REPORTING_YEAR + 1, 6, 30)
 _IS_VISIT = "arrival_date IS NOT NULL AND (departure_date IS NULL OR departure_date >= arrival_date)"
 
 
-def finished_stays(facts: DataFrame) -> DataFrame:
-    """The facts with both dates in the right order, with their ``stay_days``."""
-    return facts.where("departure_date >= arrival_date").withColumn("stay_days", F.expr(STAY_DAYS))
-
-
 def stay_lengths(facts: DataFrame) -> DataFrame:
     """The mean, exact median, exact 90th percentile and longest of the stays per country and visa type."""
     keys = ["country_code", "visa_type"]

@@ -1,5 +1,6 @@
 """The command line, from SAS and CSV files on disk to answers."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -73,3 +74,8 @@ def test_a_named_query_runs_with_arguments_from_a_file(spark, small_data, tmp_pa
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(named_queries())

@@ -171,6 +171,32 @@ def test_segments_cover_all_arrivals_and_tell_purposes_apart(spark, medium_data)
     assert sizes.to_dict() == travellers.segment_id.value_counts().to_dict()
 
 
+def test_awkward_facts_are_all_scored_and_the_scores_make_sense(spark, awkward_data):
+    facts = table(awkward_data)
+    purposes = queries.predict_visa_purpose(spark, awkward_data).select(*visa_purpose.CHANCES).toPandas()
+    assert len(purposes) == len(split(facts.query("visa in (1, 2, 3)"))[1])
+    assert (purposes > 0).all(axis=None) and np.allclose(purposes.sum(axis=1), 1)
+
+    assert queries.predict_stay_length(spark, awkward_data).toPandas().predicted_days.between(0, 365).all()
+    known_states = split(facts[facts.State != "NA"])[0].State
+    states = queries.impute_destination_state(spark, awkward_data).toPandas().predicted_state
+    assert len(states) == len(facts) - len(known_states) and states.isin(known_states).all()
+
+    assert queries.traveller_segments(spark, awkward_data).dropna(subset=["segment"]).count() == len(facts)
+    assert queries.unusual_arrivals(spark, awkward_data).dropna(subset=["score", "surprise"]).count() == len(facts)
+
+
+@pytest.mark.parametrize("predict", [visa_purpose.predict_later, stay_length.predict_later, destination.impute])
+def test_later_facts_do_not_change_a_model(spark, tmp_path, predict):
+    earlier = [arrival(n, i94visa=1.0 + n % 3, i94cit=n % 4, depdate=day_count("2016-02-01") + n) for n in range(20)]
+    contrary = [arrival(100 + n, i94visa=3.0, i94addr="ZZ", **LATER) for n in range(50)]
+    alone, among_others = (
+        predict(build_facts(frame(spark, "arrivals", [*earlier, arrival(99, **LATER), *later])), f"{tmp_path}/{name}")
+        for name, later in (("alone", []), ("among others", contrary))
+    )
+    assert_same_rows(among_others.where("cicid = 99"), alone)
+
+
 def test_planted_entry_errors_are_among_the_most_unusual(spark, medium_data):
     arrivals = read_input(spark, medium_data, "arrivals")
     usual = table(medium_data).query("visa == 2").mode().iloc[0]
