@@ -22,10 +22,10 @@ def refresh_month(
 ) -> None:
     """Replace one month of the landing dataset by the delivery's records of it, and update the published arrivals.
 
-    Without a delivery, the month is taken as it has been landed. The lake must have been built from this landing
-    dataset. The result then equals a fresh build, but usually only the rows that are new get appended. Both tables
-    are rebuilt if the delivery withdraws records that the month had before, or if an earlier refresh was stopped.
-    Airports and cities are not touched.
+    Without a delivery, the month is taken as it has been landed, together with the landed records that name no month.
+    The lake must have been up to date with the other months. The result then equals a fresh build, but usually only
+    the rows that are new get appended. Both tables are rebuilt if the delivery withdraws records that the month had
+    before, or if an earlier refresh was stopped. Airports and cities are not touched.
     """
     delivered = None if delivery is None else delivery.where(F.col("i94mon") == month)
     if delivered is not None and delivered.isEmpty():
@@ -42,7 +42,9 @@ def refresh_month(
         if rebuild:
             publish_arrivals(landing.records(), country_codes, lake)
         else:
-            records = clean_records(landing.read_month(month))
+            in_month = F.col("i94mon") == month
+            fresh = in_month | F.isnull("i94mon") if delivered is None else in_month
+            records = clean_records(landing.records().where(fresh))
             lake.extend({"immigration": records, "immigrant": immigrant_rows(records, country_codes)})
         for entry in stopped:
             journal.settle(entry)

@@ -93,9 +93,10 @@ def test_a_new_month_only_appends_and_a_repeat_changes_nothing(spark, landing, l
 
 
 def test_a_month_that_was_landed_already_is_refreshed_from_the_landing_dataset(spark, landing, lake, countries):
-    landing.append(frame(spark, "arrivals", DECEMBER))
+    landed = [*DECEMBER, arrival(6, i94mon=None)]
+    landing.append(frame(spark, "arrivals", landed))
     refresh_month(None, 12, countries, landing, lake)
-    assert_built_from(lake, EARLIER + DECEMBER, countries)
+    assert_built_from(lake, EARLIER + landed, countries)
 
 
 def test_records_that_a_new_delivery_withdraws_leave_the_lake(spark, landing, lake, countries):
