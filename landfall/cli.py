@@ -38,6 +38,7 @@ _OPTIONS = {
     "--country-codes": {"help": "the country lookup"},
     "--tables": {"nargs": "+", "choices": TABLES, "default": TABLES, "help": "the tables to publish (default: all)"},
     "--unpartitioned": {"nargs": "+", "choices": ("airport", "city"), "default": (), "help": "tables kept as one file"},
+    "--check": {"action": "store_true", "help": "afterwards log the quality checks of the facts"},
     "--again": {"action": "store_true", "help": "also land files that have been landed before"},
     "--retry-unreadable": {"action": "store_true", "help": "try files again that were unreadable before"},
     "--month": {"type": int, "required": True, "choices": range(1, 13), "metavar": "1..12"},
@@ -101,7 +102,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star from the raw inputs and publish it. Lookups are CSV unless named *.parquet."""
-    building.build_lake(_inputs(spark, args), _lake(spark, args), args.tables)
+    build = building.publish_and_check if args.check else building.build_lake
+    build(_inputs(spark, args), _lake(spark, args), args.tables)
 
 
 def _land_and_build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +158,7 @@ _COMMANDS = {
     "land": (_land, "--files --landing --again --retry-unreadable"),
     "watch": (_watch, "--folder --landing --checkpoint --interval"),
     "compact": (_compact, "--landing --months --save"),
-    "build": (_build, f"--arrivals {_LOOKUPS} --country-codes --lake --tables --unpartitioned"),
+    "build": (_build, f"--arrivals {_LOOKUPS} --country-codes --lake --tables --unpartitioned --check"),
     "land-and-build": (_land_and_build, "--files --country-codes --landing --lake"),
     "refresh-month": (_refresh_month, "--month --arrivals --country-codes --landing --lake --save"),
     "refresh-dimension": (_refresh_dimension, f"dimension {_LOOKUPS} --lake --unpartitioned --save"),

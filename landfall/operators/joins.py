@@ -11,8 +11,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
     A small summary is broadcast once Spark has seen its size. Otherwise both sides are shuffled and Spark splits hot
     keys, but not if the step before or after the join groups by the same key and so shares its shuffle. A null-safe
-    join shuffles on keys of its own, which keeps the split possible wherever the join is used.
+    join shuffles on keys of its own, which only another such join on the same keys, right next to it, would share.
     """
     theirs = {key: f"summary_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(summary.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def distinct_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct rows that have one of the keys.
+
+    Where the keys are few enough to broadcast, Spark filters first and deduplicates only what is left. Otherwise it
+    deduplicates first, so that no task is sent a heap of copies; those compress too well to be noticed as skew.
+    """
+    return attach(rows.distinct(), keys, keys.columns, "left_semi")

@@ -101,7 +101,7 @@ def upsert_traveller_revisions(spark: SparkSession, data_dir: str, output: str |
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: per month, the records that revisions would insert, leave alone or change by column."""
     star = Star.in_folder(spark, data_dir)
-    return revisions.revision_impact(star.records, star.inputs.read("arrival_revisions"))
+    return revisions.revision_impact(star.facts, star.inputs.read("arrival_revisions"))
 
 
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import names_where
 from landfall.operators.grouping import count_by
-from landfall.operators.joins import attach
+from landfall.operators.joins import distinct_with_keys
 from landfall.sources.scratch import materialize
 
 
@@ -20,8 +20,7 @@ def duplicate_keys(records: DataFrame, key: str = "cicid") -> DataFrame:
     others = [name for name in records.columns if name != key]
     disagree = {name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in others}
     return (
-        attach(records, materialize(repeated, "keys"), [key])
-        .distinct()
+        distinct_with_keys(records, materialize(repeated, "keys"))
         .groupBy(key)
         .agg(F.expr("count(*) AS facts"), names_where(disagree).alias("differing_columns"))
         .where("facts > 1")

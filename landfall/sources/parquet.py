@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.text import is_among
+from landfall.operators.joins import distinct_with_keys
 from landfall.session import overriding
 from landfall.sources.filesystem import Location
 from landfall.sources.journal import READY, Journal
@@ -104,14 +105,14 @@ class ParquetTable:
             self._apply(entry)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows that have one of these keys, whichever partitions they lie in, and add ``rows``.
+        """Take out the stored rows with one of these non-null keys, whichever partitions they lie in, and add ``rows``.
 
         Only partitions that lose or gain a row are rewritten. Repeating the call changes nothing.
         """
         self.recover()
         stored, rows = self.read(), rows.select(self.schema.names)
-        affected = stored.join(keys, keys.columns, "left_semi").unionByName(rows)
-        with saved_briefly(affected.select(self.partition_by).distinct(), "touched") as touched:
+        losing = distinct_with_keys(stored.select(self.partition_by, *keys.columns), keys).select(self.partition_by)
+        with saved_briefly(losing.union(rows.select(self.partition_by)).distinct(), "touched") as touched:
             kept = stored.where(among_values_of(touched, self.partition_by)).join(keys, keys.columns, "left_anti")
             self.rewrite_partitions(kept.unionByName(rows), vacated=touched)
 

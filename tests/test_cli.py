@@ -44,7 +44,7 @@ def test_a_lake_is_landed_built_and_maintained_from_files(spark, tmp_path, capsy
     assert spark.read.parquet(str(landing)).count() == 3
 
     run("compact", landing=landing)
-    run("build", arrivals=landing, lake=lake, **lookups)
+    run("build", "--check", arrivals=landing, lake=lake, **lookups)
     samples.deliver(tmp_path, "arrivals", [arrival(3, i94mon=3)])
     delivery = tmp_path / "arrivals.parquet"
     run("refresh-month", month=3, arrivals=delivery, country_codes=lookups["country_codes"], landing=landing, lake=lake)
@@ -63,6 +63,17 @@ def test_a_lake_is_landed_built_and_maintained_from_files(spark, tmp_path, capsy
     assert "|key_not_null|1|false|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_doubled_landing_does_not_double_the_lake(spark, tmp_path):
+    file, landing, countries = tmp_path / "jan.sas7bdat", tmp_path / "landing", tmp_path / "countries.csv"
+    file.write_bytes(sas_file_of([arrival(1), arrival(2)]))
+    countries.write_text("I94CIT,Country\n101,ALDA\n")
+    for _ in range(2):
+        run("land", "--again", files=file, landing=landing)
+    run("land-and-build", files=file, landing=landing, country_codes=countries, lake=tmp_path / "lake")
+    assert spark.read.parquet(str(landing)).count() == 4
+    assert spark.read.parquet(f"{tmp_path}/lake/immigrant").count() == 2
+
+
 def test_a_named_query_runs_with_arguments_from_a_file(spark, small_data, tmp_path, capsys):
     (tmp_path / "local.args").write_text(f"--data={small_data}\n")
     main(["run", "fact_quality_checks", f"@{tmp_path}/local.args"])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from landfall.operators.grouping import count_by, first_per_key
-from landfall.operators.joins import attach
+from landfall.operators.joins import attach, distinct_with_keys
 from landfall.operators.queries import records_by_id
 from landfall.quality.checks import check_facts
 from landfall.session import overriding
@@ -61,6 +61,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, skewed, capsys):
         assert "skew=true" in final_plan(attach(skewed, count_by(skewed, "key"), ["key"]), capsys)
 
 
+def test_rows_are_filtered_by_few_keys_before_the_shuffle_and_by_many_after_losing_their_copies(spark, skewed, capsys):
+    keys = spark.range(5).toDF("key")
+    few = final_plan(distinct_with_keys(skewed, keys), capsys)
+    assert few.rindex("HashAggregate") < few.index("BroadcastHashJoin")
+    with overriding(spark, MINIATURE):
+        many = final_plan(distinct_with_keys(skewed, keys), capsys)
+    assert many.index("SortMergeJoin") < many.index("HashAggregate")
+
+
 def test_first_rows_are_picked_before_the_shuffle(skewed, capsys):
     plan = final_plan(first_per_key(skewed, "key", ["payload"]), capsys)
     assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")

@@ -92,3 +92,12 @@ def test_the_landing_dataset_can_be_streamed_with_its_months(spark, tmp_path):
     landing.append(samples.frame(spark, "arrivals", [samples.arrival(1), samples.arrival(None, i94mon=2.0)]))
     counts = queries.stream_quality_monitor(spark, str(tmp_path))
     assert_same_rows(counts, [(1.0, 1, 0, 0, 0, 0), (2.0, 1, 1, 0, 0, 0)])
+
+
+def test_an_older_revision_that_comes_later_loses_and_one_without_an_id_is_set_aside(spark, tmp_path):
+    unkeyed = samples.revision(3, "2016-03-01", None)
+    for late in (samples.revision(1, "2016-03-02", 7, i94port="NEW"), samples.revision(2, "2016-03-01", 7)):
+        samples.deliver(tmp_path, "arrival_revisions", [late, unkeyed])
+        latest = queries.stream_latest_revision(spark, str(tmp_path), f"{tmp_path}/output")
+    assert latest.select("revision_id", "iata_code").collect() == [(1, "NEW")]
+    assert spark.read.parquet(f"{tmp_path}/output/unkeyed_revisions").select("revision_id").collect() == [(3,)]
