@@ -1,48 +1,39 @@
 """Connected components of an undirected graph."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.scratch import materialize
-
-# The function that finishes the graph travels with its task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# About 16 MB of edges.
-EDGES_PER_TASK = 1_000_000
+from landfall.sources.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that the bigint columns ``a`` and ``b`` link to another node.
 
     A component is named after an arbitrary one of its nodes. The method is local contraction (Lacki, Mirrokni and
-    Wlodarczyk, 2018): every node picks the neighbour with the lowest hash, and nodes with the same pick merge. Each
-    pass removes a constant share of the nodes, so chains of any length take a logarithmic number of passes, and a
-    hub's neighbours are only ever aggregated. Once ``edges_per_task`` edges or fewer are left, one task finishes.
+    Wlodarczyk, 2018): every node picks the node with the lowest hash within two steps, and nodes with the same pick
+    merge, until no edge is left. A star takes one pass and a chain a logarithmic number of them. A hub's neighbours
+    are only ever aggregated or joined, never gathered.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b"), "edges")
-    merges = []
-    while edges.count() > edges_per_task:
-        merges.append(materialize(_pick_neighbours(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+    with Workspace("contraction") as work:
+        edges = work.save(edges.select("a", "b").where("a <> b"))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(work.save(_pick_within_two_steps(edges, seed=len(merges))))
+            edges = work.replace(edges, _contract(edges, merges[-1]))
 
-    components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
-    for merge in reversed(merges):
-        traced = merge.join(components.withColumnRenamed("node", "merged"), "merged", "left")
-        components = materialize(traced.selectExpr("node", "coalesce(component, merged) AS component"), "components")
-    return components
+        components = (merges.pop() if merges else edges).toDF("node", "component")
+        for merge in reversed(merges):
+            traced = merge.join(components.withColumnRenamed("node", "merged"), "merged", "left")
+            components = traced.selectExpr("node", "coalesce(component, merged) AS component")
+        return materialize(components, "components")
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", lower)
-    return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS merged"))
+def _pick_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    lowest = F.expr(f"min_by(merged, xxhash64({seed}, merged)) AS merged")
+    steps = edges.selectExpr("inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))")
+    lower = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS merged"
+    nearby = steps.selectExpr("neighbour", lower).groupBy("neighbour").agg(lowest)
+    return steps.join(nearby, "neighbour").groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -53,19 +44,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of every edge under the smaller one and flatten the trees, until no edge spans two."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-    a, b = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (spanning := root[a] != root[b]).any():
-        a, b = root[a[spanning]], root[b[spanning]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := root[root], root):
-            root = above
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

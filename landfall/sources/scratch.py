@@ -45,14 +45,47 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _save(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Workspace:
+    """The intermediate tables of one job. Each is removed when it is released, or else when the block ends."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._tables: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._tables)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table belongs to this workspace."""
+        folder = _new_folder(rows.sparkSession, self._label)
+        try:
+            table = _save(rows, folder.path)
+        except Exception:
+            folder.remove()
+            raise
+        self._tables[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save rows that were computed from a saved table, and release that table."""
+        successor = self.save(rows)
+        self.release(table)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove saved tables that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).remove()
+
+
 @contextmanager
 def saved_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a stream that runs for months leaves nothing behind."""
-    folder = _new_folder(rows.sparkSession, label)
-    try:
-        yield _save(rows, folder.path)
-    finally:
-        folder.remove()
+    with Workspace(label) as work:
+        yield work.save(rows)
 
 
 def _new_folder(spark: SparkSession, label: str) -> NewFolder:
@@ -60,5 +93,5 @@ def _new_folder(spark: SparkSession, label: str) -> NewFolder:
 
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="append")
+    rows.write.parquet(path, mode="append", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

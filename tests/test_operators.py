@@ -22,15 +22,14 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 60, 10**6])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(1)
     edges = [(node, node + 1) for node in range(120)] + [(-5, node) for node in range(1000, 1200)]
     edges += [(chance.randrange(2000, 2150), chance.randrange(2000, 2150)) for _ in range(90)] + [(7, 7), (9999, 9999)]
 
     found = defaultdict(set)
     graph = spark.createDataFrame(edges, "a long, b long")
-    for node, component in connected_components(graph, edges_per_task).collect():
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == brute_force.components(edges)
     assert all(component in nodes for component, nodes in found.items())
