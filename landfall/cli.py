@@ -3,14 +3,12 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import landfall
 from landfall.operators.changes import count_around
 from landfall.plans import building, refreshing, revisions
 from landfall.plans.catalog import catalog_files
@@ -53,14 +51,14 @@ _OPTIONS = {
     "query": {"help": "a name from the list command"},
 }
 _LOOKUPS = "--airports --city-demographics --iata-cities"
+_QUERY_PACKAGES = "estimates functions graphs learning operators plans quality reports sources star streaming".split()
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module, by name."""
-    packages = [found.name for found in pkgutil.iter_modules(landfall.__path__, "landfall.") if found.ispkg]
+    """The public functions of the lake's ``queries`` modules, by name."""
     return {
         name: function
-        for module in (import_module(f"{package}.queries") for package in packages)
+        for module in (import_module(f"landfall.{package}.queries") for package in _QUERY_PACKAGES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
