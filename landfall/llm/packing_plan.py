@@ -5,10 +5,12 @@ gap exactly. A combination is used as often as the counts allow. Pieces that not
 The work depends on the capacity alone, not on the number of pieces.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+_MOST_PIECES = 3
+
 
 class Pattern(NamedTuple):
     """``repeats`` sequences, each holding as many pieces of every length as ``lengths`` counts."""
@@ -18,67 +20,83 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use each piece exactly once. ``counts`` gives the number of pieces by length."""
+    """Patterns that use each piece exactly once. ``counts`` gives the number of pieces by length.
+
+    Where short pieces are scarce, spending two or three of them beside a long piece strands the middling ones. So the
+    plan is made both with and without that, and the one with fewer sequences is kept.
+    """
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    available = Counter(counts)
+    plans = (_plan(Counter(counts), capacity, beside_long) for beside_long in (_MOST_PIECES, 1))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _plan(available: Counter, capacity: int, beside_long: int) -> list[Pattern]:
+    """A piece of over half the capacity needs a sequence of its own anyway, so the gaps beside those are filled first."""
     index = _Complements(available, capacity)
-    patterns = []
-    for length in sorted(counts, reverse=True):
-        while available[length] and (lengths := index.complete(length)):
-            repeats = min(available[used] // times for used, times in lengths.items())
-            available.subtract({used: times * repeats for used, times in lengths.items()})
-            patterns.append(Pattern(lengths, repeats))
-    return patterns + _best_fit(+available, capacity)
+    long = [length for length in available if 2 * length > capacity]
+    patterns = index.fill(long, beside_long)
+    opened = [Pattern(Counter([length]), available.pop(length)) for length in sorted(long) if available[length]]
+    patterns += _best_fit(opened, available, capacity)
+    patterns += index.fill(available, _MOST_PIECES)
+    return patterns + _best_fit([Pattern(Counter(), available.total())], available, capacity)
 
 
 class _Complements:
     """Hash indexes from a gap to the single lengths, pairs and triples that add up to it.
 
-    A triple is kept as its shortest length, whose complement the pair index holds. The most even combinations come
+    A combination is kept as its shortest length; the index for one piece fewer holds the rest. The most even ones come
     first, which saves short pieces for the gaps that only they can fill.
     """
 
     def __init__(self, available: Counter, capacity: int):
         self._available, self._capacity = available, capacity
         lengths = sorted(available, reverse=True)
-        self._pairs, self._triples = defaultdict(list), defaultdict(list)
-        for gap in range(capacity):
-            self._pairs[gap] = [short for short in lengths if 2 * short <= gap and available[gap - short]]
-            self._triples[gap] = [short for short in lengths if 3 * short <= gap and self._pairs[gap - short]]
-
-    def complete(self, length: int) -> Counter | None:
-        """The lengths of a full sequence with a piece of this length, if that many pieces are still available."""
-        gap = self._capacity - length
-        if gap == 0:
-            return Counter([length])
-        found = self._if_available(length, gap) or self._with_pair(gap, length)
-        for short in () if found else self._triples[gap]:
-            if self._available[short] and (found := self._with_pair(gap - short, length, short)):
-                break
-        return found
-
-    def _with_pair(self, gap: int, *chosen: int) -> Counter | None:
-        left = self._available
-        self._pairs[gap] = [short for short in self._pairs[gap] if left[short] and left[gap - short]]
-        return next(filter(None, (self._if_available(*chosen, short, gap - short) for short in self._pairs[gap])), None)
-
-    def _if_available(self, *lengths: int) -> Counter | None:
-        needed = Counter(lengths)
-        return needed if all(self._available[length] >= times for length, times in needed.items()) else None
-
-
-def _best_fit(counts: Counter, capacity: int) -> list[Pattern]:
-    """Best fit decreasing, with all sequences that hold the same lengths handled as one."""
-    by_gap = defaultdict(list, {capacity: [Pattern(Counter(), counts.total())]})
-    for length, count in sorted(counts.items(), reverse=True):
-        while count:
-            gap = next(gap for gap in range(length, capacity + 1) if by_gap[gap])
+        self._by_sum = {0: {0: [0]}}
+        for pieces in range(1, _MOST_PIECES + 1):
+            rest = self._by_sum[pieces - 1]
+            self._by_sum[pieces] = {
+                gap: [short for short in lengths if pieces * short <= gap and rest.get(gap - short)]
+                for gap in range(capacity)
+            }
+
+    def fill(self, openers: Iterable[int], most_pieces: int) -> list[Pattern]:
+        """Complete these lengths, longest first, with as few further pieces as possible, and use all of them up."""
+        patterns, left = [], self._available
+        for length in sorted(openers, reverse=True):
+            for pieces in range(most_pieces + 1):
+                for others in self._combinations(self._capacity - length, pieces) if left[length] else ():
+                    lengths = Counter([length, *others])
+                    if repeats := min(left[used] // times for used, times in lengths.items()):
+                        left.subtract({used: times * repeats for used, times in lengths.items()})
+                        patterns.append(Pattern(lengths, repeats))
+                    if not left[length]:
+                        break
+        return patterns
+
+    def _combinations(self, gap: int, pieces: int) -> Iterator[tuple[int, ...]]:
+        """The ways to fill a gap with that many pieces, of lengths that are not used up."""
+        if pieces == 0:
+            yield from [()] if gap == 0 else []
+            return
+        shortest, fewer = self._by_sum[pieces].get(gap, []), self._by_sum[pieces - 1]
+        shortest[:] = [short for short in shortest if self._available[short] and fewer[gap - short]]
+        for short in shortest:
+            yield from ((short, *rest) for rest in self._combinations(gap - short, pieces - 1))
+
+
+def _best_fit(opened: list[Pattern], available: Counter, capacity: int) -> list[Pattern]:
+    """Put pieces, longest first, in the tightest gap that holds them. Equal sequences are handled as one."""
+    by_gap = [[] for _ in range(capacity + 1)]
+    for pattern in opened:
+        by_gap[capacity - sum(pattern.lengths.elements())].append(pattern)
+    for length in sorted(available, reverse=True):
+        while available[length] and (gap := next((gap for gap in range(length, capacity + 1) if by_gap[gap]), 0)):
             lengths, repeats = by_gap[gap].pop()
-            times = min(gap // length, count)
-            filled = min(repeats, count // times)
+            times = min(gap // length, available[length])
+            filled = min(repeats, available[length] // times)
             if filled < repeats:
                 by_gap[gap].append(Pattern(lengths, repeats - filled))
             by_gap[gap - times * length].append(Pattern(lengths + Counter({length: times}), filled))
-            count -= times * filled
-    return [pattern for gap in range(capacity) for pattern in by_gap[gap]]
+            available[length] -= times * filled
+    return [pattern for patterns in by_gap[:capacity] for pattern in patterns]
