@@ -120,7 +120,7 @@ KINDS = {
         [
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
             r"\+1(?:[ .-]?\d){10}",
-            r"\+[2-9](?:[ ()-]{0,2}\d){7,14}",
+            r"\+[2-9](?:[ ()-]{0,2}\d){7,14}(?![-/]\d)",
         ],
         _phone,
     ),
