@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import attach
 from landfall.sources.scratch import Workspace, materialize
 
 
@@ -33,7 +34,7 @@ def _pick_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
     steps = edges.selectExpr("inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))")
     lower = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS merged"
     nearby = steps.selectExpr("neighbour", lower).groupBy("neighbour").agg(lowest)
-    return steps.join(nearby, "neighbour").groupBy("node").agg(lowest)
+    return attach(steps, nearby, ["neighbour"]).groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
