@@ -1,24 +1,16 @@
 """Weighted PageRank."""
 
-import math
-import sys
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import attach
-from landfall.sources.scratch import materialize
-
-# The function that ranks a small graph travels with its task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from landfall.sources.scratch import Workspace, materialize
 
 EDGES_PER_TASK = 1_000_000
-_STEPS_PER_SAVE = 4
+_STEPS_PER_ROUND = 8
 
 
 def pagerank(
@@ -27,41 +19,60 @@ def pagerank(
     """The ``score`` of every ``node`` of a graph with text ``source`` and ``target`` and a positive ``weight``.
 
     Jumps, and steps from a node without edges, land on all nodes alike. The scores are then proportional to the
-    solution of ``visits = 1 + damping * (visits flowing in)``, which needs no global sum between steps. Every step
-    shrinks the error by the damping factor, which fixes the number of steps for a total error of ``tolerance``.
+    solution of ``visits = 1 + damping * (visits flowing in)``. What an estimate leaves of that equation, its residual,
+    is pushed along the edges for a few steps, and the mix of those steps that leaves the least is added to it
+    (restarted GMRES). This goes on until the residual bounds the total error by ``tolerance``.
 
-    Each step is a join and a sum, unless the graph has at most ``edges_per_task`` edges: then one task takes them all.
+    Each step is a join and a sum. The edges are shuffled once, a hub's in parts of ``edges_per_task``.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    edges = materialize(edges.select("source", "target", "weight"), "edges")
-    if edges.count() <= edges_per_task:
-        rank = partial(_rank_in_task, damping=damping, steps=steps)
-        return edges.coalesce(1).mapInPandas(rank, "node string, score double")
+    with Workspace("pagerank") as work:
+        edges = work.save(edges.select("source", "target", "weight"))
+        ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        parts = F.expr(f"count(weight) DIV {edges_per_task} + 1 AS parts")
+        nodes = work.save(ends.groupBy("node").agg(F.expr("sum(weight) AS outgoing"), parts))
+        flows = attach(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+            "node", "pmod(xxhash64(target), parts) AS part", "target", f"{damping}D * weight / outgoing AS flow"
+        )
+        tasks = edges.count() // edges_per_task + edges.sparkSession.sparkContext.defaultParallelism
+        flows = flows.repartition(tasks, "node", "part").persist()
+        try:
+            state = work.save(nodes.selectExpr("node", "parts", "0D AS visits", "1D AS step_0"))
+            estimate, total, residual = state, 0.0, 1.0
+            while 2 * residual > tolerance * (1 - damping) * total:
+                for step in range(_STEPS_PER_ROUND):
+                    estimate = state = work.replace(state, _push(estimate, flows, step))
+                estimate, total, residual = _best_mix(state)
+        finally:
+            flows.unpersist()
+        return materialize(estimate.select("node", (F.col("visits") / total).alias("score")), "scores")
+
+
+def _push(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
+    """The state with one more column: what reaches each node when the last one takes a step along the edges."""
+    senders = state.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", f"step_{step} AS sent")
+    arriving = flows.join(senders, ["node", "part"]).selectExpr("target AS node", f"flow * sent AS step_{step + 1}")
+    both = state.unionByName(arriving, allowMissingColumns=True)
+    return both.groupBy("node").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:]))
 
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    flow = f"{damping}D * weight / outgoing AS flow"
-    flows = materialize(attach(edges, outgoing, ["source"]).selectExpr("source AS node", "target", flow), "flows")
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    visits = jumps = materialize(nodes.withColumn("visits", F.lit(1.0)), "jumps")
-    for remaining in reversed(range(steps)):
-        arriving = attach(flows, visits, ["node"]).selectExpr("target AS node", "flow * visits AS visits")
-        visits = arriving.union(jumps).groupBy("node").agg(F.expr("sum(visits) AS visits"))
-        if remaining % _STEPS_PER_SAVE == 0:
-            visits = materialize(visits, "visits")
-    (total,) = visits.agg(F.sum("visits")).first()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
 
+def _best_mix(state: DataFrame) -> tuple[DataFrame, float, float]:
+    """The next estimate, the sum of its visits and that of its absolute residuals.
+
+    Adding every step once is the power method. It is the fallback, so no round gains less than that.
+    """
+    steps = range(_STEPS_PER_ROUND)
+    columns = [*(f"(step_{step} - step_{step + 1})" for step in steps), "step_0"]
+    products = state.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in columns[:-1] for b in columns)).first()
+    products = np.reshape(products, (len(steps), -1))
+    mixes = [np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=1e-14)[0].tolist(), [1.0] * len(steps)]
+
+    def weighted(mix: Sequence[float], terms: Sequence[str]) -> str:
+        return " + ".join(f"{share!r}D * {term}" for share, term in zip(mix, terms))
 
-def _rank_in_task(frames: Iterator[pd.DataFrame], damping: float, steps: int) -> Iterator[pd.DataFrame]:
-    frames = list(frames)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    numbered, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]))
-    source, target = numbered.reshape(2, -1)
-    weight = edges["weight"].to_numpy(float)
-    flow = damping * weight / np.bincount(source, weight)[source]
-    visits = np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, flow * visits[source], len(nodes))
-    yield pd.DataFrame({"node": nodes, "score": visits / visits.sum()})
+    visits = [f"visits + ({weighted(mix, [f'step_{step}' for step in steps])})" for mix in mixes]
+    residuals = [f"step_0 - ({weighted(mix, columns)})" for mix in mixes]
+    measures = [*visits, *(f"abs({residual})" for residual in residuals)]
+    totals, left = np.reshape(state.selectExpr(*(f"coalesce(sum({value}), 0)" for value in measures)).first(), (2, -1))
+    best = left.argmin()
+    estimate = state.selectExpr("node", "parts", f"{visits[best]} AS visits", f"{residuals[best]} AS step_0")
+    return estimate, float(totals[best]), float(left[best])

@@ -35,9 +35,10 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
-@pytest.mark.parametrize(("damping", "tolerance", "edges_per_task"), [(0.85, 1e-12, 100), (0.3, 1e-4, 0)])
-def test_pagerank_solves_the_walk_with_dead_ends_and_islands(spark, damping, tolerance, edges_per_task):
+@pytest.mark.parametrize(("damping", "tolerance", "edges_per_task"), [(0.85, 1e-12, 1000), (0.3, 1e-4, 20)])
+def test_pagerank_solves_the_walk_with_dead_ends_islands_a_chain_and_a_hub(spark, damping, tolerance, edges_per_task):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 9), ("c", "dead end", 1), ("x", "y", 5)]
+    edges += [(f"link {n}", f"link {n + 1}", 1) for n in range(15)] + [("hub", f"spoke {n}", n) for n in range(1, 70)]
     graph = spark.createDataFrame(edges, "source string, target string, weight long")
     scores = dict(pagerank(graph, damping, tolerance, edges_per_task).collect())
     assert scores == pytest.approx(brute_force.pagerank(edges, damping), abs=tolerance)
