@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.numbers import integer_text
+
 SAS_EPOCH = date(1960, 1, 1)
 FIRST_DAY_COUNT = (date.min - SAS_EPOCH).days
 LAST_DAY_COUNT = (date.max - SAS_EPOCH).days
@@ -18,9 +20,15 @@ def sas_date(days: str) -> Column:
     )
 
 
+def day_count_from_text(text: str) -> Column:
+    """A day count that was exported as integer text, as a double. Exactly the word ``null`` stands for day zero."""
+    return F.when(F.expr(text) == "null", 0).otherwise(integer_text(text)).cast("double")
+
+
 def sas_date_from_text(text: str) -> Column:
-    """:func:`sas_date` for day counts exported as text, where the word ``null`` stands for day zero."""
-    return sas_date(f"if({text} = 'null', 0, try_cast({text} AS BIGINT))")
+    """The date of a :func:`day_count_from_text`; null for any other text, such as ``20545.0``."""
+    days = day_count_from_text(text)
+    return F.when(days.between(FIRST_DAY_COUNT, LAST_DAY_COUNT), F.date_add(F.lit(SAS_EPOCH), days.cast("int")))
 
 
 def digits_date(text: str, layout: str) -> Column:

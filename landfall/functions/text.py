@@ -23,7 +23,7 @@ def split_piece(text: str, index: int, separator: str = ",") -> Column:
     return F.get(F.split(F.expr(text), re.escape(separator)), index)
 
 
-def decode(code: str, labels: Mapping[float | str, str], default: str | None = None) -> Column:
+def decode(code: str, labels: Mapping[float | str, float | str], default: str | None = None) -> Column:
     """The label of a code; ``default`` for null and for codes without one."""
     value, label = F.expr(code), F.lit(default)
     for known, text in reversed(labels.items()):

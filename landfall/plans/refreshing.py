@@ -9,7 +9,7 @@ from landfall.operators.changes import compare_rows
 from landfall.plans.building import publish_arrivals
 from landfall.plans.landing import Landing
 from landfall.sources.journal import Journal
-from landfall.sources.parquet import missing_from, save_table
+from landfall.sources.parquet import save_table
 from landfall.star.facts import clean_records
 from landfall.star.immigrants import immigrant_rows
 from landfall.star.lake import ARRIVAL_TABLES, Lake
@@ -25,7 +25,7 @@ def refresh_month(
     Without a delivery, the month is taken as it has been landed, together with the landed records that name no month.
     The lake must have been up to date with the other months. The result then equals a fresh build, but usually only
     the rows that are new get appended. Both tables are rebuilt if the delivery withdraws records that the month had
-    before, or if an earlier refresh was stopped. Airports and cities are not touched.
+    before, or if an earlier refresh was stopped. Merged revisions stay in force; airports and cities are not touched.
     """
     delivered = None if delivery is None else delivery.where(F.col("i94mon") == month)
     if delivered is not None and delivered.isEmpty():
@@ -44,7 +44,7 @@ def refresh_month(
         else:
             in_month = F.col("i94mon") == month
             fresh = in_month | F.isnull("i94mon") if delivered is None else in_month
-            records = clean_records(landing.records().where(fresh))
+            records = lake.without_revised(clean_records(landing.records().where(fresh)))
             lake.extend({"immigration": records, "immigrant": immigrant_rows(records, country_codes)})
         for entry in stopped:
             journal.settle(entry)
@@ -53,7 +53,7 @@ def refresh_month(
 def _withdraws(delivered: DataFrame | None, landed: DataFrame) -> bool:
     if delivered is None or landed.isEmpty():
         return False
-    return not missing_from(clean_records(delivered).distinct(), clean_records(landed)).isEmpty()
+    return not clean_records(landed).distinct().subtract(clean_records(delivered).distinct()).isEmpty()
 
 
 def refresh_dimension(name: str, rows: DataFrame, lake: Lake) -> DataFrame:

@@ -46,14 +46,14 @@ COUNTRY_CODES_FILE = TextFormat(schemas.COUNTRY_CODES, "I94CIT,Country")
 def read_delimited(spark: SparkSession, path: str, layout: TextFormat, *, multiline: bool = False) -> DataFrame:
     """Read CSV files into the layout's columns. A file whose header names other columns fails the read.
 
-    Headers repeated further down, as in files that were concatenated, are skipped. ``multiline`` allows line breaks
+    Rows that repeat the whole header, as in files that were concatenated, are skipped. ``multiline`` allows line breaks
     in quoted fields, at the price that a file can no longer be split over tasks.
     """
     as_headed = StructType([StructField(heading, StringType()) for heading in layout.headings])
     rows = spark.read.csv(
         path, as_headed, sep=layout.separator, header=True, enforceSchema=False, escape='"', multiLine=multiline
     )
-    return rows.toDF(*layout.schema.names).where(~F.col(layout.schema.names[0]).eqNullSafe(layout.headings[0]))
+    return rows.toDF(*layout.schema.names).where(F.array(*layout.schema.names) != F.lit(layout.headings))
 
 
 def write_delimited(rows: DataFrame, path: str, layout: TextFormat) -> None:

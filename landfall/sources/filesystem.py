@@ -3,6 +3,7 @@
 They go through the session's Hadoop file systems, so they work with the same URIs and credentials as Spark does.
 """
 
+import re
 import time
 import uuid
 
@@ -15,11 +16,19 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location.__new__(Location)
+        vars(child).update(vars(self), path=f"{self.path}/{name}", _path=self._as_path(f"{self.path}/{name}"))
+        return child
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one; the root of a store is its own parent."""
+        return Location(self.spark, (self._store.makeQualified(self._path).getParent() or self._path).toString())
 
     @property
     def name(self) -> str:
@@ -34,10 +43,23 @@ class Location:
         """Whether a plain file is there."""
         return self._store.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether this folder holds nothing."""
+        return len(self._store.listStatus(self._path)) == 0
+
+    def size(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes."""
+        summary = self._store.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def child_names(self) -> list[str]:
+        """The names of the entries of this folder in order; none if the folder is missing."""
+        entries = self._store.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def children(self) -> list["Location"]:
         """The entries of this folder in name order; none if the folder is missing."""
-        entries = self._store.listStatus(self._path) if self.exists() else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return [self / name for name in self.child_names()]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""
@@ -52,6 +74,18 @@ class Location:
         if target.exists() or not self._store.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def move_data_files_into(self, target: "Location") -> None:
+        """Move all of Spark's part files from this folder into another in one call. None is ever replaced."""
+        parts = f"{_escaped(self.path)}/part-*"
+        if not self._store.globStatus(self._as_path(parts)):
+            return
+        target.make_folder()
+        arguments = self.spark.sparkContext._gateway.new_array(getattr(self.spark._jvm, "java.lang.String"), 3)
+        arguments[0], arguments[1], arguments[2] = "-mv", parts, _escaped(target.path)
+        shell = getattr(self.spark._jvm, "org.apache.hadoop.fs.FsShell")(self.spark._jsc.hadoopConfiguration())
+        if shell.run(arguments):
+            raise OSError(f"cannot move the files of {self.path} to {target.path}")
+
 
 class NewFolder(Location):
     """A folder with a unique name that this run creates. It is the only kind that the library removes.
@@ -70,3 +104,7 @@ class NewFolder(Location):
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._store.deleteOnExit(self._path)
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

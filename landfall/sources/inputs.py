@@ -1,12 +1,17 @@
 """The raw inputs of the lake, read with their declared schemas."""
 
+import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall import schemas
+from landfall.functions.dates import day_count_from_text
 from landfall.sources import delimited
 from landfall.sources.filesystem import Location
+from landfall.sources.swap import Swap
 
 INPUT_SCHEMAS = {
     "arrivals": schemas.ARRIVALS,
@@ -26,11 +31,16 @@ LOOKUP_FILES = {
     "country_codes": delimited.COUNTRY_CODES_FILE,
 }
 
+_DAY_COUNTS = ("arrdate", "depdate")
+# The first step of a location that holds a wildcard or names a month. What precedes it is the dataset's folder.
+_BELOW_ROOT = re.compile(r"/(?:i94mon=|[^/]*[*?\[{])")
+
 
 class Inputs:
     """Where each input lies: a file, folder or glob, local or in an object store. Only inputs in use need to exist.
 
     The four lookups are read as CSV unless their location ends in ``.parquet``. Everything else is Parquet.
+    Landed records keep their month however their files are named, and day counts landed as text become numbers.
     """
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, str]):
@@ -47,18 +57,44 @@ class Inputs:
         location = self._location(name)
         if name in LOOKUP_FILES and not location.endswith(".parquet"):
             return delimited.read_delimited(self.spark, location, LOOKUP_FILES[name])
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
+        schema, options = self._stored_schema(name), self._options(location)
+        if options:
+            return _as_declared(self.spark.read.schema(schema).options(**options).parquet(location), name)
+        return _as_declared(Swap(self.spark, location).read(schema), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One Parquet input as a stream of the files that are there and of those that come later."""
         location = self._location(name)
+        _refuse_half_replaced(self.spark, location)
+        reader = self.spark.readStream.schema(self._stored_schema(name)).options(**self._options(location))
         if Location(self.spark, location).is_file():
             # A file stream takes a folder or a glob, so a single file is named by a glob that matches only itself.
             location = f"{location[:-1]}[{location[-1]}]"
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(location)
+        return _as_declared(reader.parquet(location), name)
+
+    def _options(self, location: str) -> dict[str, str]:
+        """For a location inside a dataset, the options with which Spark still finds the partition column."""
+        below = _BELOW_ROOT.search(location)
+        if not below:
+            return {}
+        root = location[: below.start() + 1]
+        _refuse_half_replaced(self.spark, root)
+        return {"basePath": root, "ignoreInvalidPartitionPaths": "true"}
+
+    def _stored_schema(self, name: str) -> StructType:
+        """The declared schema, with those day counts as text that the first file holds as text."""
+        declared, location = INPUT_SCHEMAS[name], self._location(name)
+        if _DAY_COUNTS[0] not in declared.names:
+            return declared
+        try:
+            found = dict(self.spark.read.options(**self._options(location)).parquet(location).dtypes)
+        except AnalysisException:
+            # There is no file to tell. If that is an error, the read itself reports it.
+            return declared
+        texts = [column for column in _DAY_COUNTS if found.get(column) == "string"]
+        return StructType([StructField(f.name, StringType()) if f.name in texts else f for f in declared])
 
     def _location(self, name: str) -> str:
         if name not in self._locations:
@@ -69,3 +105,13 @@ class Inputs:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input of a data folder."""
     return Inputs.in_folder(spark, data_dir).read(name)
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    texts = [column for column, kind in rows.dtypes if column in _DAY_COUNTS and kind == "string"]
+    return rows.withColumns({column: day_count_from_text(column) for column in texts}).select(INPUT_SCHEMAS[name].names)
+
+
+def _refuse_half_replaced(spark: SparkSession, dataset: str) -> None:
+    if Swap(spark, dataset).is_under_way():
+        raise RuntimeError(f"{dataset} is being rewritten; wait for that job, or run it again if it was stopped")

@@ -1,25 +1,28 @@
 """Parquet tables with a declared schema and at most one partition column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.text import is_among
+from landfall.operators.distinct import ROWS_PER_TASK, distinct_grouped_by, missing_from
 from landfall.operators.joins import distinct_with_keys
 from landfall.session import overriding
 from landfall.sources.filesystem import Location
-from landfall.sources.journal import READY, Journal
-from landfall.sources.scratch import saved_briefly
+from landfall.sources.scratch import Workspace, saved_briefly
+from landfall.sources.swap import Swap, partition_folders
 
-# A longer list of values would cost more to plan than it saves in the scan.
-MAX_PRUNING_VALUES = 5000
+# Text too long for a folder name is filed under this value, and its files hold the text in a column of their own.
+LONG_VALUES, LONG_VALUE_COLUMN = "__LONG_VALUE__", "long_partition_value"
 
-# On file: paths Hadoop writes a checksum file beside every file, although Parquet pages carry their own checksums.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_NULL_VALUES = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_NAME_BYTES = 255
+_BYTES_PER_ESCAPE = 3
 
 
 def many_folder_settings(spark: SparkSession) -> dict[str, str]:
@@ -35,7 +38,11 @@ def many_folder_settings(spark: SparkSession) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet dataset at ``path``, optionally partitioned by one column and sorted within files by another."""
+    """A Parquet dataset at ``path``, optionally partitioned by one column and sorted within files by another.
+
+    Whatever replaces rows is written aside and swapped in, so it may be computed from the table itself, and a failure
+    leaves the table whole.
+    """
 
     spark: SparkSession
     path: str
@@ -45,115 +52,154 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows, with the declared types and the partition column in its declared place."""
+        swap, key = self._swap, self.partition_by
         with overriding(self.spark, many_folder_settings(self.spark)):
-            return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+            if not self._has_text_key or not (swap.is_under_way() or (self._folder / f"{key}={LONG_VALUES}").exists()):
+                return swap.read(self.schema)
+            rows = swap.read(StructType(self.schema.fields[:]).add(LONG_VALUE_COLUMN, StringType()))
+        # Two scans rather than one expression, so that filters on the key still prune folders.
+        is_long = F.col(key).eqNullSafe(LONG_VALUES)
+        restored = rows.where(is_long).withColumn(key, F.col(LONG_VALUE_COLUMN))
+        return rows.where(~is_long).union(restored).drop(LONG_VALUE_COLUMN)
+
+    def exists(self) -> bool:
+        """Whether the table has been created or written."""
+        return self._folder.exists() or self._swap.is_under_way()
 
     def create(self) -> "ParquetTable":
         """Make the table's folder if it is missing, so that it reads as empty."""
-        Location(self.spark, self.path).make_folder()
+        self._folder.make_folder()
         return self
 
     def read_partition(self, value: Any) -> DataFrame:
         """The rows of one partition. Files of the others are not opened."""
         return self.read().where(F.col(self.partition_by).eqNullSafe(value))
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in. Files of the others are not opened."""
+        return self.read().where(self._in_partitions(self._partitions_of(rows)))
+
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows, keeping what is there.
 
         Without the ``shuffle`` every task writes a file per partition that it meets, which suits few partitions.
         """
         self.recover()
-        self._write(rows, "append", shuffle=shuffle)
+        self._write(rows, self.path, shuffle=shuffle)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, so that repeating the call, even after a stop, adds nothing."""
         self.recover()
-        self._write(missing_from(self.read(), rows, self.sort_by), "append")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table, stale partitions included. ``rows`` must not be read from it."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and keep the others."""
-        self.recover()
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def empty_partitions(self, values: DataFrame) -> None:
-        """Replace the partitions with these values by no rows. Values without a partition are passed over."""
-        partitions = values.select(F.col(self.partition_by).cast("string")).collect()
-        if not partitions:
-            return
-        nothing = self.spark.createDataFrame([], self.schema).drop(self.partition_by).limit(0)
-        with overriding(self.spark, many_folder_settings(self.spark)):
-            table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
-            overwrite = f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value) TABLE {{nothing}}"
-            for (value,) in partitions:
-                self.spark.sql(overwrite, {"value": value}, table=table, nothing=nothing)
-
-    def rewrite_partitions(self, rows: DataFrame, vacated: DataFrame | None = None) -> None:
-        """Replace partitions with rows computed from the table itself, losing nothing if the run stops.
-
-        The new rows are first saved in the table's journal, from where :meth:`recover` can apply them again.
-        ``vacated`` lists partition values that rows are leaving: those left without any row are emptied.
-        """
-        with self._journal.entry() as entry:
-            if vacated is not None:
-                vacated.select(self.partition_by).distinct().write.parquet(f"{entry.path}/vacated")
-            rows.select(self.schema.names).write.parquet(f"{entry.path}/rows")
-            (entry / READY).touch()
-            self._apply(entry)
+        stored = self.read()
+        with saved_briefly(rows.select(self.schema.names).distinct(), "additions") as saved:
+            if self.sort_by:
+                stored = stored.where(among_values_of(saved, self.sort_by))
+            self._write(missing_from(stored, saved), self.path)
+
+    def replace(self, rows: DataFrame, *, shuffle: bool = True) -> None:
+        """Replace the whole table, stale partitions included."""
+        with self._swap.whole() as aside:
+            self._write(rows, aside, shuffle=shuffle)
+
+    def replace_distinct(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+        """Replace the whole table by the distinct rows. Removing repeats and writing share one shuffle."""
+        rows, key = rows.select(self.schema.names), self.partition_by
+        self.replace(distinct_grouped_by(rows, key, rows_per_task) if key else rows.distinct(), shuffle=False)
+
+    def replace_partitions(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and those whose values, as text, are ``vacated``."""
+        folders = [name for name in partition_folders(self._folder) if _value_of(name) in vacated] if vacated else []
+        with self._swap.partitions(folders) as aside:
+            self._write(rows, aside)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows with one of these non-null keys, whichever partitions they lie in, and add ``rows``.
 
         Only partitions that lose or gain a row are rewritten. Repeating the call changes nothing.
         """
-        self.recover()
         stored, rows = self.read(), rows.select(self.schema.names)
         losing = distinct_with_keys(stored.select(self.partition_by, *keys.columns), keys).select(self.partition_by)
-        with saved_briefly(losing.union(rows.select(self.partition_by)).distinct(), "touched") as touched:
-            kept = stored.where(among_values_of(touched, self.partition_by)).join(keys, keys.columns, "left_anti")
-            self.rewrite_partitions(kept.unionByName(rows), vacated=touched)
+        touched = self._partitions_of(losing.union(rows.select(self.partition_by)))
+        kept = stored.where(self._in_partitions(touched)).join(keys, keys.columns, "left_anti")
+        self.replace_partitions(kept.unionByName(rows), vacated=touched)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold changes into the partitions they fall in. ``combine`` reduces stored and new rows to those to keep."""
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold changes into the table. ``combine`` reduces rows to one per non-null key, which fixes the partition.
+
+        Rows with new keys are appended. Only a partition in which a stored row changes is rewritten. Repeating the
+        call, even after a stop, changes nothing.
+        """
         self.recover()
-        with saved_briefly(changes, "changes") as saved:
-            stored = self.read().where(among_values_of(saved, self.partition_by))
-            self.rewrite_partitions(combine(stored.unionByName(saved)))
+        keys, names = list(keys), self.schema.names
+        with Workspace("merge") as work:
+            changes = work.save(combine(changes.select(names)))
+            stored = self.read_partitions_of(changes)
+            met = work.save(stored.join(changes.select(keys), keys, "left_semi").select(names))
+            merged = combine(met.unionByName(changes)).select(names)
+            outdated = self._partitions_of(met.subtract(merged))
+            rewritten = F.coalesce(self._in_partitions(outdated), F.lit(False))
+            self.append(changes.where(~rewritten).join(met, keys, "left_anti"))
+            if outdated:
+                self.replace_partitions(stored.join(met, keys, "left_anti").unionByName(merged).where(rewritten))
+
+    def merge_small_files(self, files: int = 16, file_bytes: int = 16 << 20) -> None:
+        """Rewrite the partitions that have at least ``files`` files of less than ``file_bytes`` on average.
+
+        The larger a partition, the more small files it takes to get there, so the cost per added file stays level.
+        """
+        sizes = {name: (self._folder / name).size() for name in partition_folders(self._folder)}
+        crowded = {_value_of(name) for name, (n, size) in sizes.items() if n >= files and size < n * file_bytes}
+        if crowded:
+            self.replace_partitions(self.read().where(self._in_partitions(crowded)))
 
     def recover(self) -> None:
-        """Finish a :meth:`rewrite_partitions` that was stopped. Call it before reading rows to rewrite."""
-        for entry in self._journal.unfinished():
-            if (entry / READY).exists():
-                self._apply(entry)
-            self._journal.settle(entry)
+        """Put in place a replacement that was stopped among its renames."""
+        self._swap.recover()
+
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    @property
+    def _swap(self) -> Swap:
+        return Swap(self.spark, self.path)
 
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, self.path, "rewrite")
-
-    def _apply(self, entry: Location) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{entry.path}/rows")
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        if (entry / "vacated").exists():
-            filled = rows.select(self.partition_by)
-            vacated = self.spark.read.schema(filled.schema).parquet(f"{entry.path}/vacated")
-            self.empty_partitions(vacated.subtract(filled.distinct()))
-
-    def _write(self, rows: DataFrame, mode: str, *, shuffle: bool = True, **options: str) -> None:
-        rows = rows.select(self.schema.names)
-        if not self.partition_by:
-            rows.write.parquet(self.path, mode)
+    def _has_text_key(self) -> bool:
+        return bool(self.partition_by) and self.schema[self.partition_by].dataType == StringType()
+
+    def _is_long(self) -> Column:
+        key = F.col(self.partition_by)
+        room = (_FOLDER_NAME_BYTES - len(self.partition_by) - 1) // _BYTES_PER_ESCAPE
+        return key.isNotNull() & ((F.octet_length(key) > room) | key.isin(LONG_VALUES, _NULL_VALUES))
+
+    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The values, as text, of the folders that the rows belong in. Spark keeps a list of all folders anyway."""
+        key = F.col(self.partition_by)
+        value = F.when(self._is_long(), LONG_VALUES).otherwise(key) if self._has_text_key else key.cast("string")
+        return {text for (text,) in rows.select(value).distinct().collect()}
+
+    def _in_partitions(self, values: Collection[str | None]) -> Column:
+        listed = is_among(f"`{self.partition_by}`", values, self.schema[self.partition_by].dataType.simpleString())
+        return listed | self._is_long() if LONG_VALUES in values else listed
+
+    def _write(self, rows: DataFrame, path: str, *, shuffle: bool = True) -> None:
+        rows, key = rows.select(self.schema.names), self.partition_by
+        if not key:
+            rows.write.parquet(path, "append")
             return
-        if shuffle:
-            # A rebalance brings each partition's rows together, for few files, yet splits a hot one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.partition_by, self.sort_by)
-        with overriding(rows.sparkSession, many_folder_settings(self.spark)):
-            rows.write.options(**options, **_NO_CHECKSUM_FILES).parquet(self.path, mode, self.partition_by)
+        parts = [rows]
+        if self._has_text_key and (long := rows.where(self._is_long())).count():
+            filed = long.withColumn(LONG_VALUE_COLUMN, F.col(key)).withColumn(key, F.lit(LONG_VALUES))
+            parts = [rows.where(~self._is_long()), filed]
+        for part in parts:
+            if shuffle:
+                # A rebalance brings each partition's rows together, for few files, yet splits a hot one over tasks.
+                part = part.hint("rebalance", key)
+            if self.sort_by:
+                part = part.sortWithinPartitions(key, self.sort_by)
+            with overriding(rows.sparkSession, many_folder_settings(self.spark)):
+                part.write.parquet(path, "append", key)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -163,21 +209,12 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return table.read()
 
 
-def missing_from(stored: DataFrame, rows: DataFrame, prune_by: str | None = None) -> DataFrame:
-    """The distinct rows that are not stored. Only stored rows with one of their values in ``prune_by`` are compared."""
-    rows = rows.select(stored.columns).distinct()
-    if stored.isEmpty():
-        return rows
-    return rows.subtract(stored.where(among_values_of(rows, prune_by)) if prune_by else stored)
-
-
 def among_values_of(rows: DataFrame, column: str) -> Column:
-    """A filter that a scan can prune by and that keeps at least the values which ``rows`` have in ``column``.
-
-    With more than ``MAX_PRUNING_VALUES`` different values it keeps everything.
-    """
-    found = rows.select(column).distinct().limit(MAX_PRUNING_VALUES + 1)
-    values = [text for (text,) in found.selectExpr(f"string(`{column}`)").collect()]
-    if len(values) > MAX_PRUNING_VALUES:
-        return F.lit(True)
+    """A filter that a scan can prune by: the values which ``rows`` have in a column of few values, such as a date."""
+    values = [text for (text,) in rows.select(column).distinct().selectExpr(f"string(`{column}`)").collect()]
     return is_among(f"`{column}`", values, rows.schema[column].dataType.simpleString())
+
+
+def _value_of(folder: str) -> str | None:
+    value = unquote(folder.partition("=")[2])
+    return None if value == _NULL_VALUES else value

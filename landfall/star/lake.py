@@ -25,6 +25,19 @@ _SCHEMAS = {
     "city": schemas.CITY,
 }
 
+# A partition of the latest revisions spans 2 ** 20 record ids, and so holds at most that many rows.
+_ID_BLOCK_BITS = 20
+
+
+def latest_revisions_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table of one revised fact per record id, partitioned by blocks of ids."""
+    return ParquetTable(spark, path, schemas.LATEST_REVISIONS, "id_block")
+
+
+def with_id_block(revised: DataFrame) -> DataFrame:
+    """Rows with a ``cicid``, with the partition that they have in a :func:`latest_revisions_table`."""
+    return revised.withColumn("id_block", F.shiftright("cicid", _ID_BLOCK_BITS))
+
 
 class Lake:
     """The tables at ``<root>/<name>``.
@@ -49,15 +62,37 @@ class Lake:
         return self.table(name).read()
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the given tables completely, all at once, and leave the others alone."""
+        """Replace the given tables completely, all at once, and leave the others alone. Arrivals lose their repeats."""
+
+        def replace(name: str) -> None:
+            table = self.table(name)
+            (table.replace_distinct if name in ARRIVAL_TABLES else table.replace)(tables[name])
+
         with overriding(self.spark, many_folder_settings(self.spark)):
-            run_together(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
+            run_together(self.spark, replace, tables)
 
     def extend(self, tables: Mapping[str, DataFrame]) -> None:
         """Add to the given tables the rows that they lack."""
         with overriding(self.spark, many_folder_settings(self.spark)):
             run_together(self.spark, lambda name: self.table(name).append_missing(tables[name]), tables)
 
+    @property
+    def revisions(self) -> ParquetTable:
+        """The newest revision of every record that has been revised in this lake."""
+        return latest_revisions_table(self.spark, f"{self.root}/merged_revisions")
+
+    def without_revised(self, records: DataFrame) -> DataFrame:
+        """The cleaned records that no merged revision has replaced."""
+        if not self.revisions.exists():
+            return records
+        return records.join(self.revisions.read().select("cicid"), "cicid", "left_anti")
+
+    def with_revisions(self, records: DataFrame) -> DataFrame:
+        """The cleaned records with the merged revisions in place of those that they replace."""
+        if not self.revisions.exists():
+            return records
+        return self.without_revised(records).unionByName(self.revisions.read().select(records.columns))
+
     def holds(self, *names: str) -> bool:
         """Whether all these tables have been written to the end."""
         return all(Location(self.spark, f"{self.root}/{name}/_SUCCESS").exists() for name in names)

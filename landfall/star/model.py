@@ -15,7 +15,8 @@ from landfall.star.lake import Lake
 class Star:
     """Wires inputs to table builders. Nothing is computed, and no input is opened, until a table is used.
 
-    Tables that the ``published`` lake holds are read from it, which spares every report the removal of repeats.
+    If a ``published`` lake is named, the four tables are read from it as they were last published. That spares every
+    report the removal of repeats, but misses what has been delivered since.
     """
 
     def __init__(self, inputs: Inputs, published: Lake | None = None):
@@ -23,13 +24,13 @@ class Star:
         self._published = published
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star of a data folder, which may hold published tables next to its inputs."""
-        return cls(Inputs.in_folder(spark, data_dir), Lake(spark, data_dir))
+    def in_folder(cls, spark: SparkSession, data_dir: str, published: str | None = None) -> "Star":
+        """The star of the inputs in a data folder, or of the lake at the root ``published``."""
+        return cls(Inputs.in_folder(spark, data_dir), Lake(spark, published) if published else None)
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables, by the name it is published under."""
-        if self._published and self._published.holds(name):
+        if self._published:
             return self._published.read(name)
         read = self.inputs.read
         builders = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.plans.building import build_lake
 from landfall.sources.inputs import Inputs, read_input
 from landfall.sources.scratch import scratch_folder
 from landfall.star import views
@@ -13,7 +14,7 @@ from landfall.star.model import Star
 
 def _published(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
     lake = Lake(spark, output or scratch_folder(spark, "lake"))
-    lake.table(name).replace(Star(Inputs.in_folder(spark, data_dir)).table(name))
+    build_lake(Inputs.in_folder(spark, data_dir), lake, [name])
     return lake.read(name)
 
 

@@ -12,7 +12,14 @@ def add_facts_continuously(arrivals: DataFrame, lake: Lake, run: StreamRun) -> S
     """Append the facts that the table ``immigration`` lacks.
 
     The table itself is the memory of what was seen. So repeats are dropped however late they come, also those of
-    facts that a batch job published, and no second copy of all facts builds up in a state store.
+    facts that a batch job published, and no second copy of all facts builds up in a state store. Records that a
+    merged revision has replaced are dropped too.
     """
-    table = lake.table("immigration").create()
-    return run.start(clean_records(arrivals), lambda batch, _: table.append_missing(batch))
+    lake.table("immigration").create()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        own = Lake(batch.sparkSession, lake.root, lake.partitioning)
+        own.table("immigration").append_missing(own.without_revised(batch))
+        run.tidy(own.table("immigration"), batch_id)
+
+    return run.start(clean_records(arrivals), update)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.plans.landing import Landing
 from landfall.sources.inputs import Inputs
 from landfall.sources.scratch import scratch_folder
-from landfall.star.lake import Lake
+from landfall.star.lake import Lake, latest_revisions_table
 from landfall.streaming import revisions, totals
 from landfall.streaming.facts import add_facts_continuously
 from landfall.streaming.landing import land_continuously
@@ -64,7 +64,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output: str | Non
 def stream_latest_revision(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest version of every revised record, whatever the order in which revisions come."""
     inputs, root, run = _prepare(spark, data_dir, output, "latest_revisions")
-    table = revisions.latest_revisions_table(spark, f"{root}/latest_revisions")
+    table = latest_revisions_table(spark, f"{root}/latest_revisions")
     stream = inputs.stream("arrival_revisions")
     revisions.keep_latest(stream, table, f"{root}/unkeyed_revisions", run).awaitTermination()
     return table.read().drop(table.partition_by)

@@ -1,31 +1,26 @@
 """Following a stream of revisions that come in no order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import schemas
 from landfall.functions import month_start, sas_date, whole_number
 from landfall.operators.cleaning import project
-from landfall.plans.revisions import VERSION_COLUMNS, newest_versions, revised_facts, set_aside_unkeyed
+from landfall.plans.revisions import VERSION_COLUMNS, keep_newest, set_aside_unkeyed
 from landfall.sources.parquet import ParquetTable
+from landfall.sources.scratch import Workspace
 from landfall.streaming.runner import StreamRun
 
-# A partition of the latest revisions spans 2 ** 20 record ids, and so holds at most that many rows.
-_ID_BLOCK_BITS = 20
-
-
-def latest_revisions_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that :func:`keep_latest` keeps, partitioned by blocks of record ids."""
-    return ParquetTable(spark, path, schemas.LATEST_REVISIONS, "id_block").create()
-
 
 def keep_latest(revisions: DataFrame, table: ParquetTable, unkeyed_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep the newest version of every revised record. A batch rewrites only the blocks of ids that it touches."""
+    """Keep the newest version of every revised record. Only blocks of ids in which one changes are rewritten."""
+    table.create()
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         set_aside_unkeyed(batch, unkeyed_path)
-        table.merge(revised_facts(batch).withColumn("id_block", F.shiftright("cicid", _ID_BLOCK_BITS)), newest_versions)
+        keep_newest(batch, table)
+        run.tidy(table, batch_id)
 
     return run.start(revisions, update)
 
@@ -41,8 +36,8 @@ def match_revisions(
     """Match revisions to the arrivals with their id of up to ``days`` before, and tell if they change the departure.
 
     Either side may come first. Spark's join of two streams would hold both sides in its state store for ever, all rows
-    of an id in one task, and could not amend a match. So each batch is saved, joined with the saved other side, and
-    merged into the table.
+    of an id in one task, and could not amend a match. So both sides are saved by period of the calendar. A batch is
+    joined with the periods of the other side that it can reach, and its matches are merged into the table.
     """
     common = {"cicid": whole_number("cicid"), "departure": sas_date("depdate")}
     both = project(arrivals, **common, arrival_date=sas_date("arrdate")).unionByName(
@@ -51,6 +46,9 @@ def match_revisions(
     # A day that no date has stands for a missing departure, which then compares like any other.
     events = both.where("cicid IS NOT NULL").withColumn("departure", F.expr(f"nvl(unix_date(departure), {2**31 - 1})"))
 
+    def period(day: str) -> Column:
+        return F.expr(f"floor(unix_date({day}) / {days + 1})")
+
     def update(batch: DataFrame, batch_id: int) -> None:
         visits = (
             batch.where("arrival_date IS NOT NULL")
@@ -58,22 +56,26 @@ def match_revisions(
             .agg(F.expr("min(departure) AS earliest"), F.expr("max(departure) AS latest"))
         )
         revised = batch.where("revision_id IS NOT NULL").drop("arrival_date").distinct()
-        old_visits, new_visits = run.remembered("visits", visits, batch_id), run.remember("visits", visits, batch_id)
-        old_revised = run.remembered("revisions", revised, batch_id)
-        new_revised = run.remember("revisions", revised, batch_id)
-        found = _pair(new_visits, old_revised.union(new_revised), days).union(_pair(old_visits, new_revised, days))
-        table.merge(found, _one_per_match)
+        with Workspace("batch") as work:
+            visits = work.save(visits.withColumn("period", period("arrival_date")))
+            reach = F.explode(F.array(period("received_on"), period("received_on") - 1))
+            revised = work.save(revised.withColumn("period", reach))
+            all_visits = run.history("visits", visits, "period")
+            all_revised = run.history("revisions", revised, "period")
+            run.remember(all_revised, revised, batch_id)
+            found = _pair(visits, all_revised.read_partitions_of(visits), days)
+            found = found.union(_pair(all_visits.read_partitions_of(revised), revised, days))
+            table.merge(found, ["revision_id", "arrival_date"], _one_per_match)
+            run.remember(all_visits, visits, batch_id)
+        run.tidy(table, batch_id)
 
     return run.start(events, update)
 
 
 def _pair(visits: DataFrame, revised: DataFrame, days: int) -> DataFrame:
-    """Join on the id and a period of the calendar, so that a revision meets only the visits of two periods."""
-    period = f"floor(unix_date({{}}) / {days + 1})"
-    received = period.format("received_on")
+    """A revision is listed under both periods that it can reach, so it meets only the visits of those."""
     return (
-        revised.selectExpr("*", f"explode(array({received}, {received} - 1)) AS period")
-        .join(visits.selectExpr("*", f"{period.format('arrival_date')} AS period"), ["cicid", "period"])
+        revised.join(visits, ["cicid", "period"])
         .withColumns(
             {
                 "days_after": F.datediff("received_on", "arrival_date"),

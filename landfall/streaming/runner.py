@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -21,6 +22,7 @@ class StreamRun:
 
     checkpoint: str
     interval: str | None = None
+    tidy_every: int = 16
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -39,14 +41,17 @@ class StreamRun:
         with overriding(totals.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
             return self.start(totals, lambda batch, _: store(batch), mode="complete")
 
-    def remember(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Save a batch's rows with the checkpoint, in place of those of an earlier try, and return them as saved."""
-        table = ParquetTable(rows.sparkSession, f"{self.checkpoint}/{name}/batch={batch_id}", rows.schema)
-        table.replace(rows)
-        return table.read()
-
-    def remembered(self, name: str, like: DataFrame, before: int) -> DataFrame:
-        """What the batches ``before`` this one saved under the name, with the columns of ``like``."""
+    def history(self, name: str, like: DataFrame, partition_by: str | None = None) -> ParquetTable:
+        """A table beside the checkpoint for rows like these, each with the number of the ``batch`` that brought it."""
         schema = StructType([*like.schema, StructField("batch", LongType())])
-        table = ParquetTable(like.sparkSession, f"{self.checkpoint}/{name}", schema, "batch").create()
-        return table.read().where(f"batch < {before}" if before else "false").drop("batch")
+        return ParquetTable(like.sparkSession, f"{self.checkpoint}/{name}", schema, partition_by).create()
+
+    def remember(self, history: ParquetTable, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to a history. A replayed batch adds them again, so a history is to be read as a set."""
+        history.append(rows.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        self.tidy(history, batch_id)
+
+    def tidy(self, table: ParquetTable, batch_id: int) -> None:
+        """After every ``tidy_every`` batches, merge the small files that they have appended to a table."""
+        if (batch_id + 1) % self.tidy_every == 0:
+            table.merge_small_files(self.tidy_every)

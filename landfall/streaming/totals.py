@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall import schemas
 from landfall.functions import month_start, sas_date, trimmed_or_null
 from landfall.operators.cleaning import project
+from landfall.operators.distinct import missing_from
 from landfall.operators.grouping import count_by
 from landfall.quality.checks import count_faults
-from landfall.sources.parquet import ParquetTable, missing_from
+from landfall.sources.parquet import ParquetTable
+from landfall.sources.scratch import Workspace
 from landfall.star.facts import clean_records
 from landfall.star.immigrants import build_immigrants
 from landfall.streaming.runner import StreamRun
@@ -22,15 +24,24 @@ def origin_counts_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def count_origins(arrivals: DataFrame, country_codes: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
     """Count the distinct rows of the traveller dimension per country, purpose and month of arrival."""
-    keys = ("country_of_origin", "visa_for", "arrival_month")
+    keys, total = ("country_of_origin", "visa_for", "arrival_month"), F.expr("sum(arrivals) AS arrivals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        travellers = build_immigrants(batch, country_codes)
-        seen = run.remembered("travellers", travellers, before=batch_id)
-        new = run.remember("travellers", missing_from(seen, travellers, "arrival_date"), batch_id)
-        added = count_by(new.withColumn("arrival_month", month_start("arrival_date")), *keys)
-        counts = run.remembered("counts", added, before=batch_id).union(run.remember("counts", added, batch_id))
-        table.replace(counts.groupBy(*keys).agg(F.expr("sum(arrivals) AS arrivals")))
+        with Workspace("batch") as work:
+            travellers = build_immigrants(batch, country_codes).withColumn("arrival_month", month_start("arrival_date"))
+            travellers = work.save(travellers)
+            history = run.history("travellers", travellers, "arrival_month")
+            seen = history.read_partitions_of(travellers).where(f"batch < {batch_id}").drop("batch")
+            new = work.save(missing_from(seen, travellers))
+            run.remember(history, new, batch_id)
+
+            # The last batch's counts stay apart from the sum of all earlier ones, so that it can be replayed.
+            added = count_by(new, *keys)
+            counts = run.history("counts", added)
+            earlier = counts.read().where(f"batch < {batch_id}")
+            earlier = earlier.groupBy(*keys).agg(total, F.expr("max(batch) AS batch"))
+            counts.replace(earlier.union(added.withColumn("batch", F.lit(batch_id))))
+            table.replace(counts.read().groupBy(*keys).agg(total))
 
     return run.start(clean_records(arrivals), update)
 
@@ -40,7 +51,9 @@ def port_windows_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.PORT_WINDOWS).create()
 
 
-def count_port_windows(arrivals: DataFrame, table: ParquetTable, run: StreamRun, days: int = 7) -> StreamingQuery:
+def count_port_windows(
+    arrivals: DataFrame, table: ParquetTable, run: StreamRun, days: int = 7, state_partitions: int = 4
+) -> StreamingQuery:
     """Count each port's records, and those of students, in sliding windows of arrival dates that start every day.
 
     The state holds days, not windows, so a record is counted once and only the daily totals are multiplied.
@@ -55,11 +68,12 @@ def count_port_windows(arrivals: DataFrame, table: ParquetTable, run: StreamRun,
     def store(totals: DataFrame) -> None:
         table.replace(
             totals.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_back")
+            .where("datediff(day, DATE '0001-01-01') >= days_back")
             .groupBy("port", F.expr("date_sub(day, days_back) AS window_start"))
             .agg(F.expr("sum(records) AS records"), F.expr("sum(students) AS students"))
         )
 
-    return run.start_totals(daily, store, partitions=4)
+    return run.start_totals(daily, store, state_partitions)
 
 
 def quality_counts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -67,7 +81,9 @@ def quality_counts_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.QUALITY_COUNTS).create()
 
 
-def monitor_quality(arrivals: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
+def monitor_quality(
+    arrivals: DataFrame, table: ParquetTable, run: StreamRun, state_partitions: int = 1
+) -> StreamingQuery:
     """Count the records of each delivered month, repeats included, and those with each of the faults of a fact."""
     faults = count_faults(clean_records(arrivals, keep=["i94mon"]), "i94mon")
-    return run.start_totals(faults, table.replace, partitions=1)
+    return run.start_totals(faults, table.replace, state_partitions)

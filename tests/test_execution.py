@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from landfall.operators.distinct import distinct_grouped_by, missing_from
 from landfall.operators.grouping import count_by, first_per_key
 from landfall.operators.joins import attach, distinct_with_keys
 from landfall.operators.queries import records_by_id
 from landfall.quality.checks import check_facts
 from landfall.session import overriding
-from landfall.sources.parquet import save_table
+from landfall.sources.parquet import ParquetTable, save_table
+from landfall.sources.scratch import materialize
 from landfall.star import Star
 from landfall.star.lake import TABLES
 
@@ -83,6 +85,30 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert min(len(list(folder.glob("part-*"))) for folder in tmp_path.glob("key=*")) == 1
 
 
+def test_removing_repeats_and_writing_share_one_shuffle_that_splits_a_hot_key(spark, skewed, tmp_path, capsys):
+    rows = skewed.where("key < 8")
+    assert final_plan(distinct_grouped_by(rows.union(rows), "key", 10_000), capsys).count("Exchange") == 1
+    table = ParquetTable(spark, str(tmp_path), rows.schema, "key")
+    with overriding(spark, MINIATURE):
+        table.replace_distinct(rows.union(rows), rows_per_task=10_000)
+    assert len(list(tmp_path.glob("key=0/part-*"))) > 3 and len(list(tmp_path.glob("key=1/part-*"))) == 1
+    assert table.read().count() == rows.count()
+
+
+def test_a_heap_of_copies_is_reduced_before_it_is_dealt_by_key(spark, capsys):
+    rows = spark.range(30_000).selectExpr("id % 3 AS key", "if(id % 3 = 0, 0, id) AS payload")
+    distinct = distinct_grouped_by(rows, "key", 5000)
+    plan = final_plan(distinct, capsys)
+    assert plan.rindex("Exchange") < plan.rindex("HashAggregate") and distinct.count() == 20_001
+
+
+def test_stored_rows_are_matched_to_a_small_batch_before_any_shuffle(spark, skewed, capsys):
+    batch = materialize(skewed.limit(5).union(spark.range(1).selectExpr("id", "id")), "batch")
+    missing = missing_from(materialize(skewed, "stored"), batch)
+    plan = final_plan(missing, capsys)
+    assert "Exchange hash" not in plan[plan.index("LeftSemi") :] and missing.collect() == [(0, 0)]
+
+
 def test_records_by_id_come_back_in_order(spark, small_data):
     ids = [row.cicid for row in records_by_id(spark, small_data).collect()]
     assert ids == sorted(ids, key=lambda cicid: (cicid is not None, cicid))

@@ -48,7 +48,18 @@ def test_files_cut_into_pages_give_every_record_once(spark, tmp_path, stored):
     expected = [(name, float(n), f"P{n}" if n < 699 else "P" * 80) for name in contents for n in range(700)]
     assert_same_rows([row[:3] for row in found], expected)
     if stored:
-        assert len({task for name, _, _, task in found if name.startswith("trailing")}) > 1
+        assert len({(name, task) for name, _, _, task in found}) < len(contents) + len({row[3] for row in found})
+        alone = read_sas(list_sas_files(spark, f"{tmp_path}/trailing.sas7bdat"), ID_AND_PORT, 2 * PAGE_BYTES)
+        assert alone.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_scan_rejects_and_names_a_file_with_one_damaged_page(spark, caplog):
+    sound = numbered(700)
+    # The last page is deliberately corrupted.
+    files = [("sound", sound), ("damaged", sound[:-PAGE_BYTES] + b"\x77" * PAGE_BYTES)]
+    records = read_sas(frame(spark, "sas_files", files), ID_AND_PORT)
+    assert records.groupBy("file_name").count().collect() == [("sound", 700)]
+    assert "unreadable file damaged: holds" in caplog.text
 
 
 def test_columns_are_matched_by_name_and_values_kept(spark):

@@ -1,16 +1,22 @@
 """Delimited text, Parquet tables, scratch space and session settings."""
 
+from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from landfall.session import overriding
-from landfall.sources import delimited, parquet
+from landfall.sources import delimited
+from landfall.sources.filesystem import Location
+from landfall.sources.inputs import Inputs
 from landfall.sources.parquet import ParquetTable, among_values_of
-from landfall.sources.scratch import materialize, shared_folder
+from landfall.sources.scratch import Workspace, materialize, shared_folder
+from landfall.star.queries import immigration_fact
 from tests import samples
 from tests.compare import assert_same_rows
-from tests.samples import frame
+from tests.faults import stopped_at
+from tests.samples import arrival, frame
 
 AWKWARD_KEYS = ["000", "007", "A/B", "X: Y, Z", "tab\t", " padded ", "Été", "%41", "a", "A", "it's", "{x}", None]
 
@@ -22,6 +28,13 @@ def test_csv_files_keep_quotes_backslashes_padding_and_the_text_na(spark, tmp_pa
     assert_same_rows(rows, [("0103", 'A "B", C'), (" 7 ", "West\\"), ("NA", None), ("8", None), ("9", "x")])
 
 
+def test_a_row_that_only_starts_like_the_header_is_data(spark, tmp_path):
+    lines = ["Code,Name,City,State", "Code,Real Field,Town,XX", "Code,Name,City,State", "Code,,,"]
+    (tmp_path / "codes.csv").write_text("\n".join(lines))
+    rows = delimited.read_delimited(spark, str(tmp_path / "codes.csv"), delimited.IATA_CITIES_FILE)
+    assert_same_rows(rows, [("Code", "Real Field", "Town", "XX"), ("Code", None, None, None)])
+
+
 def test_semicolon_files_are_read_back_as_written(spark, tmp_path):
     cities = frame(spark, "city_demographics", samples.DEMOGRAPHICS).where("city IS DISTINCT FROM ''")
     delimited.write_delimited(cities, str(tmp_path / "cities"), delimited.DEMOGRAPHICS_FILE)
@@ -74,11 +87,58 @@ def test_replacing_drops_stale_partitions_whatever_the_session_prefers(spark, ta
 
 
 def test_any_partition_can_be_emptied_and_again(table, keyed):
-    table.empty_partitions(keyed.where("n > 0"))
-    table.empty_partitions(keyed.where("n = 1"))
+    table.replace_partitions(keyed.limit(0), vacated=AWKWARD_KEYS[1:])
+    table.replace_partitions(keyed.limit(0), vacated=AWKWARD_KEYS[1:2])
     assert_same_rows(table.read(), [("000", 0)])
 
 
+def test_a_failed_replacement_leaves_the_old_rows(table, keyed):
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.replace(keyed.selectExpr("key", "if(n = 5, raise_error('failed on purpose'), n) AS n"), shuffle=False)
+    assert_same_rows(table.read(), keyed)
+
+
+@pytest.mark.parametrize(("replace", "call"), [("replace", 2), ("replace_partitions", 2), ("replace_partitions", 7)])
+def test_readers_get_all_new_rows_after_a_stop_among_the_renames(spark, table, keyed, replace, call):
+    changed = keyed.selectExpr("key", "-n AS n")
+    with stopped_at(Location, "move_to", call):
+        getattr(table, replace)(changed)
+    assert_same_rows(table.read(), changed)
+    table.replace_partitions(table.read().where("n = 0"))
+    assert_same_rows(spark.read.schema(keyed.schema).parquet(table.path).select("key", "n"), changed)
+
+
+def test_values_too_long_for_a_folder_name_are_kept_through_every_kind_of_write(spark, table, keyed):
+    long = [("P" * 300, 20), ("/" * 100, 21), ("__LONG_VALUE__", 22), ("__HIVE_DEFAULT_PARTITION__", 23)]
+    table.replace_distinct(keyed.union(spark.createDataFrame(long[:2] * 2, keyed.schema)))
+    table.append_missing(spark.createDataFrame(long, keyed.schema))
+    assert_same_rows(table.read(), [*keyed.collect(), *long])
+    table.replace_keys(spark.range(21, 22).toDF("n"), spark.createDataFrame([("a", 21)], keyed.schema))
+    assert_same_rows(table.read().where("n >= 20"), [long[0], ("a", 21), *long[2:]])
+    assert table.read_partition("P" * 300).collect() == [long[0]]
+
+
+def test_a_rewrite_writes_its_rows_once(table, keyed):
+    with mock.patch.object(type(keyed.write), "parquet", autospec=True, side_effect=type(keyed.write).parquet) as write:
+        table.replace_keys(keyed.select("n").where("n < 3"), keyed.where("n = 0"))
+    assert write.call_count == 1
+    assert_same_rows(table.read(), keyed.where("n NOT IN (1, 2)"))
+
+
+def test_a_merge_appends_new_keys_and_rewrites_only_where_a_row_changes(spark, tmp_path):
+    def merge(*rows: tuple) -> set[Path]:
+        changes = spark.createDataFrame(rows, "part int, id int, value int")
+        table = ParquetTable(spark, str(tmp_path), changes.schema, "part").create()
+        table.merge(changes, ["id"], lambda both: both.groupBy("part", "id").max("value").toDF(*changes.columns))
+        return set(tmp_path.glob("part=*/part-*"))
+
+    before = merge((1, 1, 5), (2, 2, 5), (2, 3, 5))
+    after = merge((1, 1, 4), (1, 4, 4), (2, 2, 6), (2, 5, 6), (None, 6, 6))
+    assert {file.parent.name for file in before - after} == {"part=2"}
+    stored = spark.read.parquet(str(tmp_path)).select("id", "value")
+    assert_same_rows(stored, [(1, 5), (2, 6), (3, 5), (4, 4), (5, 6), (6, 6)])
+
+
 def test_only_missing_rows_are_appended(table, keyed):
     more = keyed.union(keyed.selectExpr("key", "NULL"))
     for _ in range(2):
@@ -86,10 +146,35 @@ def test_only_missing_rows_are_appended(table, keyed):
     assert_same_rows(table.read(), more)
 
 
-def test_too_many_values_to_prune_by_keep_every_row(spark):
-    with mock.patch.object(parquet, "MAX_PRUNING_VALUES", 3):
-        assert spark.range(9).where(among_values_of(spark.range(3), "id")).count() == 3
-        assert spark.range(9).where(among_values_of(spark.range(4), "id")).count() == 9
+def test_pruning_is_exact_for_any_number_of_values(spark):
+    assert spark.range(9000).where(among_values_of(spark.range(6000), "id")).count() == 6000
+
+
+def test_patterns_over_data_files_keep_the_month(spark, tmp_path):
+    records = frame(spark, "arrivals", [arrival(1), arrival(2, i94mon=12.0), arrival(3, i94mon=None)])
+    records.write.parquet(f"{tmp_path}/landing", partitionBy="i94mon")
+    one_file = next(tmp_path.glob("landing/i94mon=1.0/part-*")).relative_to(tmp_path)
+    for pattern, ids in {"landing/*/*.parquet": [1, 2, 3], "l*/i94mon=12*/*.parquet": [2], one_file: [1]}.items():
+        found = Inputs(spark, {"arrivals": f"{tmp_path}/{pattern}"}).read("arrivals")
+        assert_same_rows(found, records.where(records.cicid.isin(ids)))
+
+
+def test_facts_are_built_from_day_counts_landed_as_text(spark, tmp_path):
+    texts = "array('null', ' +31 ', '20545.0', 'NULL', '9999999', NULL)[int(cicid)]"
+    records = frame(spark, "arrivals", [arrival(number) for number in range(6)])
+    records.drop("arrdate").selectExpr("*", f"{texts} AS arrdate").write.parquet(f"{tmp_path}/arrivals.parquet")
+    facts = immigration_fact(spark, str(tmp_path)).orderBy("cicid").collect()
+    assert [fact.arrival_date for fact in facts] == [date(1960, 1, 1), date(1960, 2, 1), None, None, None, None]
+    assert {fact.departure_date for fact in facts} == {date(2016, 1, 20)}
+
+
+def test_a_workspace_removes_its_tables(spark):
+    with Workspace("test") as work:
+        first = work.save(spark.range(3))
+        old = Location(spark, first.inputFiles()[0])
+        new = Location(spark, work.replace(first, first.where("id > 0")).inputFiles()[0])
+        assert new.exists() and not old.exists()
+    assert not new.exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

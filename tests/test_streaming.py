@@ -87,6 +87,24 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
         running.stop()
 
 
+def test_the_history_of_a_stream_is_kept_by_month_in_few_files(spark, tmp_path):
+    for number in range(4):
+        samples.deliver(tmp_path, "arrivals", [samples.arrival(number), samples.arrival(0)])
+    arrivals = Inputs.in_folder(spark, str(tmp_path)).stream("arrivals", files_per_batch=1)
+    table, countries = totals.origin_counts_table(spark, f"{tmp_path}/counts"), [("101", "ALDA")]
+    run = StreamRun(f"{tmp_path}/checkpoint", tidy_every=2)
+    totals.count_origins(arrivals, samples.frame(spark, "country_codes", countries), table, run).awaitTermination()
+    assert [row.arrivals for row in table.read().collect()] == [4]
+    (file,) = tmp_path.glob("checkpoint/travellers/*/part-*")
+    assert file.parent.name == "arrival_month=2016-01-01"
+
+
+def test_no_window_starts_before_the_year_one(spark, tmp_path):
+    samples.deliver(tmp_path, "arrivals", [samples.arrival(1, arrdate=samples.day_count("0001-01-02"))])
+    windows = queries.stream_port_windows(spark, str(tmp_path)).selectExpr("string(window_start)")
+    assert_same_rows(windows, [("0001-01-01",), ("0001-01-02",)])
+
+
 def test_the_landing_dataset_can_be_streamed_with_its_months(spark, tmp_path):
     landing = Landing(spark, f"{tmp_path}/arrivals.parquet")
     landing.append(samples.frame(spark, "arrivals", [samples.arrival(1), samples.arrival(None, i94mon=2.0)]))
