@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions import decode
 from landfall.learning.features import categories
 from landfall.operators.grouping import count_by
 from landfall.operators.joins import attach
@@ -24,6 +25,7 @@ FIELDS = {
 
 # Each field with the one that says most about it. Together they form a tree that starts at the origin.
 DEPENDS_ON = {
+    "origin": None,
     "purpose": "origin",
     "carrier": "origin",
     "port": "carrier",
@@ -35,23 +37,30 @@ DEPENDS_ON = {
     "stay": "visa_class",
 }
 
+# The least share that a field's overall frequencies get when they are blended into a conditional one.
+_LEAST_PRIOR = 1e-4
+
 
 def score_records(facts: DataFrame) -> DataFrame:
     """Every fact with the ``surprise`` of its fields in bits, and the ``score`` and name of its oddest one.
 
-    A field's surprise is minus the logarithm of its value's frequency among the facts that agree on the field it
-    depends on. Its oddness is how far that exceeds the surprise usual among them: a student's visa class on a holiday
-    is odd, while one more small port for a large airline is not. Sort by ``score`` to find likely entry errors.
+    A field's surprise is minus the logarithm of its value's frequency among the other facts that agree on the field it
+    depends on, smoothed towards its frequency among all other facts. Its oddness is how far that exceeds the surprise
+    usual there: a student's visa class on a holiday is odd, while one more small port for a large airline is not. Sort
+    by ``score`` to find likely entry errors.
+
+    A value that no other fact has says nothing about the fields that depend on it, and would hide their oddness. So it
+    is charged the most that it could hide, and replacing a value by an unknown one never lowers the surprise.
     """
     described = facts.withColumns(categories(FIELDS))
     frequencies = materialize(_surprises(described), "surprises")
     for field, given in DEPENDS_ON.items():
-        own = frequencies.where(f"field = '{field}'").selectExpr(
-            f"given AS {given}",
-            f"value AS {field}",
-            f"struct(oddness, field, '{given}' AS given_field, surprise) AS about_{field}",
+        own = frequencies.where(f"field = '{field}'").select(
+            F.col("value").alias(field),
+            *([F.col("given").alias(given)] if given else []),
+            F.struct("oddness", "field", F.lit(given).cast("string").alias("given_field"), "surprise").alias("about"),
         )
-        described = described.join(own, [given, field], "left")
+        described = described.join(own, own.columns[:-1], "left").withColumnRenamed("about", f"about_{field}")
     findings = [f"about_{field}" for field in DEPENDS_ON]
     return described.withColumn("oddest", F.greatest(*findings)).selectExpr(
         *facts.columns,
@@ -63,12 +72,19 @@ def score_records(facts: DataFrame) -> DataFrame:
 
 
 def _surprises(described: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{field}', {given}, {field}" for field, given in DEPENDS_ON.items())
+    pairs = ", ".join(f"'{field}', {given or repr('')}, {field}" for field, given in DEPENDS_ON.items())
     stacked = described.selectExpr(f"stack({len(DEPENDS_ON)}, {pairs}) AS (field, given, value)")
-    counts = count_by(stacked, *stacked.columns, name="facts")
-    usual = counts.groupBy("field", "given").agg(
-        F.expr("sum(facts) AS total"), F.expr("sum(facts * log2(facts)) / sum(facts) AS usual_bits")
-    )
-    return attach(counts, usual, ["field", "given"]).selectExpr(
-        *stacked.columns, "log2(total / facts) AS surprise", "usual_bits - log2(facts) AS oddness"
-    )
+    counts = materialize(count_by(stacked, *stacked.columns, name="facts"), "frequencies")
+    others, variety = F.sum("facts") - 1, F.count("*").alias("variety")
+    known = attach(counts, counts.groupBy("field").agg(others.alias("of_field")), ["field"])
+    known = attach(known, counts.groupBy("field", "value").agg(others.alias("of_value")), ["field", "value"])
+    known = attach(known, counts.groupBy("field", "given").agg(others.alias("of_given"), variety), ["field", "given"])
+
+    unknown = {field: 0.5 * _LEAST_PRIOR ** list(DEPENDS_ON.values()).count(field) for field in DEPENDS_ON}
+    overall = F.greatest("of_value", decode("field", unknown)) / F.expr("greatest(of_field, 1)")
+    # The more different values a condition has shown, the less surprising is one more (Witten and Bell, 1991).
+    prior = F.expr(f"greatest(variety / (of_given + variety), {_LEAST_PRIOR}D)")
+    chance = prior * overall + (1 - prior) * F.expr("(facts - 1) / greatest(of_given, 1)")
+    known = known.select(*counts.columns, (-F.log2(chance)).alias("surprise"))
+    usual = known.groupBy("field", "given").agg(F.expr("sum(facts * surprise) / sum(facts) AS usual"))
+    return attach(known, usual, ["field", "given"]).withColumn("oddness", F.expr("surprise - usual"))

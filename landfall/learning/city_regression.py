@@ -1,6 +1,5 @@
 """How a city's arrivals depend on its demographics, by ordinary least squares."""
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 from landfall.reports.cities import city_arrivals
 from landfall.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 INPUTS = ("ln(total_population)", "median_age", "foreign_born_share")
 
 
@@ -20,7 +17,6 @@ def fit_city_arrivals(facts: DataFrame, cities_by_state: DataFrame) -> tuple[Dat
     cities = city_arrivals(facts, cities_by_state).dropna(subset=["median_age", "foreign_born_share"])
     cities = materialize(cities.where("arrivals > 0").withColumn("log_arrivals", F.ln("arrivals")), "cities")
     coefficients = least_squares(cities, "log_arrivals", INPUTS)
-    log.info("coefficients for ln(arrivals): %s", coefficients)
 
     fitted = sum((coefficients[value] * F.expr(value) for value in INPUTS), F.lit(coefficients["intercept"]))
     expected = cities.select("city", "state_abbr", "arrivals", "log_arrivals", F.exp(fitted).alias("expected_arrivals"))

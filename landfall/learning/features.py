@@ -1,20 +1,21 @@
-"""What the models share: the split in time, and features as hashed vectors."""
+"""What the models share: the split in time, features as one-hot vectors, and the folders of saved models."""
 
+import time
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.sources.filesystem import Location
+
 # Models learn from the arrivals before this day and are tested on the rest.
 TEST_FROM = date(2016, 10, 1)
 
-# The error on held-out arrivals has stopped falling after this many steps of the optimiser.
-FITTING_STEPS = 15
-
-# About ten slots per category.
-_VECTOR_SIZE = 2**12
+# Fits end when a step improves the loss by less than this share. Spark also wants a limit, which is out of reach.
+CONVERGENCE = {"tol": 1e-6, "maxIter": 100_000}
 
 
 def categories(features: Mapping[str, str]) -> dict[str, Column]:
@@ -22,6 +23,23 @@ def categories(features: Mapping[str, str]) -> dict[str, Column]:
     return {name: F.expr(f"coalesce(string({value}), 'unknown')") for name, value in features.items()}
 
 
-def with_vector(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Add the one-hot ``features`` vector of these categories. Hashing needs no vocabulary and takes unseen values."""
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_VECTOR_SIZE).transform(rows)
+def with_traits(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """Add ``traits``, which lists the row's categories as ``name=value``."""
+    traits = F.array(*(F.concat(F.lit(f"{name}="), name) for name in features))
+    return rows.withColumn("traits", F.array_compact(traits))
+
+
+def fit_on_traits(estimator: Estimator, rows: DataFrame, features: Mapping[str, str]) -> PipelineModel:
+    """Fit the estimator to vectors with one slot for each category of the rows. Unseen ones later count as none."""
+    slots = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1)
+    return Pipeline(stages=[slots, estimator]).fit(with_traits(rows, features))
+
+
+def new_version(models: str) -> str:
+    """A path in a folder of models that sorts after those of all earlier versions."""
+    return f"{models}/version-{time.time_ns()}"
+
+
+def latest_version(spark: SparkSession, models: str) -> str:
+    """The path of the model that was saved last in a folder of models."""
+    return Location(spark, models).children()[-1].path

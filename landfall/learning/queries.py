@@ -1,8 +1,10 @@
 """The models, trained and applied on a data folder.
 
-Trained models are saved under ``output``, or else in scratch space. A saved model is never replaced.
+Trained models are saved under ``output``, or else in scratch space. Every run saves a new version.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.learning import (
@@ -15,6 +17,8 @@ from landfall.learning import (
     stay_length,
     visa_purpose,
 )
+from landfall.learning.features import new_version
+from landfall.sources.parquet import save_table
 from landfall.sources.scratch import output_path
 from landfall.star import Star
 
@@ -22,19 +26,19 @@ from landfall.star import Star
 def predict_visa_purpose(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the purpose of a trip from arrivals before October, and give its chances for the later ones."""
     facts = Star.in_folder(spark, data_dir).facts
-    return visa_purpose.predict_later(facts, output_path(spark, output, "visa_purpose_model"))
+    return visa_purpose.predict_later(facts, new_version(output_path(spark, output, "visa_purpose_model")))
 
 
 def predict_stay_length(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the length of a stay from arrivals before October, and predict it for the later ones."""
     facts = Star.in_folder(spark, data_dir).facts
-    return stay_length.predict_later(facts, output_path(spark, output, "stay_length_model"))
+    return stay_length.predict_later(facts, new_version(output_path(spark, output, "stay_length_model")))
 
 
 def impute_destination_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn destinations from arrivals before October, and predict the missing ones and the later ones."""
     facts = Star.in_folder(spark, data_dir).facts
-    return destination.impute(facts, output_path(spark, output, "destination_model"))
+    return destination.impute(facts, new_version(output_path(spark, output, "destination_model")))
 
 
 def forecast_port_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +51,13 @@ def cluster_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return port_kinds.cluster_ports(Star.in_folder(spark, data_dir).facts)
 
 
-def city_arrivals_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which cities receive more or fewer arrivals than their demographics suggest. The coefficients are logged."""
+def city_arrivals_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which cities get more or fewer arrivals than their demographics suggest. Prints and saves the coefficients."""
     star = Star.in_folder(spark, data_dir)
-    cities, _ = city_regression.fit_city_arrivals(star.facts, star.cities_by_state)
+    cities, coefficients = city_regression.fit_city_arrivals(star.facts, star.cities_by_state)
+    print(f"coefficients for ln(arrivals): {coefficients}", file=sys.stderr)
+    terms = spark.createDataFrame(list(coefficients.items()), "term string, coefficient double")
+    save_table(terms, output_path(spark, output, "city_regression_coefficients"))
     return cities
 
 

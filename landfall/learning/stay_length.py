@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.learning.features import FITTING_STEPS, TEST_FROM, categories, with_vector
+from landfall.learning.features import CONVERGENCE, TEST_FROM, categories, fit_on_traits, with_traits
 from landfall.sources.scratch import materialize
 from landfall.star.facts import AGE, finished_stays
 
@@ -16,7 +17,7 @@ LONGEST_STAY = 365
 _PENALTY = 2.0
 
 
-def train(facts: DataFrame) -> LinearRegressionModel | None:
+def train(facts: DataFrame) -> PipelineModel | None:
     """Fit the model to the finished stays of up to a year; None if there are none."""
     examples = _usable_stays(facts).withColumns(categories(FEATURES))
     # Least squares on each combination's mean, weighted by its count, has the same solution as on the single stays.
@@ -30,19 +31,19 @@ def train(facts: DataFrame) -> LinearRegressionModel | None:
         weightCol="weight",
         regParam=_PENALTY / total if varies else 0.0,
         standardization=False,
-        maxIter=FITTING_STEPS,
+        **CONVERGENCE,
     )
-    return regression.fit(with_vector(cells, FEATURES))
+    return fit_on_traits(regression, cells, FEATURES)
 
 
-def score(facts: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def score(facts: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_days``, between 0 and a year, to the facts."""
-    scored = model.transform(with_vector(facts.withColumns(categories(FEATURES)), FEATURES))
+    scored = model.transform(with_traits(facts.withColumns(categories(FEATURES)), FEATURES))
     return scored.selectExpr(*facts.columns, f"least(greatest(expm1(prediction), 0), {LONGEST_STAY}) AS predicted_days")
 
 
 def predict_later(facts: DataFrame, model_path: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Train on earlier arrivals, save the model for ``LinearRegressionModel.load``, and score the later ones."""
+    """Train on earlier arrivals, save the model for ``PipelineModel.load``, and score the later ones."""
     shown = ("cicid", "arrival_date", "visa_type", "stay_days")
     later = _usable_stays(facts.where(f"arrival_date >= DATE '{test_from}'"))
     model = train(facts.where(f"arrival_date < DATE '{test_from}'"))

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.learning.features import FITTING_STEPS, TEST_FROM, categories, with_vector
+from landfall.learning.features import CONVERGENCE, TEST_FROM, categories, fit_on_traits, with_traits
 from landfall.operators.grouping import count_by
 from landfall.sources.scratch import materialize
 from landfall.star.facts import AGE, VISA_PURPOSES
@@ -27,7 +28,7 @@ _PENALTY = 1.0
 _LEAST_CHANCE = 1e-9
 
 
-def train(facts: DataFrame) -> LogisticRegressionModel | None:
+def train(facts: DataFrame) -> PipelineModel | None:
     """Fit the model to the facts with a known purpose; None if there are none."""
     examples = facts.where(_LABELLED).withColumns({**categories(FEATURES), "label": F.expr("visa - 1")})
     cells = materialize(count_by(examples, *FEATURES, "label", name="weight"), "examples")
@@ -41,21 +42,21 @@ def train(facts: DataFrame) -> LogisticRegressionModel | None:
         weightCol="weight",
         regParam=_PENALTY / total,
         standardization=False,
-        maxIter=FITTING_STEPS,
+        **CONVERGENCE,
     )
-    return regression.fit(with_vector(cells.unionByName(prior, allowMissingColumns=True), FEATURES))
+    return fit_on_traits(regression, cells.unionByName(prior, allowMissingColumns=True), FEATURES)
 
 
-def score(facts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score(facts: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the chance of each purpose to the facts. The chances are above 0 and add up to 1."""
-    scored = model.transform(with_vector(facts.withColumns(categories(FEATURES)), FEATURES))
+    scored = model.transform(with_traits(facts.withColumns(categories(FEATURES)), FEATURES))
     scale = 1 - len(CHANCES) * _LEAST_CHANCE
     chances = (f"{_LEAST_CHANCE}D + {scale}D * chances[{index}] AS {name}" for index, name in enumerate(CHANCES))
     return scored.withColumn("chances", vector_to_array("probability")).selectExpr(*facts.columns, *chances)
 
 
 def predict_later(facts: DataFrame, model_path: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Train on earlier arrivals, save the model for ``LogisticRegressionModel.load``, and score the later ones."""
+    """Train on earlier arrivals, save the model for ``PipelineModel.load``, and score the later ones."""
     shown = ("cicid", "arrival_date", "visa")
     later = facts.where(f"{_LABELLED} AND arrival_date >= DATE '{test_from}'")
     model = train(facts.where(f"arrival_date < DATE '{test_from}'"))

@@ -3,13 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from landfall.learning import anomalies, destination, forecast, port_kinds, queries, stay_length, visa_purpose
 from landfall.learning.city_regression import fit_city_arrivals, least_squares
 from landfall.learning.clustering import assign_clusters
+from landfall.learning.features import CONVERGENCE, latest_version
 from landfall.sources.inputs import read_input
 from landfall.star import Star
 from landfall.star.facts import build_facts
@@ -51,7 +51,7 @@ def test_a_purpose_unseen_in_training_stays_possible_and_the_model_is_saved(spar
     (scored,) = visa_purpose.predict_later(facts, f"{tmp_path}/model").collect()
     assert scored.p_business > scored.p_student > 0 and scored.p_student == pytest.approx(scored.p_pleasure)
 
-    again = visa_purpose.score(facts.where("visa = 3"), LogisticRegressionModel.load(f"{tmp_path}/model"))
+    again = visa_purpose.score(facts.where("visa = 3"), PipelineModel.load(f"{tmp_path}/model"))
     assert_same_rows(again.select(scored.__fields__), [scored])
 
 
@@ -71,10 +71,33 @@ def test_one_training_stay_is_predicted_for_all_and_the_model_is_saved(spark, tm
     known = arrival(1, depdate=day_count("2016-01-10") + days)
     facts = build_facts(frame(spark, "arrivals", [known, arrival(2, visatype="new", **LATER)]))
     assert stay_length.predict_later(facts, f"{tmp_path}/model").first().predicted_days == pytest.approx(days)
-    again = stay_length.score(facts, LinearRegressionModel.load(f"{tmp_path}/model"))
+    again = stay_length.score(facts, PipelineModel.load(f"{tmp_path}/model"))
     assert [row.predicted_days for row in again.collect()] == pytest.approx([days, days])
 
 
+@pytest.mark.parametrize("train", [visa_purpose.train, stay_length.train])
+def test_fits_converge_and_give_every_origin_a_slot_of_its_own(spark, small_data, train):
+    facts = Star.in_folder(spark, small_data).facts
+    facts = facts.where("visa IN (1, 2, 3) AND datediff(departure_date, arrival_date) BETWEEN 0 AND 365")
+    slots, regression = train(facts).stages
+    assert 15 < regression.summary.totalIterations < CONVERGENCE["maxIter"]
+    origins = facts.select("country_code").distinct().count()
+    assert sum(trait.startswith("origin=") for trait in slots.vocabulary) == origins
+
+
+def test_every_run_saves_a_new_version_of_its_model(spark, small_data, tmp_path):
+    for _ in range(2):
+        queries.impute_destination_state(spark, small_data, str(tmp_path))
+    versions = sorted(map(str, (tmp_path / "destination_model").iterdir()))
+    assert len(versions) == 2 and latest_version(spark, f"{tmp_path}/destination_model") == versions[1]
+
+
+def test_the_coefficients_of_the_city_regression_are_shown_and_saved(spark, small_data, tmp_path, capsys):
+    queries.city_arrivals_regression(spark, small_data, str(tmp_path))
+    saved = dict(spark.read.parquet(f"{tmp_path}/city_regression_coefficients").collect())
+    assert len(saved) == 4 and repr(saved["intercept"]) in capsys.readouterr().err
+
+
 def test_imputed_states_are_as_good_as_each_ports_favourite(spark, data_dir):
     facts = table(data_dir)
     earlier, _ = split(facts[facts.State != "NA"])
@@ -210,3 +233,14 @@ def test_planted_entry_errors_are_among_the_most_unusual(spark, medium_data):
     found = scored[scored.cicid < 0].sort_values("cicid", ascending=False)
     assert found.odd_field.tolist() == list(errors)
     assert found.score.min() >= scored.score.quantile(0.99)
+
+
+def test_unknown_origins_rank_at_the_top_and_never_lower_the_surprise(spark, medium_data):
+    facts = Star.in_folder(spark, medium_data).facts
+    planted = F.expr("cicid % 601 = 0")
+    invented = facts.withColumn("country_code", F.when(planted, F.hash(*facts.columns)).otherwise(facts.country_code))
+    before = anomalies.score_records(facts).where(planted).toPandas().groupby("cicid").surprise.max()
+    scored = anomalies.score_records(invented).toPandas()
+    found = scored[scored.cicid % 601 == 0]
+    assert len(found) > 30 and set(found.odd_field) == {"origin"} and found.score.min() >= scored.score.quantile(0.99)
+    assert (found.groupby("cicid").surprise.max() > before).all()
