@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.changes import count_around
-from landfall.plans import building, refreshing, revisions
+from landfall.plans import building, refreshing, revisions, updating
 from landfall.plans.catalog import catalog_files
 from landfall.plans.landing import Landing
 from landfall.quality.checks import check_facts
@@ -26,6 +26,7 @@ from landfall.streaming.runner import StreamRun
 _OPTIONS = {
     "--files": {"nargs": "+", "required": True, "help": "SAS files, folders or globs"},
     "--folder": {"required": True, "help": "the folder that SAS files are delivered to"},
+    "--deliveries": {"required": True, "help": "holds one folder of deliveries per input, named like the input"},
     "--landing": {"required": True, "help": "the landing dataset"},
     "--lake": {"required": True, "help": "the root of the published tables"},
     "--arrivals": {"help": "raw arrival records as Parquet, such as the landing dataset"},
@@ -131,6 +132,12 @@ def _merge_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
     revisions.merge_revisions(inputs.read("arrival_revisions"), _lake(spark, args), country_codes)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in all new deliveries of records, revisions and lookups. A lookup named here holds until one comes."""
+    folders = {name: f"{args.deliveries}/{name}" for name in INPUT_SCHEMAS}
+    updating.update_lake(folders, _inputs(spark, args), Landing(spark, args.landing), _lake(spark, args))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the quality checks on the published facts."""
     return check_facts(_lake(spark, args).read("immigration"))
@@ -161,6 +168,7 @@ _COMMANDS = {
     "refresh-month": (_refresh_month, "--month --arrivals --country-codes --landing --lake --save"),
     "refresh-dimension": (_refresh_dimension, f"dimension {_LOOKUPS} --lake --unpartitioned --save"),
     "merge-revisions": (_merge_revisions, "--arrival-revisions --country-codes --lake"),
+    "update": (_update, f"--deliveries {_LOOKUPS} --country-codes --landing --lake --unpartitioned"),
     "check": (_check, "--lake --save"),
     "sql": (_sql, "statement --lake --save"),
     "run": (_run, "query --data --output --save"),

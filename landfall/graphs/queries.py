@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.graphs.metros import metro_areas
 from landfall.graphs.network import rank_network
-from landfall.graphs.travellers import link_travellers
+from landfall.graphs.travellers import days_present, link_travellers
 from landfall.sources.inputs import read_input
 from landfall.star import Star
 
@@ -14,6 +14,11 @@ def traveller_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_travellers(read_input(spark, data_dir, "arrivals"))
 
 
+def traveller_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each traveller spent in the country over all trips of the year, with overlapping stays merged."""
+    return days_present(read_input(spark, data_dir, "arrivals"))
+
+
 def airport_metro_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports within 50 km of one another grouped into areas, with the arrivals of each area."""
     star = Star.in_folder(spark, data_dir)

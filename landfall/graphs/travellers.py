@@ -1,11 +1,12 @@
 """Counting people instead of trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import whole_number
+from landfall.functions import sas_date, whole_number
 from landfall.operators.cleaning import project
 from landfall.operators.components import connected_components
+from landfall.operators.grouping import running
 from landfall.operators.joins import attach
 from landfall.sources.scratch import materialize
 from landfall.star.facts import NOT_GIVEN
@@ -32,3 +33,43 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
             "node AS admission_number", "coalesce(first, node) AS traveller_id", "coalesce(size, 1) AS linked_numbers"
         )
     )
+
+
+def days_present(arrivals: DataFrame, year: int = 2016) -> DataFrame:
+    """The days of the year that each traveller's stays cover, and the number and greatest length of unbroken spells.
+
+    A stay without a sound departure covers its day of arrival. Stays are reduced to the longest from each day, so even
+    a traveller with millions of them leaves a window no longer than the year.
+    """
+    stays = project(
+        arrivals,
+        admission_number=whole_number("admnum"),
+        arrival=sas_date("arrdate"),
+        departure=sas_date("depdate"),
+    ).where("admission_number > 0 AND arrival IS NOT NULL")
+    within = project(
+        stays,
+        "admission_number",
+        first_day=f"unix_date(greatest(arrival, DATE '{year}-01-01'))",
+        last_day=f"unix_date(least(greatest(arrival, departure), DATE '{year}-12-31'))",
+    ).where("first_day <= last_day")
+    longest = F.expr("max(last_day) AS last_day")
+    by_number = within.groupBy("admission_number", "first_day").agg(longest)
+    named = by_number.join(link_travellers(arrivals), "admission_number")
+
+    in_order = Window.partitionBy("traveller_id").orderBy("first_day")
+    covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        named.groupBy("traveller_id", "first_day")
+        .agg(longest)
+        .withColumn("after_gap", F.col("first_day") > covered_until + 1)
+        .withColumn("spell", F.count_if("after_gap").over(running(["traveller_id"], "first_day")))
+        .groupBy("traveller_id", "spell")
+        .agg(F.expr("max(last_day) - min(first_day) + 1 AS days"))
+        .groupBy("traveller_id")
+        .agg(
+            F.expr("int(sum(days)) AS days_present"),
+            F.expr("int(count(*)) AS spells"),
+            F.expr("max(days) AS longest_spell_days"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.grouping import count_by
-from landfall.plans import building, exports, revisions
+from landfall.plans import building, exports, revisions, vintages
 from landfall.plans.catalog import catalog_files
 from landfall.plans.landing import Landing
 from landfall.plans.refreshing import refresh_dimension
@@ -50,6 +50,17 @@ def read_landed_month(spark: SparkSession, data_dir: str, output: str | None = N
     return landing.read_month(month)
 
 
+def read_landed_glob(
+    spark: SparkSession, data_dir: str, output: str | None = None, pattern: str = "*/*.parquet"
+) -> DataFrame:
+    """Land the arrival records by month and read them, months included, through a pattern over their data files."""
+    landing = Landing(spark, output_path(spark, output, "landing"))
+    landing.append(read_input(spark, data_dir, "arrivals"))
+    if landing.records().isEmpty():
+        return landing.records()
+    return Inputs(spark, {"arrivals": f"{landing.path}/{pattern}"}).read("arrivals")
+
+
 def build_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the four tables of the star and count the rows of each partition."""
     lake = Lake(spark, output or scratch_folder(spark, "lake"))
@@ -110,6 +121,12 @@ def revision_history(spark: SparkSession, data_dir: str, output: str | None = No
     return save_table(history, output_path(spark, output, "revision_history"))
 
 
+def arrival_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's monthly totals as they were known at every month's end, after late records and revisions."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return vintages.arrival_vintages(inputs.read("arrivals"), inputs.read("arrival_revisions"))
+
+
 def refresh_airport_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the airports, replace them from the next release of their file, and report what changed."""
     lake = Lake(spark, output or scratch_folder(spark, "lake"))

@@ -1,11 +1,15 @@
 """Arrivals set against the demographics of cities and states."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.grouping import count_by, with_share
+from landfall.functions import decimal_text, integer_text
+from landfall.operators.cleaning import project
+from landfall.operators.grouping import count_by, running, with_share
+from landfall.operators.quantiles import nearest_rank
 from landfall.star.cities import FIGURES, city_figures, main_city_per_port
-from landfall.star.facts import NOT_GIVEN, VISA_PURPOSES
+from landfall.star.facts import AGE, NOT_GIVEN, VISA_PURPOSES
+from landfall.star.immigrants import visa_purpose
 
 MEASURES = ("median_age", "total_population", "foreign_born_share")
 
@@ -109,3 +113,43 @@ def origin_city_context(immigrants: DataFrame, cities_by_state: DataFrame) -> Da
             *(F.expr(f"try_divide(sum(placed * ({value})), sum(placed)) AS {name}") for name, value in means.items()),
         )
     )
+
+
+def visitors_and_residents(facts: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The share of women and the typical age of each state's visitors, per purpose, next to those of its cities."""
+    residents = (
+        demographics.dropna(subset=["city", "state_code"])
+        .groupBy("city", F.col("state_code").alias("state_abbr"))
+        .agg(
+            F.max(integer_text("male_population")).cast("double").alias("males"),
+            F.max(integer_text("female_population")).cast("double").alias("females"),
+            F.max(decimal_text("median_age")).alias("age"),
+        )
+        .where("males > 0 AND females > 0 AND age > 0")
+        .groupBy("state_abbr")
+        .agg(
+            F.expr("sum(females) / sum(males + females) AS resident_female_share"),
+            F.expr("sum(age * (males + females)) / sum(males + females) AS resident_age"),
+        )
+    )
+    keys = ["state_abbr", "visa_for"]
+    with_age = F.expr("if(age IS NULL, 0, arrivals)")
+    visitors = (
+        project(facts.where(f"State <> '{NOT_GIVEN}'"), "gender", state_abbr="State", visa_for=visa_purpose(), age=AGE)
+        .groupBy(*keys, "age")
+        .agg(
+            F.expr("count(*) AS arrivals"),
+            F.expr("count_if(gender = 'F') AS women"),
+            F.expr("count_if(gender = 'M') AS men"),
+        )
+        .withColumn("so_far", F.sum(with_age).over(running(keys, "age")))
+        .withColumn("total", F.sum(with_age).over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(arrivals) AS arrivals"),
+            F.expr("try_divide(sum(women), sum(women + men)) AS visitor_female_share"),
+            nearest_rank("age", 50).alias("visitor_age"),
+        )
+    )
+    shown = ("arrivals", "visitor_female_share", "resident_female_share", "visitor_age", "resident_age")
+    return visitors.join(residents, "state_abbr").select(*keys, *shown)

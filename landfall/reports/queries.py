@@ -91,6 +91,12 @@ def state_arrival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.state_arrival_rates(star.facts, star.inputs.read("city_demographics"))
 
 
+def visitors_and_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors bound for each state against the people of its cities, by gender and age, for each visa purpose."""
+    star = Star.in_folder(spark, data_dir)
+    return cities.visitors_and_residents(star.facts, star.inputs.read("city_demographics"))
+
+
 def origin_city_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical city of entry for each country of origin and purpose."""
     star = Star.in_folder(spark, data_dir)

@@ -60,6 +60,7 @@ LANDED = T.StructType(_schema(file_name="string").fields + ARRIVALS.fields)
 REVISIONS = T.StructType(_schema(revision_id="bigint", received_on="date").fields + ARRIVALS.fields)
 SAS_FILES = _schema(file_name="string", content="binary")
 FILE_LEDGER = _schema(file_name="string", size_bytes="bigint", records="bigint", problem="string")
+DELIVERY_LEDGER = _text_schema("kind name")
 TEXT_LINES = _schema(line_no="bigint", line="string")
 
 AIRPORTS = _text_schema(

@@ -1,6 +1,5 @@
 """Building, refreshing and revising the published lake."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 
@@ -10,10 +9,13 @@ from landfall.plans import building
 from landfall.plans.landing import Landing
 from landfall.plans.refreshing import refresh_dimension, refresh_month
 from landfall.plans.revisions import merge_revisions
+from landfall.plans.updating import audit_runs, update_lake
 from landfall.quality.checks import quarantine
-from landfall.reports.queries import arrival_cube, visa_purpose_by_port
+from landfall.quality.queries import fact_quality_checks, lake_reconciliation
+from landfall.reports.ports import visa_purposes
+from landfall.reports.queries import arrival_cube
+from landfall.sources.filesystem import Location
 from landfall.sources.inputs import Inputs
-from landfall.sources.parquet import ParquetTable
 from landfall.star import Star
 from landfall.star.airports import build_airports
 from landfall.star.facts import build_facts
@@ -23,6 +25,7 @@ from tests import samples
 from tests.compare import assert_same_rows
 from tests.faults import stopped_at
 from tests.samples import NAN, arrival, frame, revision
+from tests.sas_writer import sas_file_of
 
 EARLIER = [arrival(1), arrival(2, i94port="BBB"), arrival(3, i94mon=None, arrdate=None)]
 # A repeat of a landed record, one that differs from it only outside the traveller table, and two new ones.
@@ -148,20 +151,72 @@ def test_revisions_move_records_and_rewrite_only_the_ports_they_touch(spark, lak
 
 def test_a_merge_stopped_in_the_middle_of_the_swap_loses_no_fact(spark, lake):
     revisions = frame(spark, "arrival_revisions", [*REVISIONS, revision(7, "2016-03-02", 1)])
-    with stopped_at(ParquetTable, "_apply", damage=lambda: shutil.rmtree(f"{lake.root}/immigration/iata_code=AAA")):
+    with stopped_at(Location, "move_to", call=2):
         merge_revisions(revisions, lake)
     merge_revisions(revisions, lake)
     assert_same_rows(lake.read("immigration"), build_facts(frame(spark, "arrivals", REVISED)))
 
 
+def test_merged_revisions_outlast_older_ones_a_refresh_and_a_rebuild(spark, landing, lake, countries):
+    merge_revisions(frame(spark, "arrival_revisions", REVISIONS[1::2]), lake, countries)
+    merge_revisions(frame(spark, "arrival_revisions", REVISIONS[0::2]), lake, countries)
+    refresh_month(frame(spark, "arrivals", EARLIER), 1, countries, landing, lake)
+    assert_built_from(lake, REVISED, countries)
+    building.publish_arrivals(landing.records(), countries, lake)
+    assert_built_from(lake, REVISED, countries)
+
+
+def test_an_update_takes_each_delivery_once_across_a_stop(spark, landing, lake, countries, awkward_data, tmp_path):
+    kinds = ("arrivals", "arrival_revisions", "sas_files", "airports", "country_codes")
+    folders, lookups = {kind: f"{tmp_path}/{kind}.parquet" for kind in kinds}, Inputs.in_folder(spark, awkward_data)
+    building.build_lake(lookups, lake, ["city"])
+    cities = files_below(f"{lake.root}/city")
+    samples.deliver(tmp_path, "arrival_revisions", REVISIONS)
+    samples.deliver(tmp_path, "airports", [{"iata_code": "NEW"}])
+    update_lake(folders, lookups, landing, lake)
+
+    late, renamed = [arrival(2, fltno="late"), arrival(None)], [("101", "RENAMED")]
+    samples.deliver(tmp_path, "arrivals", late)
+    samples.deliver(tmp_path, "country_codes", renamed)
+    samples.deliver(tmp_path, "sas_files", [("in a table", sas_file_of([arrival(20)]))])
+    Path(folders["sas_files"], "plain.sas7bdat").write_bytes(sas_file_of([arrival(21)]))
+    with stopped_at(Lake, "extend"):
+        update_lake(folders, lookups, landing, lake)
+    checks = update_lake(folders, lookups, landing, lake)
+    assert {check.check_name: check.violations for check in checks} == {"key_not_null": 1, "zero_code": 0}
+    assert landing.records().count() == len(EARLIER) + 4
+    assert_built_from(lake, [*REVISED, late[1], arrival(20), arrival(21)], frame(spark, "country_codes", renamed))
+
+    published = files_below(lake.root)
+    idle = audit_runs([lambda: update_lake(folders, lookups, landing, lake)], lake).where("table_name <> 'city'")
+    assert_same_rows(idle, [(1, "immigration", 7, 0, 0), (1, "immigrant", 7, 0, 0), (1, "airport", 1, 0, 0)])
+    assert files_below(lake.root) == published and cities <= published
+
+
 def test_every_fact_is_either_accepted_or_quarantined(spark, awkward_data, tmp_path):
     facts = Star.in_folder(spark, awkward_data).facts
     accepted, quarantined = quarantine(facts, str(tmp_path))
     assert_same_rows(accepted.union(quarantined.drop("reasons")), facts)
 
 
-def test_reports_on_a_folder_with_published_tables_need_no_raw_input(spark, lake):
-    assert_same_rows(visa_purpose_by_port(spark, lake.root), [("AAA", "Pleasure", 2, 1.0), ("BBB", "Pleasure", 1, 1.0)])
+def test_reports_on_a_lake_that_is_named_need_no_raw_input(spark, lake):
+    travellers = Star.in_folder(spark, lake.root, published=lake.root).immigrants
+    assert_same_rows(visa_purposes(travellers), [("AAA", "Pleasure", 2, 1.0), ("BBB", "Pleasure", 1, 1.0)])
+
+
+def test_checks_see_the_records_that_came_after_a_publish(spark, lake):
+    samples.write_folder(Path(lake.root), arrivals=[*EARLIER, arrival(None), arrival(9)])
+    assert not fact_quality_checks(spark, lake.root).where("check_name = 'key_not_null'").first().passed
+    assert {row.repeats_removed for row in lake_reconciliation(spark, lake.root).collect()} == {0}
+
+
+def test_a_build_after_a_stopped_compaction_has_every_record_or_is_refused(spark, landing, lake):
+    with stopped_at(Location, "move_to", call=2):
+        landing.compact()
+    building.build_lake(Inputs(spark, {"arrivals": landing.path}), lake, ["immigration"])
+    assert lake.read("immigration").count() == len(EARLIER)
+    with pytest.raises(RuntimeError, match="is being rewritten"):
+        building.build_lake(Inputs(spark, {"arrivals": f"{landing.path}/*/*.parquet"}), lake, ["immigration"])
 
 
 def test_a_result_replaces_only_its_own_folder(spark, lake, awkward_data):
