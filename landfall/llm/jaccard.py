@@ -17,6 +17,7 @@ from landfall.llm.batches import digest
 from landfall.llm.blocks import BLOCK_BYTES, Blocks
 from landfall.llm.shingles import ordered_sets
 from landfall.operators.components import connected_components
+from landfall.operators.joins import attach
 from landfall.sources.scratch import Workspace, materialize
 
 # The holders of one shingle are joined in tiles of about this many by this many.
@@ -33,7 +34,7 @@ def similar_pairs(
     ratio = _ratio(width, threshold)
     with Workspace("jaccard") as work:
         sets = work.save(ordered_sets(Blocks(docs, block_bytes), width, ratio))
-        links = _verify(_candidates_across_classes(_prefixes(sets, ratio), ratio), sets, ratio)
+        links = _verify(_candidates_across_classes(work.save(_prefixes(sets, ratio)), ratio), sets, ratio)
         names = _first_ids(docs).join(sets, "digest").select("id", "first_id")
         named = links.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
         ordered = named.selectExpr("if(y < x, y, x) AS doc_id", "if(y < x, x, y) AS other_id", "jaccard")
@@ -83,7 +84,7 @@ def _classed_rows(docs: DataFrame, width: int, threshold: float, block_bytes: in
         members = docs.groupBy(*keys).agg(F.min("doc_id").alias("doc_id"))
         members = members.join(_text_classes(sets, ratio, work), "digest")
         firsts = members.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
-        classes = members.join(firsts, "class").selectExpr(
+        classes = attach(members, firsts, ["class"]).selectExpr(
             "id_key",
             "digest",
             "size AS n_shingles",
@@ -100,7 +101,7 @@ def _text_classes(sets: DataFrame, ratio: Fraction, work: Workspace) -> DataFram
     First each text is compared with one likely partner, which gathers a group of near copies in linear time. Then all
     candidates are compared that lie in different classes. The pairs left out are connected already.
     """
-    prefixes = _prefixes(sets, ratio)
+    prefixes = work.save(_prefixes(sets, ratio))
     gathered = connected_components(_verify(work.save(_likeliest_partners(prefixes, ratio)), sets, ratio))
     remaining = work.save(_candidates_across_classes(_merge_classes(prefixes, gathered), ratio))
     bridged = connected_components(_verify(remaining, sets, ratio).selectExpr("class_a AS a", "class_b AS b"))
@@ -113,17 +114,27 @@ def _merge_classes(texts: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The shared shingles in the ``prefix`` of every text that may have a partner, each text in a class of its own."""
+    """One row per ``shingle`` of a prefix, with the number of shingles ``before`` it. Each text is a class of its own.
+
+    A prefix is cut for the smallest partner that could exist. A shingle is then left out if it comes too late in its
+    set even for the smallest text that really holds it. That keeps variants which just miss the threshold from meeting
+    a whole group of near copies.
+    """
     length = F.size("shared") - _share("size", ratio) + F.col("matches")
-    prefixes = sets.where("matches > 0").withColumn("prefix", F.slice("shared", 1, length.cast("int")))
-    return prefixes.selectExpr("id", "id AS class", "size", "matches", "size(shared) AS n_shared", "prefix")
+    prefix = F.posexplode(F.slice("shared", 1, length.cast("int"))).alias("position", "shingle")
+    entries = sets.where("matches > 0").select("id", "size", "matches", F.size("shared").alias("n_shared"), prefix)
+    smallest = entries.groupBy("shingle").agg(F.min("size").alias("smallest"))
+    overlap = _share("size + smallest", ratio / (1 + ratio))
+    return (
+        attach(entries, smallest, ["shingle"])
+        .where(F.expr("n_shared - greatest(position - matches + 1, 0)") >= overlap)
+        .selectExpr("*", "size - n_shared + position AS before", "id AS class")
+        .drop("position", "smallest")
+    )
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
-    """One ``entry`` per ``shingle`` of a prefix, with the number of shingles ``before`` it in the set."""
-    return prefixes.select("*", F.posexplode("prefix").alias("position", "shingle")).selectExpr(
-        "shingle", "struct(size - n_shared + position AS before, id, class, size, matches, n_shared) AS entry"
-    )
+    return prefixes.selectExpr("shingle", "struct(before, id, class, size, matches, n_shared) AS entry")
 
 
 def _share(size: str, ratio: Fraction) -> Column:
@@ -138,7 +149,7 @@ def _likeliest_partners(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
     """
     entries = _entries(prefixes)
     leaders = entries.groupBy("shingle").agg(F.min("entry").alias("y"))
-    met = entries.toDF("shingle", "x").join(leaders, "shingle").where("x.id <> y.id")
+    met = attach(entries.toDF("shingle", "x"), leaders, ["shingle"]).where("x.id <> y.id")
     return _enough_matches(met, ratio).groupBy("a").agg(F.max(F.struct("found", "b"))["b"].alias("b"))
 
 
@@ -158,7 +169,7 @@ def _candidates_across_classes(prefixes: DataFrame, ratio: Fraction) -> DataFram
             F.ceil(F.sum("count") / TILE).alias("tile_columns"),
         )
     )
-    entries = entries.join(contested.where("tile_rows > 0"), "shingle")
+    entries = attach(entries, contested.where("tile_rows > 0"), ["shingle"])
     outsiders = entries.where("entry.class <> largest").selectExpr(
         "shingle",
         "pmod(xxhash64(entry.id), tile_rows) AS tile_row",

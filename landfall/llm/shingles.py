@@ -38,14 +38,18 @@ def ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     )
 
 
-def cheapest_matches(frequencies: np.ndarray, size: int, overlap: int) -> int:
+def cheapest_matches(frequencies: np.ndarray, size: int, threshold: Fraction) -> int:
     """The number of prefix shingles that a partner should have to share, for a set with these ascending frequencies.
 
-    A prefix meets as many entries of other texts as its frequencies say. If a candidate takes ``l`` of those entries,
-    at most one in ``l`` yields a candidate, and each candidate costs a comparison of ``size`` shingles.
+    A shingle meets one entry per other text that holds it. The estimate counts those that a partner of equal size
+    reaches, and those by which the whole prefix is lengthened. If a candidate takes ``l`` entries, at most one in ``l``
+    yields a candidate, and each candidate costs a comparison of ``size`` shingles.
     """
-    met = np.cumsum(frequencies - 1)[len(frequencies) - overlap :]
-    return int(np.argmin(met * (_MATCH_COST + size / np.arange(1, overlap + 1)))) + 1
+    least, usual = math.ceil(threshold * size), math.ceil(2 * threshold / (1 + threshold) * size)
+    others = frequencies - 1
+    reached = others[: max(len(others) - usual + 1, 0)].sum()
+    met = reached + bounds_of(others[len(others) - least + 1 :])
+    return int(np.argmin(met * (_MATCH_COST + size / np.arange(1, least + 1)))) + 1
 
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +78,7 @@ def _order(block: Block, counts: Counts, width: int, threshold: Fraction) -> Col
     for text in np.flatnonzero(n_shared):
         start, size = bounds[text], int(sizes[text])
         order = start + np.argsort(frequencies[start : start + size], kind="stable")[-n_shared[text] :]
-        matches[text] = cheapest_matches(frequencies[order], size, math.ceil(threshold * size))
+        matches[text] = cheapest_matches(frequencies[order], size, threshold)
         shared.append(shingles[order])
     return {
         "digest": block.rows["digest"].filter(block.original),
