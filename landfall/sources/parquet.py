@@ -117,6 +117,7 @@ class ParquetTable:
 
         Only partitions that lose or gain a row are rewritten. Repeating the call changes nothing.
         """
+        self.recover()
         stored, rows = self.read(), rows.select(self.schema.names)
         losing = distinct_with_keys(stored.select(self.partition_by, *keys.columns), keys).select(self.partition_by)
         touched = self._partitions_of(losing.union(rows.select(self.partition_by)))
