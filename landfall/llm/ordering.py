@@ -1,12 +1,13 @@
-"""Positions and ranks among many rows, without sorting a whole group in one task. DataFrame operations only."""
+"""Positions, ranks and samples of many rows, without sorting a whole group in one task. DataFrame operations only."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-_CELLS_PER_PARTITION = 4
+_CELLS_PER_TASK = 4
 _BINS = 4096
 
 
@@ -22,12 +23,11 @@ def with_running_total(rows: DataFrame, name: str, groups: Sequence[str], amount
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    bits = (_CELLS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     group = [f"group_{i}" for i in range(len(groups))]
     cell = [*group, "cell"]
     placed = rows.select(F.struct("*"), amount.cast("bigint"), *groups).toDF("row", "amount", *group)
     placed = placed.withColumn("order", F.xxhash64(F.lit(seed), *plain))
-    placed = placed.withColumn("cell", F.shiftright("order", 64 - bits))
+    placed = placed.withColumn("cell", F.shiftright("order", 64 - (_CELLS_PER_TASK * task_count(rows)).bit_length()))
 
     totals = placed.groupBy(*cell).agg(F.sum("amount").alias("amount"))
     before = totals.select(*cell, _sum_of_earlier(group, ["cell"]).alias("before"))
@@ -52,6 +52,18 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return high
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, those whose unique ``key`` hashes lowest. Few more than that ever meet in one task."""
+    draw = uniform(F.lit(seed), F.col(key))
+    enough = (size + 10 * math.sqrt(size) + 30) / max(rows.count(), 1)
+    return rows.where(draw < enough).orderBy(draw, key).limit(size)
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def uniform(*values: Column) -> Column:
     """A pseudorandom double strictly between 0 and 1 that depends only on the values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)

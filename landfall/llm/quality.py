@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import changes, combine, from_binary, segment_of, sums, to_binary, window_hashes
 from landfall.llm.batches import Columns, annotate
+from landfall.llm.labels import known_labels
 from landfall.llm.logistic import SparseRows, fit_calibration, fit_logistic, sigmoid
 from landfall.llm.ngrams import Grams, character_grams, token_grams
+from landfall.llm.ordering import bounded_sample
 from landfall.llm.texts import Texts, Words
 
 # The characters that count as symbols.
@@ -54,24 +56,21 @@ def train(
 ) -> QualityModel:
     """Fit the classifier on the whole texts of at most ``max_rows`` documents, drawn by hash from the labelled ones.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); other values are ignored, and of two labels the lower
-    holds. A fifth of the sample is held out to calibrate the probabilities, with equal texts on the same side. If that
-    fifth lacks a class the fit stays uncalibrated, and without any labels every probability is one half.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). A fifth of the sample is held out to calibrate the
+    probabilities, with equal texts on the same side. If that fifth lacks a class the fit stays uncalibrated, and
+    without any labels every probability is one half.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(max_rows)
+    drawn = bounded_sample(known_labels(docs, labels), "doc_id", max_rows, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    sample = texts.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
     sample = sample.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     features = annotate(sample, lambda column: _features(Texts(column), bits), "columns binary, values binary")
-    table = features.toDF("doc_id", "label", "text", "held_out", "columns", "values").drop("text").toArrow()
-    table = table.sort_by("doc_id")
+    table = features.drop("text").toArrow().sort_by("doc_id")
 
     def fold(held_out: bool) -> tuple[SparseRows, np.ndarray]:
         part = table.filter(pa.array(table["held_out"].to_numpy() == held_out, pa.bool_()))
         (columns, bounds), (values, _) = from_binary(part["columns"], np.int32), from_binary(part["values"], np.float32)
-        return SparseRows(columns, values, bounds, _FAMILIES << bits), part["label"].to_numpy()
+        return SparseRows(columns, values, bounds, _FAMILIES << bits), part["quality"].to_numpy()
 
     weights = fit_logistic(*fold(False), penalty)
     rows, truth = fold(True)
