@@ -19,7 +19,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 def build_index(vectors: DataFrame, shard_size: int = 8192, shape: GraphShape = GraphShape()) -> DataFrame:
-    """A table with every vector, its ``shard``, its ``node`` there and that node's ``edges``. It can be kept as Parquet.
+    """A table of every vector with its ``shard``, its ``node`` there and that node's ``edges``, fit to keep as Parquet.
 
     Shards are dealt by id, about ``shard_size`` rows each, so no cluster of vectors can overload one. Within a shard,
     vectors of one direction share a node, so copies do not crowd other neighbours out of the graph.
@@ -39,7 +39,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96, blo
         raise ValueError("k must be positive")
     queries = _dealt(_usable(queries), "block", block_size)
     task = ["dimension", "shard", "block"]
-    shards, blocks = _for_each(index, queries, "block").groupBy(*task), _for_each(queries, index, "shard").groupBy(*task)
+    shards = _for_each(index, queries, "block").groupBy(*task)
+    blocks = _for_each(queries, index, "shard").groupBy(*task)
     found = shards.cogroup(blocks).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1)),
         "query_id bigint, vec_id bigint, score double",
@@ -50,19 +51,20 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96, blo
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
-    rows = rows.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
+    rows = rows.dropna().where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
 
 
 def _dealt(rows: DataFrame, part: str, size: int) -> DataFrame:
+    """The rows with their part. Vectors of ``n`` lengths take ``n * n / 2`` numbers, so lengths are few."""
     parts = rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias(part))
-    return rows.join(parts, "dimension").withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col(part)))
+    return rows.join(F.broadcast(parts), "dimension").withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col(part)))
 
 
 def _for_each(rows: DataFrame, other: DataFrame, part: str) -> DataFrame:
     """The rows once for each part of the other side that has vectors of their length."""
     last = other.groupBy("dimension").agg(F.max(part).alias(part))
-    return rows.join(last, "dimension").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
+    return rows.join(F.broadcast(last), "dimension").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
