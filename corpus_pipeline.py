@@ -3,17 +3,20 @@
 Every stage takes the documents that the stage before it kept. All but the last return the same columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import importance, jaccard, line_templates, packing, recipe
+from landfall.session import start_session
 from landfall.sources.scratch import Workspace, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that resampling towards those labelled good keeps. Null and blank texts go; repeats share a fate."""
+    """The documents kept by resampling towards those labelled good. Null and blank texts go; repeats share a fate."""
     labels = recipe.read_table(spark, sf_dir, "labels")
     sampled = importance.resample_towards_labels(docs.select(DOCUMENT_COLUMNS), labels)
     return sampled.where("kept").select(DOCUMENT_COLUMNS)
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    arguments = parser.parse_args()
+    packing.sequences(run(start_session("corpus pipeline"), arguments.data)).write.parquet(arguments.output)
