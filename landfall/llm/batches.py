@@ -43,7 +43,7 @@ class Extension:
     def __init__(self, docs: DataFrame, added: str):
         new = {field.name: field for field in StructType.fromDDL(added)}
         carried = zip(docs.columns, with_neutral_names(docs).schema)
-        fields = [(name.lower(), new.pop(name.lower())) if name.lower() in new else (name, old) for name, old in carried]
+        fields = [(name.lower() if name.lower() in new else name, new.pop(name.lower(), old)) for name, old in carried]
         fields += new.items()
         self.names = [name for name, _ in fields]
         self.schema = StructType([StructField(field.name, field.dataType) for _, field in fields])

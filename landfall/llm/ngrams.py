@@ -8,7 +8,7 @@ from landfall.llm.arrays import STEP, bounds_of, ranges, scramble
 from landfall.llm.texts import Texts, Words
 
 # Per byte: 0 for white space, 1 for a letter, a digit or part of a wider character, and 2 for anything else.
-_KINDS = np.array([0 if bytes([b]).isspace() else 1 if bytes([b]).isalnum() or b > 127 else 2 for b in range(256)], "u1")
+_KINDS = np.uint8([0 if bytes([b]).isspace() else 1 if bytes([b]).isalnum() or b > 127 else 2 for b in range(256)])
 # Per first byte of a UTF-8 character: which bits of the four bytes from there on belong to it.
 _CHARACTER_BITS = np.array([(1 << 8 * (1 + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0))) - 1 for b in range(256)], "u4")
 

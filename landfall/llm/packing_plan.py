@@ -32,7 +32,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def _plan(available: Counter, capacity: int, beside_long: int) -> list[Pattern]:
-    """A piece of over half the capacity needs a sequence of its own anyway, so the gaps beside those are filled first."""
+    """A piece of over half the capacity needs its own sequence anyway, so the gaps beside those are filled first."""
     index = _Complements(available, capacity)
     long = [length for length in available if 2 * length > capacity]
     patterns = index.fill(long, beside_long)

@@ -53,7 +53,9 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     return np.hstack([kept, np.where((kept == following).any(axis=1, keepdims=True), NONE, following)])
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``width`` nearest nodes found, nearest first, and all nodes whose edges were followed.
 
     An entry of a beam is one integer that sorts by distance: the distance's bits, the node, and a bit for "followed".

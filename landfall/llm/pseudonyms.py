@@ -27,7 +27,7 @@ _ANY_FORM = re.compile(f"{_BEFORE}(?:{'|'.join(pattern.pattern for _, pattern, _
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """The documents with card, bank account, phone and social security numbers, dates, IPv4 and email addresses replaced.
+    """The documents with card, account, phone and social security numbers, dates, IPv4 and email addresses replaced.
 
     Adds ``pseudonyms``, the ``kind``, ``start`` (in characters of the new text, from 0) and new ``value`` of each
     replacement, and their number ``n_pseudonyms``. What fails validation is left as it is.

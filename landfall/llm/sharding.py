@@ -33,7 +33,8 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     Slots follow a pseudorandom order that ``seed`` chooses; the shards do not depend on it. Rows with equal keys,
     repeated rows included, share a shard and each get a slot. No rows give no rows.
     """
-    return with_running_total(rows.withColumn("shard", shard_of(F.col(key), weights)), "slot", ["shard"], F.lit(1), seed)
+    assigned = rows.withColumn("shard", shard_of(F.col(key), weights))
+    return with_running_total(assigned, "slot", ["shard"], F.lit(1), seed)
 
 
 def moved_rows(rows: DataFrame, old: Sequence[float], new: Sequence[float], key: str = "doc_id") -> DataFrame:

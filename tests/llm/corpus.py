@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 _SYLLABLES = "ba de fi go hu ké la mö ni po ru sa te vi wo ña".split()
 
 # Texts that break careless code: nothing, only white space, unusual white space, a NUL, and one very long word.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "a b c d \x1c e", "nul\x00 nul", "漢字 🙂 é", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "a\u00a0b c\u2003d \x1c e"]
+ODD_TEXTS += ["nul\x00 nul", "漢字 🙂 é", "x" * 70_000]
 
 # Names that the operators use for their own work, and one with a dot.
 CLASHING = "a b block cell class copies count digest first key line node order rank row size template x.y".split()

@@ -39,7 +39,7 @@ def untaught(spark) -> quality.QualityModel:
 def test_measures_match_brute_force(spark, untaught):
     rng = random.Random(5)
     texts = ["".join(rng.choices("aé#<|  \n\n\r", k=rng.randrange(300))) for _ in range(200)] + ODD_TEXTS
-    texts += [prose(49, 1), prose(50, 1), f"{prose(30, 2)} {'la ' * 30}", f"{prose(30, 2)} {'la ' * 31}", prose(10**5, 3)]
+    texts += [prose(49, 1), prose(50, 1), prose(100_000, 3), *(prose(30, 2) + " la" * count for count in (30, 31))]
     docs = with_clashing_columns(documents(spark, texts, (0, texts[0]), (None, texts[1])), "n_words", "kept")
     rows = quality.judge(docs, untaught).collect()
     assert [tuple(row[name] for name in MEASURES) for row in rows] == [brute_force(text) for text in texts + texts[:2]]

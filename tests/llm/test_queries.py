@@ -16,7 +16,9 @@ COLUMNS = {
     queries.template_line_dedup: "doc_id text n_lines n_dropped",
     queries.importance_sample: "doc_id log_weight sample_key kept",
     queries.shard_assignment: "doc_id size text_crc32 law shard slot grown_shard",
-    queries.quality_verdicts: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept probability",
+    queries.quality_verdicts: (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept probability"
+    ),
     queries.source_mix: "doc_id size source_size target taken source",
     queries.pseudonymous_documents: "doc_id text pseudonyms n_pseudonyms",
     queries.packed_pieces: "doc_id piece start length ids_crc32 sequence_id offset",
@@ -57,7 +59,8 @@ def test_every_stage_takes_effect_on_what_the_stage_before_kept(spark, tmp_path)
     selected, trimmed, unique, mixed, packed = kept
     clean = {number for number, is_good in enumerate(good) if is_good}
     assert clean | {600, 601} <= {row.doc_id for row in selected} and len(selected) < 0.87 * len(rows)
-    assert all(row.text == bodies[row.doc_id] and row.n_chars == len(row.text) for row in trimmed if row.doc_id in clean)
+    assert all(row.text == bodies[row.doc_id] for row in trimmed if row.doc_id in clean)
+    assert all(row.n_chars == len(row.text) for row in trimmed + mixed)
     assert len(trimmed) == len(selected)
     assert sorted(row.doc_id for row in unique if row.doc_id in clean | {600, 601}) == sorted(clean)
     before, after = (sum(len(words_of(row.text)) for row in found) for found in (unique, mixed))

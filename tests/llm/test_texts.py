@@ -15,7 +15,7 @@ from landfall.llm.ordering import kth_largest, with_running_total
 from landfall.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
-TEXTS = st.lists(st.none() | st.text("ab.é漢🙂\x00 \n\t\x0b ", max_size=40), max_size=8)
+TEXTS = st.lists(st.none() | st.text("ab.é漢🙂\x00 \n\t\x0b\u00a0", max_size=40), max_size=8)
 
 
 def assert_one_to_one(values: list, hashes: np.ndarray) -> None:
@@ -61,7 +61,7 @@ def test_blocks_count_the_words_of_every_distinct_text_once(spark):
 def test_running_totals_leave_no_gap_and_ignore_the_partitioning(spark):
     rows = spark.range(500).selectExpr("id % 400 AS id", "if(id % 3 = 0, 0, id % 7) AS cell", "id % 5 + 1 AS amount")
     found, again = (
-        sorted(with_running_total(part, "before", ["cell"], F.col("amount")).collect(), key=lambda r: (r.cell, r.before))
+        with_running_total(part, "before", ["cell"], F.col("amount")).orderBy("cell", "before").collect()
         for part in (rows, rows.repartition(3))
     )
     totals = Counter()
