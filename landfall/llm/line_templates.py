@@ -20,6 +20,7 @@ from landfall.llm.arrays import STEP, leading_hashes, ranges, scramble, segment_
 from landfall.llm.batches import Columns
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Counts
 from landfall.llm.texts import Texts
+from landfall.operators.joins import attach
 
 WILDCARD = b"<*>"
 
@@ -59,7 +60,7 @@ def drop_template_lines(
     """
     blocks = Blocks(docs, block_bytes)
     lines = _parse(blocks, tree)
-    dropped = lines.join(_recurring(lines, tree), "template", "left_semi").select("block", "line")
+    dropped = attach(lines, _recurring(lines, tree), ["template"], "left_semi").select("block", "line")
     return blocks.annotate(dropped, _cut_lines, "text string, n_lines bigint, n_dropped bigint")
 
 
@@ -73,7 +74,8 @@ def _parse(blocks: Blocks, tree: TemplateTree) -> DataFrame:
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    usage = lines.groupBy("template").agg(F.count_if("new_document").alias("n_documents"), F.count("*").alias("n_lines"))
+    documents = F.count_if("new_document").alias("n_documents")
+    usage = lines.groupBy("template").agg(documents, F.count("*").alias("n_lines"))
     return usage.where(F.col("n_documents") >= tree.min_documents)
 
 
