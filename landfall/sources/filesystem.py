@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, so they work with the same UR
 import re
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,13 @@ class Location:
         summary = self._store.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def text_columns(self, names: Iterable[str]) -> list[str]:
+        """Those of the columns that this Parquet file holds as text. Only its footer is read, without a Spark job."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._path)
+        schema = footer.getFileMetaData().getSchema().toString().lower()
+        return [name for name in names if f" binary {name} " in schema]
+
     def child_names(self) -> list[str]:
         """The names of the entries of this folder in order; none if the folder is missing."""
         entries = self._store.listStatus(self._path) if self.exists() else []

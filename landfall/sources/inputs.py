@@ -2,8 +2,8 @@
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,16 +57,16 @@ class Inputs:
         location = self._location(name)
         if name in LOOKUP_FILES and not location.endswith(".parquet"):
             return delimited.read_delimited(self.spark, location, LOOKUP_FILES[name])
-        schema, options = self._stored_schema(name), self._options(location)
-        if options:
-            return _as_declared(self.spark.read.schema(schema).options(**options).parquet(location), name)
-        return _as_declared(Swap(self.spark, location).read(schema), name)
+        rows = self._scan(location, INPUT_SCHEMAS[name])
+        stored = _stored_schema(rows)
+        return rows if stored == rows.schema else _as_declared(self._scan(location, stored), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One Parquet input as a stream of the files that are there and of those that come later."""
         location = self._location(name)
         _refuse_half_replaced(self.spark, location)
-        reader = self.spark.readStream.schema(self._stored_schema(name)).options(**self._options(location))
+        stored = _stored_schema(self._scan(location, INPUT_SCHEMAS[name]))
+        reader = self.spark.readStream.schema(stored).options(**self._options(location))
         if Location(self.spark, location).is_file():
             # A file stream takes a folder or a glob, so a single file is named by a glob that matches only itself.
             location = f"{location[:-1]}[{location[-1]}]"
@@ -74,6 +74,11 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _as_declared(reader.parquet(location), name)
 
+    def _scan(self, location: str, schema: StructType) -> DataFrame:
+        if options := self._options(location):
+            return self.spark.read.schema(schema).options(**options).parquet(location).selectExpr(*schema.names)
+        return Swap(self.spark, location).read(schema)
+
     def _options(self, location: str) -> dict[str, str]:
         """For a location inside a dataset, the options with which Spark still finds the partition column."""
         below = _BELOW_ROOT.search(location)
@@ -83,19 +88,6 @@ class Inputs:
         _refuse_half_replaced(self.spark, root)
         return {"basePath": root, "ignoreInvalidPartitionPaths": "true"}
 
-    def _stored_schema(self, name: str) -> StructType:
-        """The declared schema, with those day counts as text that the first file holds as text."""
-        declared, location = INPUT_SCHEMAS[name], self._location(name)
-        if _DAY_COUNTS[0] not in declared.names:
-            return declared
-        try:
-            found = dict(self.spark.read.options(**self._options(location)).parquet(location).dtypes)
-        except AnalysisException:
-            # There is no file to tell. If that is an error, the read itself reports it.
-            return declared
-        texts = [column for column in _DAY_COUNTS if found.get(column) == "string"]
-        return StructType([StructField(f.name, StringType()) if f.name in texts else f for f in declared])
-
     def _location(self, name: str) -> str:
         if name not in self._locations:
             raise ValueError(f"no location was given for the input {name}")
@@ -107,6 +99,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs.in_folder(spark, data_dir).read(name)
 
 
+def _stored_schema(rows: DataFrame) -> StructType:
+    """The schema of a scan, with those day counts as text that its first file holds as text."""
+    files = rows._jdf.inputFiles() if _DAY_COUNTS[0] in rows.columns else []
+    texts = Location(rows.sparkSession, unquote(files[0])).text_columns(_DAY_COUNTS) if len(files) else []
+    return StructType([StructField(f.name, StringType()) if f.name in texts else f for f in rows.schema])
+
+
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     texts = [column for column, kind in rows.dtypes if column in _DAY_COUNTS and kind == "string"]
     return rows.withColumns({column: day_count_from_text(column) for column in texts}).select(INPUT_SCHEMAS[name].names)

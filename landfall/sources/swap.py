@@ -54,7 +54,7 @@ class Swap:
             others = _read_folders(self._live, set(partition_folders(self._live)) - set(staged), schema)
             return others.union(_read_folders(entry / _PARTITIONS, staged, schema))
         source = entry / _WHOLE if entry and (entry / _WHOLE).exists() else self._live
-        return source.spark.read.schema(schema).parquet(source.path).select(schema.names)
+        return _in_order(source.spark.read.schema(schema).parquet(source.path), schema)
 
     def recover(self) -> None:
         """Finish the replacement that a stopped run had completed, and disregard one that it had not."""
@@ -97,7 +97,12 @@ def _read_folders(dataset: Location, names: Iterable[str], schema: StructType) -
     paths = [f"{dataset.path}/{name}" for name in names]
     if not paths:
         return dataset.spark.createDataFrame([], schema)
-    return dataset.spark.read.schema(schema).option("basePath", dataset.path).parquet(*paths).select(schema.names)
+    return _in_order(dataset.spark.read.schema(schema).option("basePath", dataset.path).parquet(*paths), schema)
+
+
+def _in_order(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Spark puts a partition column last."""
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def _exchange(new: Location, live: Location, retired: Location) -> None:
