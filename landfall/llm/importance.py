@@ -1,8 +1,8 @@
 """Selecting documents that resemble a target by importance resampling (Xie, Santurkar, Ma and Liang, 2023).
 
-Target and raw text each get a generative model, a bag of hashed tokens and token pairs, counted over all their
-documents. A document's importance weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log
-weights and keeping the ``k`` largest draws ``k`` documents without replacement, in proportion to their weights.
+Target and raw text each get a generative model, a bag of hashed tokens and token pairs. A document's importance weight
+is the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and keeping the ``k`` largest
+draws ``k`` documents without replacement, in proportion to their weights.
 """
 
 import math
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import sums
 from landfall.llm.batches import Columns, annotate, slices
+from landfall.llm.labels import known_labels
 from landfall.llm.ngrams import token_grams
-from landfall.llm.ordering import kth_largest, uniform
+from landfall.llm.ordering import bounded_sample, kth_largest, uniform
 from landfall.llm.texts import Texts
 from landfall.sources.scratch import saved_briefly
 
@@ -56,17 +57,20 @@ def resample(
     return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= least, F.lit(False)))
 
 
-def resample_towards_labels(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def resample_towards_labels(docs: DataFrame, labels: DataFrame, max_target: int = 500_000, seed: int = 0) -> DataFrame:
     """:func:`resample` towards the documents whose ``quality`` in ``labels`` is 1.
 
+    The target model is fitted on at most ``max_target`` of those, drawn by hash. That bounds their ids, which are
+    broadcast, so no text is shuffled. The raw model always counts all documents.
+
     The share kept is that of good labels among the labelled documents, plus two standard errors so that a small
     sample of labels does not cost good documents. Null labels are ignored, and without any every text is kept.
     """
-    known = labels.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known_labels(docs, labels)
     count, good = known.agg(F.count("*"), F.avg("quality")).first()
     share = min(good + 2 * math.sqrt(good * (1 - good) / count), 1.0) if count else 1.0
-    target = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
-    return resample(docs, target, share, seed=seed)
+    drawn = bounded_sample(known.where("quality = 1").select("doc_id"), "doc_id", max_target, seed)
+    return resample(docs, docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), share, seed=seed)
 
 
 def bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
