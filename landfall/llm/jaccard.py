@@ -98,11 +98,11 @@ def _classed_rows(docs: DataFrame, width: int, threshold: float, block_bytes: in
 def _text_classes(sets: DataFrame, ratio: Fraction, work: Workspace) -> DataFrame:
     """The ``class`` of every distinct text.
 
-    First each text is compared with one likely partner, which gathers a group of near copies in linear time. Then all
+    First each text is compared with a few typical ones, which gathers a group of near copies in linear time. Then all
     candidates are compared that lie in different classes. The pairs left out are connected already.
     """
     prefixes = work.save(_prefixes(sets, ratio))
-    gathered = connected_components(_verify(work.save(_likeliest_partners(prefixes, ratio)), sets, ratio))
+    gathered = connected_components(_verify(work.save(_candidates_with_leaders(prefixes, ratio)), sets, ratio))
     remaining = work.save(_candidates_across_classes(_merge_classes(prefixes, gathered), ratio))
     bridged = connected_components(_verify(remaining, sets, ratio).selectExpr("class_a AS a", "class_b AS b"))
     return _merge_classes(_merge_classes(sets.selectExpr("digest", "size", "id AS class"), gathered), bridged)
@@ -122,19 +122,19 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """
     length = F.size("shared") - _share("size", ratio) + F.col("matches")
     prefix = F.posexplode(F.slice("shared", 1, length.cast("int"))).alias("position", "shingle")
-    entries = sets.where("matches > 0").select("id", "size", "matches", F.size("shared").alias("n_shared"), prefix)
+    entries = sets.where("matches > 0").select("*", F.size("shared").alias("n_shared"), prefix)
     smallest = entries.groupBy("shingle").agg(F.min("size").alias("smallest"))
     overlap = _share("size + smallest", ratio / (1 + ratio))
     return (
         attach(entries, smallest, ["shingle"])
         .where(F.expr("n_shared - greatest(position - matches + 1, 0)") >= overlap)
         .selectExpr("*", "size - n_shared + position AS before", "id AS class")
-        .drop("position", "smallest")
+        .drop("digest", "shared", "position", "smallest")
     )
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
-    return prefixes.selectExpr("shingle", "struct(before, id, class, size, matches, n_shared) AS entry")
+    return prefixes.selectExpr("shingle", "commonness", "struct(before, id, class, size, matches, n_shared) AS entry")
 
 
 def _share(size: str, ratio: Fraction) -> Column:
@@ -142,15 +142,16 @@ def _share(size: str, ratio: Fraction) -> Column:
     return F.expr(f"(({size}) * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
 
 
-def _likeliest_partners(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
-    """At most one candidate per text, out of the texts that lead its prefix shingles.
+def _candidates_with_leaders(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
+    """The candidates that texts find among the leaders of their prefix shingles.
 
-    A shingle is led by the holder that has the fewest rarer ones, which among near copies is the most typical.
+    A shingle is led by the holder whose shingles are commonest. Among near copies that is the least edited one, which
+    is linked with the most of the others.
     """
     entries = _entries(prefixes)
-    leaders = entries.groupBy("shingle").agg(F.min("entry").alias("y"))
-    met = attach(entries.toDF("shingle", "x"), leaders, ["shingle"]).where("x.id <> y.id")
-    return _enough_matches(met, ratio).groupBy("a").agg(F.max(F.struct("found", "b"))["b"].alias("b"))
+    leaders = entries.groupBy("shingle").agg(F.max_by("entry", F.struct("commonness", "entry.id")).alias("y"))
+    met = attach(entries.selectExpr("shingle", "entry AS x"), leaders, ["shingle"])
+    return _enough_matches(met.where("x.id <> y.id"), ratio)
 
 
 def _candidates_across_classes(prefixes: DataFrame, ratio: Fraction) -> DataFrame:

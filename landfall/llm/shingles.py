@@ -28,13 +28,13 @@ def ordered_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
 
     ``shared`` holds the hashes of those shingles that other texts have too, rarest first. The others would precede
     them in the order but can match nothing. A text with too few shared shingles to reach the threshold has none
-    listed, and 0 ``matches``.
+    listed, and 0 ``matches``. ``commonness`` is the mean logarithm of the number of texts that hold its shingles.
     """
     return blocks.map_with_counts(
         lambda block: _shingle_sets(block, width)[0],
         2,
         lambda block, counts: _order(block, counts, width, threshold),
-        "digest binary, id bigint, size bigint, matches bigint, shared array<bigint>",
+        "digest binary, id bigint, size bigint, matches bigint, commonness float, shared array<bigint>",
     )
 
 
@@ -74,16 +74,18 @@ def _order(block: Block, counts: Counts, width: int, threshold: Fraction) -> Col
     n_shared = sums(frequencies > 0, bounds)
     n_shared[n_shared * threshold.denominator < sizes * threshold.numerator] = 0
 
-    matches, shared = np.zeros(len(sizes), np.int64), [shingles[:0]]
+    matches, commonness, shared = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.float32), [shingles[:0]]
     for text in np.flatnonzero(n_shared):
         start, size = bounds[text], int(sizes[text])
         order = start + np.argsort(frequencies[start : start + size], kind="stable")[-n_shared[text] :]
         matches[text] = cheapest_matches(frequencies[order], size, threshold)
+        commonness[text] = np.log(frequencies[order]).sum() / size
         shared.append(shingles[order])
     return {
         "digest": block.rows["digest"].filter(block.original),
         "id": (block.number << 32) + np.arange(len(sizes)),
         "size": sizes,
         "matches": matches,
+        "commonness": commonness,
         "shared": pa.ListArray.from_arrays(bounds_of(n_shared), np.concatenate(shared).view(np.int64)),
     }
