@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import digest
-from landfall.llm.ordering import with_running_total
+from landfall.llm.ordering import task_count, with_running_total
 from landfall.llm.texts import SPACE
 from landfall.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ class Mix:
         self._sources = materialize(_with_targets(sources, weight, budget, max_epochs), "mix-sources")
 
     def slots(self) -> DataFrame:
-        """One row per ``slot`` of a ``shard``: the ``block`` of a source's ``stream`` that fills it, in which ``epoch``.
+        """One row per ``slot`` of a ``shard``: the ``block`` of a source's ``stream`` that fills it, and its ``epoch``.
 
         A slot takes the first ``length`` words of its block. That is all of them, except in a source's last slot.
         """
@@ -68,14 +68,15 @@ class Mix:
         counts = _draw_counts(sources.select("stream", quota.alias("quota")), self._shard_blocks, self._seed)
 
         last = F.sum("count").over(Window.partitionBy("stream").orderBy("shard")) - 1
-        spread = counts.withColumn("last", last).join(sources, "stream").repartition("shard")
+        spread = counts.withColumn("last", last).join(sources, "stream").repartition(task_count(counts), "shard")
         draws = spread.withColumn("draw", F.expr("explode(sequence(last - count + 1, last))"))
         draws = draws.selectExpr("*", "draw DIV per_epoch AS epoch", "draw % per_epoch AS index")
 
         # The short block at the end of a stream is left out of the permutation and closes each epoch.
         whole_blocks, index = F.expr(f"source_size DIV {words}"), F.col("index")
         permuted = permute(index, whole_blocks, F.xxhash64(F.lit(self._seed), "stream", "epoch"))
-        in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "stream", F.lit(self._seed)), "stream", "draw")
+        shuffled = F.xxhash64("draw", "stream", F.lit(self._seed))
+        in_shard = Window.partitionBy("shard").orderBy(shuffled, "stream", "draw")
         return draws.select(
             "shard",
             (F.row_number().over(in_shard) - 1).alias("slot"),
@@ -90,7 +91,8 @@ class Mix:
         words = self._block_words
         laid = with_running_total(self._sizes.where("size > 0"), "first", ["stream"], F.col("size"), self._seed)
         touched = F.expr(f"explode(sequence(first DIV {words}, (first + size - 1) DIV {words}))")
-        joined = laid.withColumn("block", touched).join(self.slots(), ["stream", "block"], "left")
+        # Spark would take the slots to be as few as the counts that they are unfolded from, and broadcast them.
+        joined = laid.withColumn("block", touched).join(self.slots().hint("merge"), ["stream", "block"], "left")
         start, offset = f"greatest(block * {words} - first, 0)", f"greatest(first - block * {words}, 0)"
         end = f"greatest({start}, least(block * {words} + coalesce(length, 0) - first, size))"
         return joined.selectExpr("*", f"{start} AS start", f"{end} AS end", f"{offset} AS offset")
@@ -162,7 +164,7 @@ def _draw_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     that many tickets. So the tickets are shuffled and counted shard by shard.
     """
     lots = quotas.withColumn("lot", F.expr(f"explode(sequence(0, quota - 1, {_DRAWS_PER_ROW}))"))
-    tickets = lots.repartition("stream", "lot").selectExpr(
+    tickets = lots.repartition(task_count(lots), "stream", "lot").selectExpr(
         "stream", f"explode(sequence(lot, least(lot + {_DRAWS_PER_ROW}, quota) - 1)) AS ticket"
     )
     drawn = with_running_total(tickets, "position", [], F.lit(1), seed)

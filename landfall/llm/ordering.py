@@ -32,7 +32,7 @@ def with_running_total(rows: DataFrame, name: str, groups: Sequence[str], amount
     totals = placed.groupBy(*cell).agg(F.sum("amount").alias("amount"))
     before = totals.select(*cell, _sum_of_earlier(group, ["cell"]).alias("before"))
     total = F.col("before") + _sum_of_earlier(cell, ["order", *plain])
-    return placed.join(before, cell).select("row.*", total.alias(name))
+    return placed.join(before.hint("shuffle_hash"), cell).select("row.*", total.alias(name))
 
 
 def kth_largest(values: DataFrame, k: int) -> float:
