@@ -110,6 +110,7 @@ class Mix:
         spans = taken.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
         runs = spans.selectExpr(
             "key",
+            "first",
             "size",
             "inline(arrays_zip(sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts))))"
             " AS (start, end)",
@@ -123,11 +124,25 @@ class Mix:
 
     def _with_texts(self, spans: DataFrame) -> DataFrame:
         """The spans with their document's ``row`` and the ``text`` of their words, white space kept."""
-        words = F.regexp_extract_all("row.text", F.lit(f"[^{SPACE}]+[{SPACE}]*"), 0)
-        part = F.array_join(F.slice(words, F.expr("int(start + 1)"), F.expr("int(end - start)")), "")
-        text = F.when(F.expr("end - start = size"), F.col("row.text")).otherwise(part)
         copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        return spans.join(self._rows.withColumn("copy", copy).where("copy = 1"), "key").withColumn("text", text)
+        wanted = spans.groupBy("key", "first").agg(F.collect_list(F.struct("*")).alias("spans"))
+        joined = wanted.join(self._rows.withColumn("copy", copy).where("copy = 1"), "key")
+
+        def is_part(span: Column) -> Column:
+            return span["end"] - span["start"] < span["size"]
+
+        def cut(words: Column) -> Column:
+            def with_text(span: Column) -> Column:
+                part = F.slice(words, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+                text = F.when(is_part(span), F.array_join(part, "")).otherwise(F.col("row.text"))
+                return span.withField("text", text)
+
+            return F.transform("spans", with_text)
+
+        # Passing the words through an array of one makes Spark find them once per document, not once per span.
+        words = F.when(F.exists("spans", is_part), F.regexp_extract_all("row.text", F.lit(f"[^{SPACE}]+[{SPACE}]*"), 0))
+        texts = {"spans": F.transform(F.array(words), cut)[0], "row": F.col("row").withField("text", F.lit(""))}
+        return joined.withColumns(texts).select("row", F.inline("spans"))
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:

@@ -20,7 +20,8 @@ ROWS = [(n, " ".join(f"{n}:{at}" for at in range(n * 37 % 300)), SOURCES[n % len
 def shared_out(sizes: dict, weights: dict, budget: float, epochs: float) -> dict:
     capped = {}
     while True:
-        level = (budget * sum(sizes.values()) - sum(capped.values())) / sum(weights[s] for s in sizes if s not in capped)
+        left = budget * sum(sizes.values()) - sum(capped.values())
+        level = left / sum(weights[source] for source in sizes if source not in capped)
         over = {s: epochs * sizes[s] for s in sizes if s not in capped and level * weights[s] > epochs * sizes[s]}
         if not over:
             return {source: level * weights[source] for source in sizes} | capped
@@ -63,6 +64,12 @@ def test_blocks_passages_and_usage_hold_the_same_words(mix):
     assert_passed_through(passages)
 
 
+def test_a_very_long_document_is_cut_into_many_passages(spark):
+    docs = spark.createDataFrame([(1, "word\n" * 300_000, None)], SCHEMA)
+    passages = Mix(docs, F.lit(1), budget=0.5, block_words=64).passages().collect()
+    assert len(passages) > 1000 and "".join(row.text for row in passages) == "word\n" * 150_000
+
+
 def test_shards_are_full_and_their_source_counts_vary_as_multinomial_draws_do(mix):
     slots = mix.slots().collect()
     assert sorted(row.shard * 50 + row.slot for row in slots) == list(range(len(slots)))
@@ -77,7 +84,7 @@ def test_the_mix_runs_no_python(mix, capsys):
 
 
 def test_indexes_are_permuted_for_any_size(spark):
-    indexes = spark.createDataFrame([(1,), (2,), (97,), (256,)], "n bigint").selectExpr("n", "explode(sequence(0, n - 1)) i")
+    indexes = spark.createDataFrame([(n, i) for n in (1, 2, 97, 256) for i in range(n)], "n bigint, i bigint")
     rows = indexes.withColumn("image", permute(F.col("i"), F.col("n"), F.lit(7))).collect()
     assert sorted((row.n, row.image) for row in rows) == sorted((row.n, row.i) for row in rows)
     assert sum(row.i == row.image for row in rows) < 12
