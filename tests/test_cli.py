@@ -74,6 +74,20 @@ def test_a_doubled_landing_does_not_double_the_lake(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake/immigrant").count() == 2
 
 
+def test_the_scheduled_update_finds_files_and_releases_in_their_folders(spark, tmp_path):
+    deliveries = {
+        "sas_files/jan.sas7bdat": sas_file_of([arrival(1), arrival(2)]),
+        "country_codes/2016-01.csv": b"I94CIT,Country\n101,OLD\n",
+        "country_codes/2016-02.csv": b"I94CIT,Country\n101,NEW\n",
+    }
+    for name, content in deliveries.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    run("update", deliveries=tmp_path, landing=tmp_path / "landing", lake=tmp_path / "lake")
+    travellers = spark.read.parquet(f"{tmp_path}/lake/immigrant").select("cicid", "country_of_origin")
+    assert_same_rows(travellers, [(1, "NEW"), (2, "NEW")])
+
+
 def test_a_named_query_runs_with_arguments_from_a_file(spark, small_data, tmp_path, capsys):
     (tmp_path / "local.args").write_text(f"--data={small_data}\n")
     main(["run", "fact_quality_checks", f"@{tmp_path}/local.args"])
