@@ -77,7 +77,7 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per segment, holding its raw bytes."""
-    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    offsets = pa.py_buffer(np.multiply(bounds, values.itemsize, dtype=np.int64))
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 

@@ -30,6 +30,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         before = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*np.flatnonzero(changes(before // size)), len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would otherwise keep Arrow's buffers while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def with_neutral_names(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,12 +13,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from landfall.llm.arrays import bounds_of, changes, from_binary, ranges, to_binary
 from landfall.llm.batches import Extension, slices, with_neutral_names
 
-# Each distinct word of this much text is encoded once. A task needs about ten times as much memory.
+# Each distinct word of this much text is encoded once. A task needs about seven times as much memory.
 _SLICE_BYTES = 16 << 20
 _CALL_BYTES = 2048
 _DOCUMENTS_AT_ONCE = 256
 # The first bytes of the UTF-8 forms of all white space outside ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_CLOSING_MARKS = b".,!?"
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -35,6 +38,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     extension = Extension(docs, "text string, piece int, start bigint, length bigint, ids binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for rows in slices(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(definition.value)
@@ -58,8 +63,8 @@ def _cut(ids: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 class Encoder:
     """Gives exactly the ids of a tokenizer, without special tokens added, padding or truncation.
 
-    A plain byte-level BPE never merges across the space before a word. Its texts are cut there, and each distinct
-    part is encoded once. Other tokenizers get whole texts.
+    A plain byte-level BPE never merges across the space before a word, or a word with the punctuation after it. Its
+    texts are cut there, and each distinct part is encoded once. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -78,16 +83,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of consecutive texts: the position of the first, the ids of all, and their bounds."""
-        data, bounds = from_binary(texts.fill_null(""))
-        cuts, first_parts = bounds, np.arange(len(bounds))
-        if self._by_word:
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
-            is_cut[bounds] = True
-            cuts = np.flatnonzero(is_cut)
-            first_parts = np.searchsorted(cuts, bounds)
-
-        parts = to_binary(data, cuts).dictionary_encode()
+        parts, first_parts = self._parts(texts)
         ids, id_bounds = (self._encode_words if self._by_word else self._encode_each)(parts.dictionary)
         id_counts, distinct = np.diff(id_bounds), parts.indices.to_numpy()
         for first in range(0, len(texts), _DOCUMENTS_AT_ONCE):
@@ -96,6 +92,21 @@ class Encoder:
             counts = id_counts[used]
             yield first, ids[ranges(id_bounds[used], counts)], bounds_of(counts)[edges - edges[0]]
 
+    def _parts(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts of the texts that can be encoded on their own, and the bounds between those of two texts."""
+        data, bounds = from_binary(texts.fill_null(""))
+        if not self._by_word:
+            return to_binary(data, bounds).dictionary_encode(), np.arange(len(bounds))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = self._opens_word[data[1:]]
+        is_cut[:-1] &= data == ord(" ")
+        for mark in _CLOSING_MARKS:
+            places = np.flatnonzero(data == mark)
+            is_cut[places[_IS_ALPHANUMERIC[data[places - 1]]]] = True
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             np.array(self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids, np.uint32)
@@ -123,5 +134,6 @@ def _splits_before_words(settings: dict) -> bool:
         and "merges" in model
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+        and all(set(b" " + _CLOSING_MARKS).isdisjoint(token["content"].encode()) for token in settings["added_tokens"])
     )

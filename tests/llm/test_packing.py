@@ -19,7 +19,7 @@ from landfall.llm.recipe import TOKENIZER_FILE
 from landfall.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", *"'s ' a The é я 漢 7 …".split()]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", *"'s ' a The é я 漢 7 … . ,".split()]
 
 
 @pytest.fixture(scope="module")
