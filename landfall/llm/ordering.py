@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-_CELLS_PER_TASK = 4
+_CELLS_PER_TASK = 2
 _BINS = 4096
 
 
