@@ -24,6 +24,7 @@ from landfall.llm.arrays import combine, segment_of, sums, window_hashes
 from landfall.llm.batches import Columns
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Counts
 from landfall.llm.texts import Texts
+from landfall.operators.joins import attach
 
 _ADDED = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, length: bigint>>"
 
@@ -48,14 +49,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, block_bytes: int =
     )
     spelled = blocks.map_with(_compact(visits, window), _spell, "digest binary, block int, start int, end int")
     repeated = spelled.groupBy("digest").count().where("count > 1")
-    verified = spelled.join(repeated, "digest", "left_semi").drop("digest")
+    verified = attach(spelled, repeated, ["digest"], "left_semi").drop("digest")
     return blocks.annotate(verified, lambda block, spans: _cut_spans(block, spans, window), _ADDED)
 
 
 def _compact(visits: DataFrame, window: int) -> DataFrame:
     """The words from ``start`` up to ``end`` of every walk along a nonbranching path."""
     junctions = visits.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches")).where("branches")
-    cuts = visits.join(junctions, "node", "left_semi")
+    cuts = attach(visits, junctions, ["node"], "left_semi")
     next_cut = F.lead("word").over(Window.partitionBy("block").orderBy("word"))
     paths = cuts.select("block", F.col("word").alias("start"), (next_cut + window - 1).alias("end"), "goes_on")
     return paths.where("goes_on AND end IS NOT NULL").drop("goes_on")
