@@ -11,24 +11,27 @@ _HEAPS_PER_KEY = 64
 def distinct_grouped_by(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The distinct rows, with those of one ``key`` in as few tasks as their number allows, after a single shuffle.
 
-    That is the arrangement which a write partitioned by the key wants. A first scan, which shuffles only counts, finds
-    the keys that need several tasks; their rows are dealt by hash, so equal rows still meet. It also finds rows with
-    more copies than a task should get, and those lose their copies where they are read.
+    That is the arrangement which a write partitioned by the key wants. A first scan, of the key alone, finds the keys
+    that need several tasks; their rows are dealt by hash, so equal rows still meet. Only those keys can have a row with
+    more copies than a task should get, and such a row loses its copies where they are read.
     """
     row_hash, key_hash = F.xxhash64(*rows.columns), F.xxhash64(key)
-    commonest = F.call_function("approx_top_k", row_hash, F.lit(_HEAPS_PER_KEY), F.lit(16 * _HEAPS_PER_KEY))
-    sizes = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("size"), commonest.alias("commonest"))
-    large = sizes.where(F.col("size") > rows_per_task).collect()
-
-    if heaps := [hashed for row in large for hashed, copies in row.commonest if copies > rows_per_task]:
-        rows = rows.where(~row_hash.isin(heaps)).union(rows.where(row_hash.isin(heaps)).distinct())
     tasks = F.lit(1)
-    if large:
-        by_key = F.expr(f"map({', '.join(f'{row.key}L, {-(-row.size // rows_per_task)}' for row in large)})")
+    if large := rows.groupBy(key_hash).count().where(F.col("count") > rows_per_task).collect():
+        by_key = F.expr(f"map({', '.join(f'{hashed}L, {-(-size // rows_per_task)}' for hashed, size in large)})")
         tasks = F.coalesce(F.try_element_at(by_key, key_hash), tasks)
+        if heaps := _heaps(rows.where(tasks > 1).select(key_hash, row_hash), rows_per_task):
+            rows = rows.where(~row_hash.isin(heaps)).union(rows.where(row_hash.isin(heaps)).distinct())
     return rows.withColumn("_salt", F.pmod(row_hash, tasks)).repartition(key, "_salt").distinct().drop("_salt")
 
 
+def _heaps(hashes: DataFrame, copies: int) -> list[int]:
+    """Of pairs of a key's and a row's hash, the row hashes that a sketch per key sees more than ``copies`` times."""
+    commonest = F.expr(f"approx_top_k(row, {_HEAPS_PER_KEY}, {16 * _HEAPS_PER_KEY}) AS commonest")
+    counted = hashes.toDF("key", "row").groupBy("key").agg(commonest).select(F.inline("commonest"))
+    return [hashed for hashed, _ in counted.where(F.col("count") > copies).collect()]
+
+
 def missing_from(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct rows that are not stored. Pass a saved table as ``rows``, so that Spark knows its size.
 

@@ -103,8 +103,10 @@ class ParquetTable:
 
     def replace_distinct(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
         """Replace the whole table by the distinct rows. Removing repeats and writing share one shuffle."""
-        rows, key = rows.select(self.schema.names), self.partition_by
-        self.replace(distinct_grouped_by(rows, key, rows_per_task) if key else rows.distinct(), shuffle=False)
+        key = self.partition_by
+        with self._swap.whole() as aside:
+            for part in self._as_filed(rows):
+                self._save(distinct_grouped_by(part, key, rows_per_task) if key else part.distinct(), aside)
 
     def replace_partitions(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and those whose values, as text, are ``vacated``."""
@@ -184,23 +186,29 @@ class ParquetTable:
         listed = is_among(f"`{self.partition_by}`", values, self.schema[self.partition_by].dataType.simpleString())
         return listed | self._is_long() if LONG_VALUES in values else listed
 
-    def _write(self, rows: DataFrame, path: str, *, shuffle: bool = True) -> None:
+    def _as_filed(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows as their files hold them, those with long values apart. Finding these reads only the key."""
         rows, key = rows.select(self.schema.names), self.partition_by
+        if not self._has_text_key or not (long := rows.where(self._is_long())).count():
+            return [rows]
+        filed = long.withColumn(LONG_VALUE_COLUMN, F.col(key)).withColumn(key, F.lit(LONG_VALUES))
+        return [rows.where(~self._is_long()), filed]
+
+    def _write(self, rows: DataFrame, path: str, *, shuffle: bool = True) -> None:
+        key = self.partition_by
+        for part in self._as_filed(rows):
+            # A rebalance brings each partition's rows together, for few files, yet splits a hot one over tasks.
+            self._save(part.hint("rebalance", key) if key and shuffle else part, path)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        key = self.partition_by
         if not key:
             rows.write.parquet(path, "append")
             return
-        parts = [rows]
-        if self._has_text_key and (long := rows.where(self._is_long())).count():
-            filed = long.withColumn(LONG_VALUE_COLUMN, F.col(key)).withColumn(key, F.lit(LONG_VALUES))
-            parts = [rows.where(~self._is_long()), filed]
-        for part in parts:
-            if shuffle:
-                # A rebalance brings each partition's rows together, for few files, yet splits a hot one over tasks.
-                part = part.hint("rebalance", key)
-            if self.sort_by:
-                part = part.sortWithinPartitions(key, self.sort_by)
-            with overriding(rows.sparkSession, many_folder_settings(self.spark)):
-                part.write.parquet(path, "append", key)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(key, self.sort_by)
+        with overriding(rows.sparkSession, many_folder_settings(self.spark)):
+            rows.write.parquet(path, "append", key)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.operators.distinct import distinct_grouped_by, missing_from
 from landfall.operators.grouping import count_by, first_per_key
@@ -95,6 +97,22 @@ def test_removing_repeats_and_writing_share_one_shuffle_that_splits_a_hot_key(sp
     assert table.read().count() == rows.count()
 
 
+def test_finding_the_hot_keys_computes_no_other_column(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "raise_error('computed ' || id) IS NULL AS payload")
+    distinct = distinct_grouped_by(rows, "key")
+    with pytest.raises(SparkRuntimeException, match="computed"):
+        distinct.collect()
+
+
+def test_publishing_distinct_rows_computes_each_row_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "bigint")
+    rows = spark.range(100).select(F.expr("string(id % 3) AS key"), counted(F.col("id") % 30).alias("payload"))
+    table = ParquetTable(spark, str(tmp_path), rows.schema, "key")
+    table.replace_distinct(rows)
+    assert (computed.value, table.read().count()) == (100, 30)
+
+
 def test_a_heap_of_copies_is_reduced_before_it_is_dealt_by_key(spark, capsys):
     rows = spark.range(30_000).selectExpr("id % 3 AS key", "if(id % 3 = 0, 0, id) AS payload")
     distinct = distinct_grouped_by(rows, "key", 5000)
