@@ -12,6 +12,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from landfall.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+# The English names of the months.
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 # The area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet with one, two and three digits.
@@ -62,18 +66,38 @@ def _ip_address(found: str, cipher: Feistel) -> str | None:
 
 
 def _date(found: str, cipher: Feistel) -> str | None:
-    """A day from 1900 to 2099. After a leading year comes the month; else it is first only where slashes allow it."""
-    fields = re.split(r"\D", found)
-    order = "ymd" if len(fields[0]) == 4 else "mdy" if "/" in found and int(fields[0]) <= 12 else "dmy"
+    """A day from 1900 to 2099, in figures or with an English month. Leading zeros are used unless one is left out."""
+    fields = re.findall(r"\w+", found)
+    order = _field_order(found)
+    given = dict(zip(order, fields))
+    month = int(given["m"]) if given["m"].isdigit() else _SHORT_MONTHS.index(given["m"][:3]) + 1
     try:
-        day = date(*(int(fields[order.index(part)]) for part in "ymd"))
+        day = date(int(given["y"]), month, int(given["d"]))
     except ValueError:
         return None
     if not _FIRST_DAY <= day <= _LAST_DAY:
         return None
     day = _FIRST_DAY + timedelta(cipher.substitute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
-    written = {"y": f"{day.year}", "m": f"{day.month:02}", "d": f"{day.day:02}"}
-    return _refill(found, r"\d+", [written[part] for part in order])
+
+    if given["m"].isdigit():
+        width = min(map(len, fields))
+        month = f"{day.month:0{width}}"
+    else:
+        width = 2 if given["d"].startswith("0") else 1
+        month = (_MONTHS if given["m"] in _MONTHS else _SHORT_MONTHS)[day.month - 1]
+    if order == "dmy" and "/" in found and day.day <= 12:
+        # With the day first, this would read as another day, and could equal that day's pseudonym.
+        order = "mdy"
+    written = {"y": f"{day.year}", "m": month, "d": f"{day.day:0{width}}"}
+    return _refill(found, r"\w+", [written[part] for part in order])
+
+
+def _field_order(found: str) -> str:
+    """After a leading year comes the month. Otherwise it is first only as a name, or where slashes allow it."""
+    first = re.match(r"\w+", found)[0]
+    if first.isalpha():
+        return "mdy"
+    return "ymd" if len(first) == 4 else "mdy" if "/" in found and int(first) <= 12 else "dmy"
 
 
 def _email(found: str, cipher: Feistel) -> str:
@@ -115,7 +139,15 @@ KINDS = {
     "card": ([r"[2-9]\d{12,18}", r"[2-9]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"], _card),
     "ip_address": ([r"\d{1,3}(?:\.\d{1,3}){3}"], _ip_address),
     "social_security": ([r"\d{3}-\d\d-\d{4}(?!-\d)"], _social_security),
-    "date": ([r"\d{4}[-/]\d\d[-/]\d\d(?![-/]\d)", r"\d\d?[-/.]\d\d?[-/.]\d{4}(?![-/]\d)"], _date),
+    "date": (
+        [
+            r"\d{4}[-/]\d\d[-/]\d\d(?![-/]\d)",
+            r"\d\d?[-/.]\d\d?[-/.]\d{4}(?![-/]\d)",
+            rf"\d\d?[ -]{_MONTH}[ -]\d{{4}}(?![-/]\d)",
+            rf"{_MONTH} \d\d?,? \d{{4}}(?![-/]\d)",
+        ],
+        _date,
+    ),
     "phone": (
         [
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",

@@ -27,6 +27,8 @@ INVALID = [
     "192.0.2.256",
     "1.2.3.4.5",
     "2015-02-29",
+    "February 30, 2016",
+    "4 Marches 2016",
     "1066-10-14",
     "0.4111111111111111",
     "f4111111111111111",
@@ -71,6 +73,21 @@ def test_one_value_in_two_spellings_stays_linked():
     assert replaced("JO@EXAMPLE.COM").lower() == replaced("jo@example.com")
 
 
+def test_dates_with_slashes_keep_different_pseudonyms_that_read_as_the_right_day():
+    for day in (date(2016, month, number) for month in range(1, 13) for number in range(13, 29)):
+        first, second, year = map(int, replaced(f"{day:%d/%m/%Y}").split("/"))
+        read = date(year, first, second) if first <= 12 else date(year, second, first)
+        assert read == date.fromisoformat(replaced(day.isoformat()))
+
+
+@pytest.mark.parametrize(
+    "layout", ["{0:%B} {0.day}, {0.year}", "{0.day} {0:%B %Y}", "{0:%d-%b-%Y}", "{0.month}/{0.day}/{0.year}"]
+)
+def test_dates_with_month_names_or_without_zeros_keep_their_layout_and_stay_linked(layout):
+    for day in (date(2016, month, number) for month in (3, 6, 9) for number in range(1, 10)):
+        assert replaced(layout.format(day)) == layout.format(date.fromisoformat(replaced(day.isoformat())))
+
+
 def test_neighbouring_identifiers_do_not_hide_each_other():
     values = [value for found in VALID.values() for value in found]
     for first in values:
