@@ -10,14 +10,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import changes, from_binary, single_array, sums, to_binary
 from landfall.llm.batches import Columns, Extension, digest, with_neutral_names
-from landfall.sources.scratch import materialize
+from landfall.llm.heaps import with_salt
 
 # A task needs about twenty times this much memory. Larger blocks pack more fingerprints into a shuffled row.
 BLOCK_BYTES = 4 << 20
@@ -74,15 +74,16 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         self._docs = docs
-        rows = with_neutral_names(docs)
+        rows, identity = with_neutral_names(docs), F.xxhash64("doc_id", "text")
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        sizes = rows.groupBy(_identity().alias("identity")).agg(
+        sizes = rows.groupBy(identity.alias("identity")).agg(
             F.sum(row_bytes).alias("bytes"), (F.sum(row_bytes) - F.max(row_bytes) > block_bytes).alias("is_heap")
         )
         size, has_heaps = sizes.agg(F.sum("bytes"), F.bool_or("is_heap")).first()
         self._count = max((size or 0) // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
-        rows = _salt_heaps(rows, sizes.where("is_heap")) if has_heaps else rows.withColumn("salt", F.lit(None))
+        heaps = sizes.where("is_heap").select("identity")
+        rows = with_salt(rows, identity, heaps) if has_heaps else rows.withColumn("salt", F.lit(None))
         block = F.pmod(F.xxhash64("doc_id", "digest", "salt"), F.lit(self._count)).cast("int")
         rows = rows.withColumn("digest", digest("text")).withColumn("block", block).drop("salt")
         notes = rows.groupBy("digest").agg(F.min("block").alias("block"), F.count("*").alias("copies"))
@@ -130,22 +131,6 @@ class Blocks:
         return self.map_with(replies, lambda block, table: compute(block, Counts(table, buckets)), schema)
 
 
-def _identity() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def _salt_heaps(rows: DataFrame, heaps: DataFrame) -> DataFrame:
-    """The rows with a ``salt`` that tells those of a heap apart, and is null for the others.
-
-    Nothing in the data separates such rows, so their salts are saved: a task that runs again must deal them alike.
-    """
-    heaps = materialize(heaps.select("identity"), "heaps")
-    in_heap = _identity() == F.col("identity")
-    salted = rows.join(heaps, in_heap, "left_semi").withColumn("salt", F.monotonically_increasing_id())
-    others = rows.join(heaps, in_heap, "left_anti")
-    return others.unionByName(materialize(salted, "heap-rows"), allowMissingColumns=True)
-
-
 def _addresses(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     """Each fingerprint with its upper half scaled down to a bucket number."""
     return ((fingerprints >> 32) * np.uint64(buckets)) & np.uint64(0xFFFFFFFF00000000) | fingerprints & 0xFFFFFFFF

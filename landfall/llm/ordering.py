@@ -7,15 +7,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from landfall.llm.heaps import with_salt
+
+HEAP_ROWS = 100_000
+
 _CELLS_PER_TASK = 2
 _BINS = 4096
 
 
-def with_running_total(rows: DataFrame, name: str, groups: Sequence[str], amount: Column, seed: int = 0) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, name: str, groups: Sequence[str], amount: Column, seed: int = 0, heap_rows: int = HEAP_ROWS
+) -> DataFrame:
     """The rows with ``name``, the sum of ``amount`` over the earlier rows of their group. Groups must not be null.
 
     The order is pseudorandom and depends only on the seed and the rows' plain values. A group is cut into ranges of
-    that order, so it spreads over all tasks however large it is. The rows are read twice and shuffled once.
+    that order, so it spreads over all tasks however large it is. A row with more than ``heap_rows`` repeats is cut into
+    parts of at most that many. The rows are read three times and shuffled once.
     """
     rows = rows.drop(name)
     plain = [
@@ -28,6 +35,11 @@ def with_running_total(rows: DataFrame, name: str, groups: Sequence[str], amount
     placed = rows.select(F.struct("*"), amount.cast("bigint"), *groups).toDF("row", "amount", *group)
     placed = placed.withColumn("order", F.xxhash64(F.lit(seed), *plain))
     placed = placed.withColumn("cell", F.shiftright("order", 64 - (_CELLS_PER_TASK * task_count(rows)).bit_length()))
+    heaps = placed.groupBy("order").count().where(F.col("count") > heap_rows).select("order")
+    if heaps.count():
+        # The parts of a heap follow each other, so the totals do not depend on which repeat got which salt.
+        part = F.expr(f"struct(cell, if(salt IS NULL, NULL, `order`) AS heap, salt DIV {heap_rows} AS part)")
+        placed = with_salt(placed, F.col("order"), heaps).withColumn("cell", part)
 
     totals = placed.groupBy(*cell).agg(F.sum("amount").alias("amount"))
     before = totals.select(*cell, _sum_of_earlier(group, ["cell"]).alias("before"))
