@@ -1,12 +1,27 @@
 """What the driver and a single task hold does not grow with the tables."""
 
-from landfall.operators.distinct import missing_from
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landfall.operators.distinct import distinct_grouped_by, missing_from
 from landfall.sources.scratch import materialize
 from tests.test_execution import final_plan
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_many_new_rows_are_not_broadcast_however_well_they_compress(spark, capsys):
     batch = materialize(spark.range(600_000), "batch")
     missing = missing_from(materialize(spark.range(1, 600_005), "stored"), batch)
     (join,) = [line for line in final_plan(missing, capsys).splitlines() if "LeftSemi" in line]
     assert "Broadcast" not in join and missing.collect() == [(0,)]
+
+
+def test_no_task_gets_more_than_its_share_of_large_and_small_keys(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key", "id")
+    distinct = distinct_grouped_by(rows, "key", 2000)
+    sizes = task_sizes(distinct)
+    assert sum(sizes) == 60_000 and max(sizes) < 2200
+    assert len({(row.key, row.task) for row in distinct.withColumn("task", F.spark_partition_id()).collect()}) == 110
