@@ -1,10 +1,15 @@
 """What the driver and a single task hold does not grow with the tables."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.distinct import distinct_grouped_by, missing_from
+from landfall.operators.joins import without_keys
+from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
+from tests.compare import assert_same_rows
 from tests.test_execution import final_plan
 
 
@@ -25,3 +30,20 @@ def test_no_task_gets_more_than_its_share_of_large_and_small_keys(spark):
     sizes = task_sizes(distinct)
     assert sum(sizes) == 60_000 and max(sizes) < 2200
     assert len({(row.key, row.task) for row in distinct.withColumn("task", F.spark_partition_id()).collect()}) == 110
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_keys_too_many_to_broadcast_remove_exactly_their_rows(spark, kind):
+    rows = spark.range(2000).selectExpr("int(nullif(id % 1000, 7)) AS key", "id")
+    keys = spark.range(0, 1000, 5).selectExpr(f"{kind}(nullif(id, 0)) AS key")
+    expected = [(None if n % 1000 == 7 else n % 1000, n) for n in range(2000) if n % 5 or not n % 1000]
+    assert_same_rows(without_keys(rows, keys, broadcast_keys=4), expected)
+
+
+def test_a_large_partition_in_one_file_is_rewritten_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "'a' AS part")
+    table = ParquetTable(spark, str(tmp_path / "table"), rows.schema, "part")
+    table.replace(rows)
+    table.replace_keys(spark.range(3), spark.range(2).selectExpr("id", "'b' AS part"), rows_per_task=2000)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("table/*/part-*")) < 2200
+    assert_same_rows(table.read(), [(0, "b"), (1, "b"), *((n, "a") for n in range(3, 20_000))])
