@@ -53,7 +53,7 @@ def refresh_month(
 def _withdraws(delivered: DataFrame | None, landed: DataFrame) -> bool:
     if delivered is None or landed.isEmpty():
         return False
-    return not clean_records(landed).distinct().subtract(clean_records(delivered).distinct()).isEmpty()
+    return not compare_rows(clean_records(landed), clean_records(delivered)).where("change = 'removed'").isEmpty()
 
 
 def refresh_dimension(name: str, rows: DataFrame, lake: Lake) -> DataFrame:

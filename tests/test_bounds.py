@@ -1,15 +1,20 @@
 """What the driver and a single task hold does not grow with the tables."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.changes import count_changes
 from landfall.operators.distinct import distinct_grouped_by, missing_from
 from landfall.operators.joins import without_keys
+from landfall.plans.landing import Landing
 from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
 from tests.compare import assert_same_rows
+from tests.samples import arrival, frame
 from tests.test_execution import final_plan
 
 
@@ -17,6 +22,20 @@ def task_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def assert_dealt_before_aggregating(rows: DataFrame, capsys) -> None:
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert plan.count("Exchange") - plan.count("Exchange SinglePartition") == 1
+
+
+def numbered_arrivals(spark, count: int) -> DataFrame:
+    """Records that differ only in their ids, in one task."""
+    record = frame(spark, "arrivals", [arrival(0)])
+    values = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(record.dtypes, record.first())]
+    return spark.range(0, count, 1, 1).select(F.expr("double(id) AS cicid"), *values[1:])
+
+
 def test_many_new_rows_are_not_broadcast_however_well_they_compress(spark, capsys):
     batch = materialize(spark.range(600_000), "batch")
     missing = missing_from(materialize(spark.range(1, 600_005), "stored"), batch)
@@ -47,3 +66,21 @@ def test_a_large_partition_in_one_file_is_rewritten_by_several_tasks(spark, tmp_
     table.replace_keys(spark.range(3), spark.range(2).selectExpr("id", "'b' AS part"), rows_per_task=2000)
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("table/*/part-*")) < 2200
     assert_same_rows(table.read(), [(0, "b"), (1, "b"), *((n, "a") for n in range(3, 20_000))])
+
+
+def test_large_tables_are_dealt_before_they_are_compared_and_copies_still_count(spark, capsys):
+    old = spark.range(400_000).selectExpr("if(id < 350000, NULL, id) AS id")
+    new = spark.range(10, 400_003).selectExpr("if(id < 350000, NULL, id) AS id")
+    changes = count_changes(old, new)
+    assert "shufflepartitionidpassthrough" in final_plan(changes, capsys).lower()
+    assert changes.collect() == [(399_993, 3, 10)]
+
+
+@pytest.mark.parametrize("step", [Landing.append, Landing.replace_months])
+def test_a_landing_task_writes_before_it_has_read_all_its_records(spark, tmp_path, step):
+    root, count = str(tmp_path), 300_000
+    files_at_end = F.udf(lambda n: float(n == count - 1 and len(list(Path(root).rglob("part-*")))), "double")
+    records = numbered_arrivals(spark, count).withColumn("i94mon", F.col("cicid") % 12 + 1)
+    landing = Landing(spark, f"{root}/landing")
+    step(landing, records.withColumn("count", files_at_end("cicid")))
+    assert landing.records().agg(F.count("*"), F.max("count")).first() == (count, 12)
