@@ -1,6 +1,7 @@
 """What the driver and a single task hold does not grow with the tables."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,3 +85,16 @@ def test_a_landing_task_writes_before_it_has_read_all_its_records(spark, tmp_pat
     landing = Landing(spark, f"{root}/landing")
     step(landing, records.withColumn("count", files_at_end("cicid")))
     assert landing.records().agg(F.count("*"), F.max("count")).first() == (count, 12)
+
+
+@pytest.mark.parametrize("names", [(None, None), ("b", "a")])
+def test_compaction_shuffles_the_records_once(spark, tmp_path, capsys, names):
+    records = numbered_arrivals(spark, 3000).withColumn("i94mon", F.expr("nullif(cicid % 3, 0)"))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for name, zero in zip(names, (0.0, -0.0)):
+        landing.append(records.withColumns({"file_name": F.lit(name).cast("string"), "count": F.lit(zero)}))
+    with mock.patch.object(ParquetTable, "_save", autospec=True, side_effect=ParquetTable._save) as save:
+        landing.compact(rows_per_file=1000)
+    assert_dealt_before_aggregating(save.call_args.args[1], capsys)
+    counts = landing.table.read().groupBy("i94mon", "file_name").count()
+    assert_same_rows(counts, [(month, names[1], 1000) for month in (None, 1.0, 2.0)])
