@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import integer_text
 from landfall.operators.cleaning import fill_nulls, project
+from landfall.operators.distinct import distinct_rows
 from landfall.operators.joins import attach
 from landfall.sources.inputs import read_input
 from landfall.star import Star
@@ -75,7 +76,7 @@ def cities_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records without exact repeats."""
-    return read_input(spark, data_dir, "arrivals").distinct()
+    return distinct_rows(read_input(spark, data_dir, "arrivals"))
 
 
 def fact_count(spark: SparkSession, data_dir: str) -> DataFrame:

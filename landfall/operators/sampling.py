@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.distinct import distinct_rows
 from landfall.operators.joins import attach
 from landfall.operators.quantiles import histogram
 from landfall.sources.scratch import materialize
@@ -29,7 +30,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         return table.withColumn("ticket", ticket).withColumn("lot", F.expr(f"least(ticket DIV {lot_width}, {_LOTS})"))
 
     cuts = (
-        histogram(with_tickets(rows.distinct()), strata, "lot")
+        histogram(with_tickets(distinct_rows(rows)), strata, "lot")
         .withColumn("wanted", F.expr(f"(total + {one_in - 1}) DIV {one_in} - (so_far - frequency)"))
         .where("wanted BETWEEN 1 AND frequency")
         .selectExpr(*strata, "lot AS last_lot", "wanted")

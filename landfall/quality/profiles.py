@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from landfall.functions import digits_date, month_start, sas_date, trimmed_or_null
 from landfall.operators.cleaning import project
+from landfall.operators.distinct import distinct_rows
 from landfall.operators.grouping import count_by, with_share
 
 DRIFT_COLUMNS = ("iata_code", "country_code", "visa_type", "State")
@@ -44,7 +45,7 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
 
 def filing_lag(arrivals: DataFrame, late_after_days: int = 7) -> DataFrame:
     """How many days after arrival the distinct raw records were filed, per port and month of arrival."""
-    dated = arrivals.distinct().withColumn("arrived", sas_date("arrdate")).where("arrived IS NOT NULL")
+    dated = distinct_rows(arrivals).withColumn("arrived", sas_date("arrdate")).where("arrived IS NOT NULL")
     lags = project(
         dated,
         port=trimmed_or_null("i94port"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import month_start, whole_number
 from landfall.operators.cleaning import project
+from landfall.operators.distinct import distinct_rows
 from landfall.operators.grouping import count_by, fill_series, running, top_places, with_share
 from landfall.operators.similarity import cosine_pairs
 from landfall.reports.periods import REPORTING_YEAR, arrived_in, calendar
@@ -47,7 +48,8 @@ def age_and_gender(immigrants: DataFrame) -> DataFrame:
 
 def residence_flows(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
     """Where the citizens of each country live. It takes raw records, because the facts drop the residence."""
-    codes = project(arrivals.distinct(), citizenship_code=whole_number("i94cit"), residence_code=whole_number("i94res"))
+    records = distinct_rows(arrivals)
+    codes = project(records, citizenship_code=whole_number("i94cit"), residence_code=whole_number("i94res"))
     flows = with_share(count_by(codes.dropna(), *codes.columns), "citizenship_code")
     for role in ("citizenship", "residence"):
         names = countries.selectExpr(f"country_code AS {role}_code", f"country AS {role}")

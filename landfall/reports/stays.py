@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import digits_date, month_start, sas_date, whole_number
 from landfall.operators.cleaning import project
+from landfall.operators.distinct import distinct_rows
 from landfall.operators.grouping import count_by, fill_series, running
 from landfall.operators.quantiles import histogram, nearest_rank
 from landfall.reports.periods import REPORTING_YEAR, calendar
@@ -41,7 +42,7 @@ def overstay_rates(arrivals: DataFrame, as_of: date = DEPARTURES_KNOWN_UNTIL) ->
     It takes raw records, because the facts drop the last day admitted. Stays without a fixed end are left out.
     """
     visits = project(
-        arrivals.distinct(),
+        distinct_rows(arrivals),
         country_code=whole_number("i94cit"),
         visa_type=f"coalesce(visatype, '{NOT_GIVEN}')",
         admitted_until=digits_date("dtaddto", "MMDDYYYY"),

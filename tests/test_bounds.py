@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.cli import named_queries
 from landfall.operators.changes import count_changes
 from landfall.operators.distinct import distinct_grouped_by, missing_from
 from landfall.operators.joins import without_keys
@@ -15,7 +16,7 @@ from landfall.plans.landing import Landing
 from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.samples import arrival, frame
+from tests.samples import arrival, frame, write_folder
 from tests.test_execution import final_plan
 
 
@@ -98,3 +99,19 @@ def test_compaction_shuffles_the_records_once(spark, tmp_path, capsys, names):
     assert_dealt_before_aggregating(save.call_args.args[1], capsys)
     counts = landing.table.read().groupBy("i94mon", "file_name").count()
     assert_same_rows(counts, [(month, names[1], 1000) for month in (None, 1.0, 2.0)])
+
+
+@pytest.fixture(scope="module")
+def many_arrivals(spark, tmp_path_factory) -> str:
+    """A data folder with 510,000 different records, of which a thousand come twice."""
+    folder = write_folder(tmp_path_factory.mktemp("many"))
+    records = numbered_arrivals(spark, 510_000).union(numbered_arrivals(spark, 1000))
+    records.write.parquet(f"{folder}/arrivals.parquet", mode="overwrite")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["distinct_records"])
+def test_many_records_are_dealt_before_their_repeats_are_removed(spark, many_arrivals, capsys, name):
+    distinct = named_queries()[name](spark, many_arrivals)
+    assert_dealt_before_aggregating(distinct, capsys)
+    assert distinct.count() == 510_000
