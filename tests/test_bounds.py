@@ -115,3 +115,9 @@ def test_many_records_are_dealt_before_their_repeats_are_removed(spark, many_arr
     distinct = named_queries()[name](spark, many_arrivals)
     assert_dealt_before_aggregating(distinct, capsys)
     assert distinct.count() == 510_000
+
+
+def test_many_facts_are_dealt_before_they_are_counted(spark, many_arrivals, capsys):
+    count = named_queries()["fact_count"](spark, many_arrivals)
+    assert_dealt_before_aggregating(count, capsys)
+    assert count.first().n == 510_000
