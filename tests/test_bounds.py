@@ -110,7 +110,7 @@ def many_arrivals(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("name", ["distinct_records"])
+@pytest.mark.parametrize("name", ["distinct_records", "immigration_fact_exact_ids"])
 def test_many_records_are_dealt_before_their_repeats_are_removed(spark, many_arrivals, capsys, name):
     distinct = named_queries()[name](spark, many_arrivals)
     assert_dealt_before_aggregating(distinct, capsys)
@@ -121,3 +121,10 @@ def test_many_facts_are_dealt_before_they_are_counted(spark, many_arrivals, caps
     count = named_queries()["fact_count"](spark, many_arrivals)
     assert_dealt_before_aggregating(count, capsys)
     assert count.first().n == 510_000
+
+
+def test_many_travellers_are_dealt_before_their_repeats_are_removed(spark, many_arrivals, capsys):
+    travellers = named_queries()["immigrant_dim_all_origins"](spark, many_arrivals)
+    travellers.explain()
+    above_join = capsys.readouterr().out.partition("Join")[0]
+    assert above_join.rindex("Aggregate") < above_join.index("Exchange") and travellers.count() == 510_000
