@@ -9,6 +9,7 @@ leaf that have it in the same position. A line keeps its best supported words, a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import STEP, leading_hashes, ranges, scramble, segment_of, sums
-from landfall.llm.batches import Columns
+from landfall.llm.batches import Columns, slices
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Counts
 from landfall.llm.texts import Texts
 from landfall.operators.joins import attach
@@ -60,13 +61,16 @@ def drop_template_lines(
     """
     blocks = Blocks(docs, block_bytes)
     lines = _parse(blocks, tree)
-    dropped = attach(lines, _recurring(lines, tree), ["template"], "left_semi").select("block", "line")
+    # Counting and dropping read one shuffle, so lines are parsed once. With all columns as keys, neither prunes it.
+    lines = lines.repartition(*lines.columns)
+    # Each template is listed once. A semi join would put its own shuffle in place of the shared one.
+    dropped = attach(lines, _recurring(lines, tree), ["template"]).select("block", "line")
     return blocks.annotate(dropped, _cut_lines, "text string, n_lines bigint, n_dropped bigint")
 
 
 def _parse(blocks: Blocks, tree: TemplateTree) -> DataFrame:
     return blocks.map_with_counts(
-        lambda block: _Lines(block, tree).fields,
+        lambda block: np.concatenate([lines.fields for lines in _sliced(block, tree)]),
         tree.min_documents,
         lambda block, counts: _templates(block, counts, tree),
         "template string, block int, line bigint, new_document boolean",
@@ -84,10 +88,10 @@ def _line_bounds(texts: Texts) -> np.ndarray:
 
 
 class _Lines:
-    """The lines of a block, routed through the tree. ``fields`` identifies each word by leaf, position and value."""
+    """The lines of texts, routed through the tree. ``fields`` identifies each word by leaf, position and value."""
 
-    def __init__(self, block: Block, tree: TemplateTree):
-        self.texts = Texts(block.rows["text"])
+    def __init__(self, texts: pa.Array, tree: TemplateTree):
+        self.texts = Texts(texts)
         words = self.texts.words()
         self.byte_bounds = _line_bounds(self.texts)
         self.word_bounds = np.searchsorted(words.starts, self.byte_bounds)
@@ -99,30 +103,43 @@ class _Lines:
         self.fields = scramble(leaves + self.positions.view(np.uint64) * STEP + values)
 
 
+def _sliced(block: Block, tree: TemplateTree) -> Iterator[_Lines]:
+    """The lines of a block, in runs of texts small enough for a processor's cache."""
+    return (_Lines(rows["text"], tree) for rows in slices(block.rows.select(["text"]).to_batches()))
+
+
 def _templates(block: Block, counts: Counts, tree: TemplateTree) -> Columns:
     """The templates of those lines whose fixed words have enough support for the template to recur."""
-    lines = _Lines(block, tree)
+    templates, numbers, new_document, seen = [], [], [], set()
+    first_row = first_line = 0
+    for lines in _sliced(block, tree):
+        for row, line, template in _supported(lines, counts, tree):
+            row += first_row
+            templates.append(template)
+            numbers.append(first_line + line)
+            new_document.append(bool(block.original[row]) and (row, template) not in seen)
+            seen.add((row, template))
+        first_row, first_line = first_row + len(lines.texts), first_line + len(lines.byte_bounds) - 1
+    return {
+        "template": pa.array(templates, pa.binary()).view(pa.string()),
+        "block": np.full(len(numbers), block.number),
+        "line": numbers,
+        "new_document": new_document,
+    }
+
+
+def _supported(lines: _Lines, counts: Counts, tree: TemplateTree) -> Iterator[tuple[int, int, bytes]]:
+    """The text's number, the line's number and the template of each such line."""
     support = counts.of(lines.fields) * lines.literal
     voting, supported = lines.literal & (lines.positions >= tree.leading_words), support > 0
     needed = np.round(tree.similarity * sums(voting, lines.word_bounds), 9)
     hopeful = (sums(voting & supported, lines.word_bounds) >= needed) & (sums(supported, lines.word_bounds) > 0)
     chosen = np.flatnonzero(hopeful)
-
-    templates, new_document, seen = [], [], set()
     for line, row in zip(chosen.tolist(), segment_of(lines.byte_bounds[chosen], lines.texts.bounds).tolist()):
         words = lines.texts.data[lines.byte_bounds[line] : lines.byte_bounds[line + 1]].tobytes().split()
         votes = support[lines.word_bounds[line] : lines.word_bounds[line + 1]].tolist()
         least = sorted(votes[tree.leading_words :])[-math.ceil(needed[line])] if needed[line] else 1
-        template = b" ".join([word if vote >= least else WILDCARD for word, vote in zip(words, votes)])
-        templates.append(template)
-        new_document.append(bool(block.original[row]) and (row, template) not in seen)
-        seen.add((row, template))
-    return {
-        "template": pa.array(templates, pa.binary()).view(pa.string()),
-        "block": np.full(len(chosen), block.number),
-        "line": chosen,
-        "new_document": new_document,
-    }
+        yield row, line, b" ".join([word if vote >= least else WILDCARD for word, vote in zip(words, votes)])
 
 
 def _cut_lines(block: Block, dropped: pa.Table) -> Columns:

@@ -9,6 +9,7 @@ import pytest
 from landfall.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, with_clashing_columns, words_of
+from tests.test_execution import final_plan
 
 NAMES = "Ada Bo Cy Di Ed Flo Gus".split()
 
@@ -64,3 +65,16 @@ def test_copies_null_ids_and_clashing_columns_pass_through(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
+
+
+def test_templates_are_worked_out_once_for_counting_and_dropping(spark, capsys):
+    docs = documents(spark, [f"{prose(9, name)}\nAll rights reserved." for name in NAMES])
+    plan = final_plan(drop_template_lines(docs), capsys)
+    assert sum("FlatMapCoGroupsInArrow" in line and "template#" in line for line in plan.splitlines()) == 1
+
+
+def test_lines_and_copies_keep_their_places_in_blocks_of_several_slices(spark):
+    texts = [f"{prose(6, str(n))} {'x' * 200_000}" + "\n" * (n % 3 + 1) + "All rights reserved." for n in range(48)]
+    texts += [f"{prose(9, 'copy')}\n{'y' * 200_000}"] * 12
+    cleaned = drop_template_lines(documents(spark, texts))
+    assert Counter(row.text for row in cleaned.collect()) == Counter(brute_force(texts, TemplateTree()))
