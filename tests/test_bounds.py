@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.cli import named_queries
 from landfall.operators.changes import count_changes
 from landfall.operators.distinct import distinct_grouped_by, missing_from
-from landfall.operators.joins import without_keys
+from landfall.operators.joins import with_keys, without_keys
 from landfall.plans.landing import Landing
 from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
@@ -61,6 +61,27 @@ def test_keys_too_many_to_broadcast_remove_exactly_their_rows(spark, kind):
     assert_same_rows(without_keys(rows, keys, broadcast_keys=4), expected)
 
 
+@pytest.mark.parametrize("kind, broadcast_keys", [("int", 4), ("bigint", 4), ("int", 1000)])
+def test_keys_select_exactly_their_rows(spark, kind, broadcast_keys):
+    rows = spark.range(2000).selectExpr("int(nullif(id % 1000, 7)) AS key", "id")
+    keys = spark.range(0, 2000, 5).selectExpr(f"{kind}(nullif(id % 1000, 0)) AS key")
+    expected = [(n % 1000, n) for n in range(0, 2000, 5) if n % 1000]
+    assert_same_rows(with_keys(rows, keys, broadcast_keys), expected)
+
+
+def test_partitions_that_lose_a_row_are_found_without_aggregating_stored_keys(spark, tmp_path, capsys):
+    rows = spark.range(100).selectExpr("id", "string(id % 4) AS part")
+    table = ParquetTable(spark, str(tmp_path / "table"), rows.schema, "part")
+    table.replace(rows)
+    search = ParquetTable._partitions_of
+    with mock.patch.object(ParquetTable, "_partitions_of", autospec=True, side_effect=search) as searched:
+        table.replace_keys(spark.range(2), spark.range(1).selectExpr("id", "'new' AS part"))
+    touched = searched.call_args.args[1]
+    touched.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert_same_rows(table.read(), [(0, "new"), *((n, str(n % 4)) for n in range(2, 100))])
+
+
 def test_a_large_partition_in_one_file_is_rewritten_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "'a' AS part")
     table = ParquetTable(spark, str(tmp_path / "table"), rows.schema, "part")
