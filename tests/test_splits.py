@@ -51,3 +51,8 @@ def test_splits_that_are_smaller_already_are_left_alone(spark):
 
 def test_facts_are_published_from_small_splits(run):
     assert sorted(row.cicid for row in run("immigration_fact")) == IDS
+
+
+def test_tables_that_are_published_together_all_get_small_splits(run):
+    sizes = {row.table_name: row.row_count for row in run("publish_tables")}
+    assert sizes == {"immigration": 24, "immigrant": 24, "airport": 1, "city": 0}
