@@ -56,3 +56,7 @@ def test_facts_are_published_from_small_splits(run):
 def test_tables_that_are_published_together_all_get_small_splits(run):
     sizes = {row.table_name: row.row_count for row in run("publish_tables")}
     assert sizes == {"immigration": 24, "immigrant": 24, "airport": 1, "city": 0}
+
+
+def test_travellers_are_published_from_small_splits(run):
+    assert sorted((row.cicid, row.country_of_origin) for row in run("immigrant_dim")) == [(n, "Atlantis") for n in IDS]
