@@ -60,3 +60,7 @@ def test_tables_that_are_published_together_all_get_small_splits(run):
 
 def test_travellers_are_published_from_small_splits(run):
     assert sorted((row.cicid, row.country_of_origin) for row in run("immigrant_dim")) == [(n, "Atlantis") for n in IDS]
+
+
+def test_dimensions_are_published_and_facts_checked_from_small_splits(run):
+    assert sorted(run("publish_dimensions")) == [("airport", 1, 1, 1), ("city", 0, 0, 0), ("immigrant", 24, 1, 24)]
