@@ -64,3 +64,7 @@ def test_travellers_are_published_from_small_splits(run):
 
 def test_dimensions_are_published_and_facts_checked_from_small_splits(run):
     assert sorted(run("publish_dimensions")) == [("airport", 1, 1, 1), ("city", 0, 0, 0), ("immigrant", 24, 1, 24)]
+
+
+def test_the_first_facts_are_picked_from_small_splits(run):
+    assert [row.cicid for row in run("preview_facts")] == IDS[:20]
