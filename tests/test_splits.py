@@ -68,3 +68,7 @@ def test_dimensions_are_published_and_facts_checked_from_small_splits(run):
 
 def test_the_first_facts_are_picked_from_small_splits(run):
     assert [row.cicid for row in run("preview_facts")] == IDS[:20]
+
+
+def test_facts_are_quarantined_from_small_splits(run):
+    assert [(row.cicid, row.reasons) for row in run("quarantine_facts")] == [(0, "no_arrival_date")]
