@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall.operators.components import connected_components
 from landfall.operators.grouping import count_by
 from landfall.operators.proximity import within_distance
+from landfall.session import small_splits
 from landfall.sources.scratch import materialize
 
 
@@ -19,10 +20,12 @@ def metro_areas(facts: DataFrame, locations: DataFrame, km: float = 50.0) -> Dat
     airports = materialize(locations.selectExpr("iata_code", "longitude", "latitude", site), "airports")
     sites = airports.drop("iata_code").distinct()
     neighbours = within_distance(sites, sites, km).selectExpr("node AS a", "near_node AS b").where("a < b")
+    with small_splits(facts.sparkSession):
+        arrivals = materialize(count_by(facts, "iata_code"), "arrivals")
     area = "OVER (PARTITION BY coalesce(component, node))"
     return (
         airports.join(connected_components(neighbours), "node", "left")
-        .join(count_by(facts, "iata_code"), "iata_code", "left")
+        .join(arrivals, "iata_code", "left")
         .select(
             "iata_code",
             F.expr(f"min(iata_code) {area} AS area_code"),

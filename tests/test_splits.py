@@ -72,3 +72,7 @@ def test_the_first_facts_are_picked_from_small_splits(run):
 
 def test_facts_are_quarantined_from_small_splits(run):
     assert [(row.cicid, row.reasons) for row in run("quarantine_facts")] == [(0, "no_arrival_date")]
+
+
+def test_arrivals_of_areas_are_counted_from_small_splits(run):
+    assert run("airport_metro_areas") == [("AAA", "AAA", 1, 24)]
