@@ -76,3 +76,7 @@ def test_facts_are_quarantined_from_small_splits(run):
 
 def test_arrivals_of_areas_are_counted_from_small_splits(run):
     assert run("airport_metro_areas") == [("AAA", "AAA", 1, 24)]
+
+
+def test_ports_are_profiled_from_small_splits(run):
+    assert run("cluster_ports") == [("AAA", 24, 0.0, 1.0, 0.0, 1.0, 0.0, 0.0, 0)]
