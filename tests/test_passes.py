@@ -1,5 +1,6 @@
 """Maintenance jobs go over their rows no more often than they must, whatever those rows hold."""
 
+from collections.abc import Callable
 from unittest import mock
 
 import pytest
@@ -8,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.distinct import missing_from
+from landfall.operators.grouping import count_by
 from landfall.operators.joins import BROADCAST_KEYS
+from landfall.plans.landing import Landing
 from landfall.session import overriding
+from landfall.sources.filesystem import Location
 from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.samples import NAN
+from tests.faults import stopped_at
+from tests.samples import NAN, arrival, frame
+from tests.test_bounds import numbered_arrivals
 from tests.test_execution import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,6 +31,21 @@ def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()()), reads
 
 
+def records_read(spark, job: Callable[[], object]) -> int:
+    """The number of records that Spark's tasks read from files while a job runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList([], False, False, no_quantiles, []).toVector()
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    earlier = by_stage()
+    job()
+    return sum(records for stage, records in by_stage().items() if stage not in earlier)
+
+
 def numbered(spark, start: int, end: int) -> DataFrame:
     return spark.range(start, end, 1, 2).selectExpr("id", "string(id % 2) AS part")
 
@@ -81,3 +102,42 @@ def test_null_odd_and_repeated_rows_are_added_once(spark, tmp_path, settings):
         table.append_missing(batch)
     assert set(table.read().inputFiles()) == files
     assert_same_rows(table.read(), old + new)
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> Landing:
+    return Landing(spark, str(tmp_path / "landing"))
+
+
+@pytest.mark.parametrize("file_name, months, stored", [(None, None, 6000), ("a", [1], 2000)])
+def test_compaction_reads_the_records_once_and_counting_reads_none(spark, landing, file_name, months, stored):
+    records = numbered_arrivals(spark, 3000).withColumn("i94mon", F.expr("nullif(cicid % 3, 0)"))
+    for _ in range(2):
+        landing.append(records.withColumn("file_name", F.lit(file_name).cast("string")))
+    files = len(landing.records().inputFiles())
+    assert records_read(spark, lambda: landing.monthly_counts().collect()) <= files
+    # Looking for a file name stops after the first batch of a file, which by default would be all of these.
+    with overriding(spark, {"spark.sql.parquet.columnarReaderBatchSize": "1"}):
+        assert stored <= records_read(spark, lambda: landing.compact(months)) <= stored + 2 * files
+    assert landing.records().count() == 6000 - stored // 2
+
+
+def test_null_and_odd_months_are_counted_as_stored_even_after_a_stop(spark, landing):
+    def assert_counted(total: int) -> None:
+        counts = landing.monthly_counts()
+        assert_same_rows(counts, count_by(landing.records(), "i94mon", name="row_count"))
+        assert sum(row.row_count for row in counts.collect()) == total
+
+    landing.append(frame(spark, "arrivals", []))
+    landing.compact()
+    assert_counted(0)
+
+    records = [arrival(n, i94mon=month) for n, month in enumerate([None, NAN, 0.0, -0.0, 1.5, 1e300, float("inf")])]
+    landing.append(frame(spark, "arrivals", [*records, dict.fromkeys(records[0])] * 2))
+    assert_counted(16)
+    with stopped_at(Location, "move_to", call=2):
+        landing.compact([1.5, 1e300])
+    assert_counted(14)
+    landing.compact([])
+    assert_counted(14)
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
