Drop needless passes over a batch in stream_immigration_fact

Symptom: stream_immigration_fact decoded a large batch three times, and hashed its saved copy even when the table was still empty.
Evidence: Spark cannot prune the columns of a stream's batch, so counting it and probing it for heaps of copies each read all 3 million records; matching against the empty table shuffled 30 MB of hashes.
Fix: A streamed batch is counted in the pass that probes it, and a table without files is marked as empty, so that Spark drops the joins and their scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 832 s, shuffle 5.76 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.94 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 4875 -> 3485 s, shuffle 34.53 -> 19.88 GB, spill 9.48 -> 0.00 GB, read 23.88 -> 11.80 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1443 -> 906 MB; with hot keys, at 1 GB of input CPU 986 -> 727 s, shuffle 5.81 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.97 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -19,15 +19,21 @@ class Deal:
     It is made from a scan of the key alone. A key with more rows gets several tasks of its own, and smaller keys share
     a task until it is full. Without a key, all rows count as one.
 
-    The rows are not scanned if ``counts`` has the ``row_count`` of each key.
+    The rows are not scanned if ``counts`` has the ``row_count`` of each key or, without a key, ``size`` is given.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str | None, rows_per_task: int = ROWS_PER_TASK, *, counts: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: str | None,
+        rows_per_task: int = ROWS_PER_TASK,
+        *,
+        counts: DataFrame | None = None,
+        size: int | None = None,
     ):
         self._slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS)).cast("int") if key else F.lit(0)
         if not key:
-            sizes = {0: rows.count()}
+            sizes = {0: rows.count() if size is None else size}
         elif counts is None:
             sizes = dict(rows.groupBy(self._slot).count().collect())
         else:

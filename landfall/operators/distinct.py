@@ -9,11 +9,13 @@ from landfall.operators.dealing import ROWS_PER_TASK, TASK, Deal
 from landfall.operators.joins import key_side
 
 _PROBES_PER_TASK = 128
+# Stands in for the hash of every row that is not in a heap.
+_REST = 0
 
 
-def distinct_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The distinct rows of a batch, after a single shuffle. The rows are counted at once."""
-    return merge_copies(rows, {}, rows_per_task=rows_per_task)
+def distinct_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK, *, streamed: bool = False) -> DataFrame:
+    """The distinct rows of a batch, which may be ``streamed``, after a single shuffle. The rows are counted at once."""
+    return merge_copies(rows, {}, rows_per_task=rows_per_task, streamed=streamed)
 
 
 def distinct_grouped_by(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -31,13 +33,15 @@ def merge_copies(
     rows_per_task: int = ROWS_PER_TASK,
     *,
     counts: DataFrame | None = None,
+    streamed: bool = False,
 ) -> DataFrame:
     """Make one row of those that differ only in the ``merged`` columns, each by an aggregate such as min or sum.
 
     Rows are counted and dealt by hash before they are aggregated, since Spark would otherwise hold all distinct rows of
     an input split in memory. Only a row with more copies than a task should get loses them where they are read.
 
-    Giving the ``row_count`` of each key as ``counts`` spares the scan that counts the rows.
+    Giving the ``row_count`` of each key as ``counts`` spares the scan that counts the rows. A ``streamed`` batch is
+    computed in all its columns even to be counted, so it is counted and searched for such heaps in the same pass.
     """
     row_hash = F.xxhash64(*rows.drop(*merged).columns)
     aggregates = [merge(name).alias(name) for name, merge in merged.items()]
@@ -45,19 +49,27 @@ def merge_copies(
     def combine(part: DataFrame) -> DataFrame:
         return part.groupBy(part.drop(*merged).columns).agg(*aggregates) if merged else part.distinct()
 
-    deal = Deal(rows, key, rows_per_task, counts=counts)
+    probed = _heaps(rows, row_hash, rows_per_task, count_rest=True) if streamed else None
+    deal = Deal(rows, key, rows_per_task, counts=counts, size=sum(probed.values()) if streamed else None)
     if not key and not deal.splits_a_key:
         return combine(rows)
-    if deal.splits_a_key and (heaps := _heaps(rows, row_hash, rows_per_task)):
+    if deal.splits_a_key and (heaps := set(probed or _heaps(rows, row_hash, rows_per_task)) - {_REST}):
         rows = rows.where(~row_hash.isin(heaps)).unionByName(combine(rows.where(row_hash.isin(heaps))))
     return combine(deal.apply(rows, row_hash)).drop(TASK)
 
 
-def _heaps(rows: DataFrame, row_hash: Column, copies: int) -> list[int]:
-    """The hashes of rows with about half of ``copies`` or more. The estimate affects balance, but never a result."""
+def _heaps(rows: DataFrame, row_hash: Column, copies: int, *, count_rest: bool = False) -> dict[int, int]:
+    """The hashes of rows with about half of ``copies`` or more. The estimate affects balance, but never a result.
+
+    Each comes with the number of probes that hit it. With ``count_rest``, all other rows are counted under ``_REST``.
+    """
     share = min(_PROBES_PER_TASK / copies, 1.0)
-    counted = rows.sample(share, seed=0).groupBy(row_hash).count()
-    return [hashed for hashed, _ in counted.where(F.col("count") > share * copies / 2).collect()]
+    is_heap = F.col("count") > share * copies / 2
+    if not count_rest:
+        return dict(rows.sample(share, seed=0).groupBy(row_hash).count().where(is_heap).collect())
+    hashes = rows.select(F.when(F.rand(seed=0) < share, row_hash).otherwise(_REST).alias("hash"))
+    heap = F.when(is_heap, F.col("hash")).otherwise(_REST)
+    return dict(hashes.groupBy("hash").count().groupBy(heap).sum("count").collect())
 
 
 def missing_from(stored: DataFrame, rows: DataFrame, *, distinct_count: int | None = None) -> DataFrame:

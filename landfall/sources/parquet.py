@@ -90,19 +90,22 @@ class ParquetTable:
         self.recover()
         self._write(rows, self.path, shuffle=shuffle)
 
-    def append_missing(self, rows: DataFrame) -> None:
+    def append_missing(self, rows: DataFrame, *, streamed: bool = False) -> None:
         """Add the distinct rows that the table lacks, so that repeating the call, even after a stop, adds nothing.
 
         What the write must know of the rows is noted while they are saved. Asking it of the missing rows would match
-        them against the table a second time.
+        them against the table a second time. Marking the batch of a stream as ``streamed`` spares a pass over it.
         """
         self.recover()
         stored, noted = self.read(), Observation()
         is_long = self._is_long() if self._has_text_key else F.lit(False)
-        batch = distinct_rows(rows.select(self.schema.names))
+        batch = distinct_rows(rows.select(self.schema.names), streamed=streamed)
         batch = batch.observe(noted, F.count("*").alias("rows"), F.count_if(is_long).alias("long_rows"))
         with saved_briefly(batch, "additions") as saved, small_splits(saved.sparkSession):
-            if self.sort_by:
+            if self._folder.is_empty():
+                # Spark would read and shuffle the batch's hashes before it saw that a table without files is empty.
+                stored = stored.limit(0)
+            elif self.sort_by:
                 stored = stored.where(among_values_of(saved, self.sort_by))
             missing = missing_from(stored, saved, distinct_count=noted.get["rows"])
             self._write(missing, self.path, has_long=noted.get["long_rows"] > 0)

@@ -19,7 +19,7 @@ def add_facts_continuously(arrivals: DataFrame, lake: Lake, run: StreamRun) -> S
 
     def update(batch: DataFrame, batch_id: int) -> None:
         own = Lake(batch.sparkSession, lake.root, lake.partitioning)
-        own.table("immigration").append_missing(own.without_revised(batch))
+        own.table("immigration").append_missing(own.without_revised(batch), streamed=True)
         run.tidy(own.table("immigration"), batch_id)
 
     return run.start(clean_records(arrivals), update)

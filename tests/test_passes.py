@@ -8,7 +8,8 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.distinct import missing_from
+from landfall.operators.dealing import ROWS_PER_TASK
+from landfall.operators.distinct import distinct_rows, missing_from
 from landfall.operators.grouping import count_by
 from landfall.operators.joins import BROADCAST_KEYS
 from landfall.plans.landing import Landing
@@ -16,10 +17,11 @@ from landfall.session import overriding
 from landfall.sources.filesystem import Location
 from landfall.sources.parquet import ParquetTable
 from landfall.sources.scratch import materialize
+from landfall.streaming.queries import stream_immigration_fact
 from tests.compare import assert_same_rows
 from tests.faults import stopped_at
 from tests.samples import NAN, arrival, frame
-from tests.test_bounds import numbered_arrivals
+from tests.test_bounds import numbered_arrivals, task_sizes
 from tests.test_execution import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -141,3 +143,27 @@ def test_null_and_odd_months_are_counted_as_stored_even_after_a_stop(spark, land
     landing.compact([])
     assert_counted(14)
     assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_the_large_first_batch_of_a_stream_is_read_twice_and_its_saved_copy_once(spark, tmp_path):
+    count = ROWS_PER_TASK + 1
+    numbered_arrivals(spark, count).write.parquet(f"{tmp_path}/arrivals.parquet")
+    assert records_read(spark, lambda: stream_immigration_fact(spark, str(tmp_path), f"{tmp_path}/lake")) == 3 * count
+    assert spark.read.parquet(f"{tmp_path}/lake/immigration").count() == count
+
+
+def test_one_pass_over_a_streamed_batch_sizes_its_tasks_and_finds_a_heap_of_nulls(spark, capsys):
+    rows, reads = metered(spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS id"))
+    distinct = distinct_rows(rows, 2000, streamed=True)
+    assert reads.value == 30_000
+    plan, sizes = final_plan(distinct, capsys), task_sizes(distinct)
+    assert plan.rindex("Exchange") < plan.rindex("HashAggregate")
+    assert sum(sizes) == 20_001 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize("rows_per_task", [2, ROWS_PER_TASK])
+def test_a_streamed_batch_of_no_rows_or_odd_ones_loses_only_its_repeats(spark, rows_per_task):
+    odd = [(None, None), (1, None), (1, NAN), (1, 0.0)]
+    rows = spark.createDataFrame([*odd, *odd, (1, -0.0)], "id int, value double")
+    assert_same_rows(distinct_rows(rows, rows_per_task, streamed=True), odd)
+    assert distinct_rows(rows.limit(0), rows_per_task, streamed=True).collect() == []
